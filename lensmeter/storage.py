@@ -1,13 +1,19 @@
-"""Where jobs keep durable state: checkpoints, staged batches, snapshots.
+"""Where jobs keep durable state: checkpoints, staged batches, snapshots, ledgers.
 
 Durable outputs live under the shared folder named by the session's
 ``spark.checkpoint.dir`` setting, so that every executor of a cluster sees
 them and lineage can be cut by writing a table there.  Nothing is written to
 a machine-local temporary folder.
+
+File operations go through the Hadoop ``FileSystem`` of the session, so the
+same code works on HDFS, object stores and local disks.  Commits use
+rename, which is atomic on HDFS and local file systems: a folder is written
+under a temporary name and renamed into place only when complete.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,12 +27,88 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_CONF} is not set; set it to a folder every executor can reach"
-        )
+        raise RuntimeError(f"{CHECKPOINT_DIR_CONF} is not set; set it to a folder every executor can reach")
     return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of job ``name``."""
     return f"{work_root(spark)}/lensmeter/{name}/{uuid.uuid4().hex}"
+
+
+class Files:
+    """Small set of file operations on the session's Hadoop file system."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, path: str):
+        return self._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _fs(self, path: str):
+        return self._path(path).getFileSystem(self._conf)
+
+    def exists(self, path: str) -> bool:
+        return bool(self._fs(path).exists(self._path(path)))
+
+    def mkdirs(self, path: str) -> None:
+        self._fs(path).mkdirs(self._path(path))
+
+    def rename(self, src: str, dst: str) -> bool:
+        """Atomically move ``src`` to ``dst``; False if ``dst`` already exists."""
+        if self.exists(dst):
+            return False
+        self.mkdirs(dst.rsplit("/", 1)[0])
+        return bool(self._fs(src).rename(self._path(src), self._path(dst)))
+
+    def delete(self, path: str) -> None:
+        """Remove a folder this library created."""
+        fs = self._fs(path)
+        if fs.exists(self._path(path)):
+            fs.delete(self._path(path), True)
+
+    def children(self, path: str) -> list[str]:
+        """Names of the entries of a folder (empty when it does not exist)."""
+        fs = self._fs(path)
+        p = self._path(path)
+        if not fs.exists(p):
+            return []
+        return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+    def size(self, path: str) -> int:
+        """Total bytes under a path."""
+        fs = self._fs(path)
+        p = self._path(path)
+        return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+    def write_json(self, path: str, value) -> None:
+        """Write a small JSON document atomically (write aside, then rename over)."""
+        fs = self._fs(path)
+        tmp = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps(value, sort_keys=True).encode("utf-8")))
+        finally:
+            out.close()
+        target = self._path(path)
+        if fs.exists(target):
+            fs.delete(target, False)
+        fs.rename(tmp, target)
+
+    def read_json(self, path: str, default=None):
+        fs = self._fs(path)
+        p = self._path(path)
+        if not fs.exists(p):
+            return default
+        stream = fs.open(p)
+        try:
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+        finally:
+            stream.close()
+        return json.loads("\n".join(lines))
