@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 
 from lensmeter.functions.job_text import valid_jobs
 from lensmeter.operators.merges import merge_counts
-from lensmeter.operators.views import INDEX_KEY, POWER_KEY, index_counts, power_counts
+from lensmeter.operators.views import INDEX_KEY, POWER_KEY, power_counts
 from lensmeter.sources.tables import spread
 from lensmeter.storage import Files
 
@@ -230,10 +230,17 @@ def refresh(store: LayerStore, reserved_labels: set[str] | None = None) -> DataF
     jobs = valid_jobs(store.history_lines(), "line", [])
     cur = store.current() or {"version": 0}
     version = int(cur["version"]) + 1
-    for view, counts in (("power", power_counts(jobs)), ("index", index_counts(jobs))):
-        tmp = f"{store.root}/views/{view}/_tmp-{uuid.uuid4().hex}"
-        counts.write.mode("errorifexists").parquet(tmp)
-        store.files.rename(tmp, f"{store.root}/views/{view}/v={version}")
+    # The history is decoded once: the index view is the written power view summed over meridian.
+    power_dir = f"{store.root}/views/power/v={version}"
+    tmp = f"{store.root}/views/power/_tmp-{uuid.uuid4().hex}"
+    power_counts(jobs).write.mode("errorifexists").parquet(tmp)
+    store.files.rename(tmp, power_dir)
+    index_view = (
+        store.spark.read.parquet(power_dir).groupBy(*INDEX_KEY).agg(F.sum("count").cast("bigint").alias("count"))
+    )
+    tmp = f"{store.root}/views/index/_tmp-{uuid.uuid4().hex}"
+    index_view.write.mode("errorifexists").parquet(tmp)
+    store.files.rename(tmp, f"{store.root}/views/index/v={version}")
     covered = max(own_absorbed) if own_absorbed else None
     store.files.write_json(store.current_file, {"version": version, "covered_through": covered})
     return store.snapshot("power")
