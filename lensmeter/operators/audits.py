@@ -17,6 +17,7 @@ from lensmeter.functions.job_text_sql import (
     DISTINCT_MESSAGES_SQL,
     HISTORY_JOBS_SQL,
     INDEX_BAND_SQL,
+    STAGED_JOBS_SQL,
     decoded_jobs_sql,
     decoded_raw_events_sql,
 )
@@ -194,6 +195,12 @@ def lab_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB).
+READ_STAGED_BATCHES_SQL = f"""SELECT batch_id, file_name, line_no, "timestamp", lab_id, "index", sph, cyl, axis, "add"
+FROM {STAGED_JOBS_SQL}"""
+LAB_NAME_VARIANTS_SQL = f"""WITH per_lab AS (SELECT lab_id AS lab, count(*)::BIGINT AS jobs FROM {ALL_LAYER_JOBS_SQL} GROUP BY ALL),
+keyed AS (SELECT lower(regexp_replace(lab, '^\\s+|\\s+$', '', 'g')) AS lab_key, lab, jobs FROM per_lab)
+SELECT lab_key, lab, jobs FROM keyed
+WHERE lab_key IN (SELECT lab_key FROM keyed GROUP BY lab_key HAVING count(*) >= 2)"""
 READ_MASTER_HISTORY_SQL = f"""SELECT segment, "timestamp", lab_id, "index", sph, cyl, axis, "add"
 FROM {HISTORY_JOBS_SQL}"""
 DUPLICATE_LINE_REPORT_SQL = """SELECT line, count(*)::BIGINT AS copies,
