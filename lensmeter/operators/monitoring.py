@@ -99,12 +99,15 @@ def fold_small_shares(lab_counts: DataFrame, threshold: float = SHARE_THRESHOLD)
     the folded row.
     """
     total = lab_counts.select(F.sum("count")).scalar()
-    share = F.col("count") / total
+    with_total = lab_counts.withColumn("_total", total)
+    share = F.col("count") / F.col("_total")
     folded = F.when((share <= F.lit(float(threshold))) | (F.col("lab") == F.lit(OTHERS)), F.lit(OTHERS)).otherwise(
         F.col("lab")
     )
-    regrouped = lab_counts.groupBy(folded.alias("lab")).agg(F.sum("count").cast("bigint").alias("count"))
-    return regrouped.select("lab", "count", (F.col("count") / total).cast("double").alias("share"))
+    regrouped = with_total.groupBy(folded.alias("lab")).agg(
+        F.sum("count").cast("bigint").alias("count"), F.max("_total").alias("_total")
+    )
+    return regrouped.select("lab", "count", (F.col("count") / F.col("_total")).cast("double").alias("share"))
 
 
 def production_share(

@@ -80,11 +80,17 @@ def topic_log(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message id ``(topic, partition, offset)``.
 
-    Repeats are exact copies, so keeping any one of them is exact.  The
-    shuffle is keyed on the message id, which is unique per message, so a hot
-    lab or topic cannot skew it.
+    A redelivered message is an exact copy of the row (the topic log's
+    guarantee), so removing whole-row duplicates of any projection that
+    keeps the message id leaves exactly one row per message.  Whole-row
+    ``distinct`` plans as a hash aggregate; ``dropDuplicates`` on the id
+    alone would need ``first()`` over text columns, which Spark can only
+    run as a sort aggregate.  The shuffle is keyed on values that include
+    the unique message id, so a hot lab or topic cannot skew it.
     """
-    return df.dropDuplicates(MESSAGE_ID)
+    if not set(MESSAGE_ID) <= set(df.columns):
+        raise ValueError("distinct_messages needs the message id columns")
+    return df.distinct()
 
 
 def message_log_text(spark: SparkSession, root: str, name: str) -> DataFrame:
