@@ -75,3 +75,54 @@ class DocumentCollection:
         if self.fmt == "json":
             reader = reader.schema("meridian double, index string, lab string, count bigint")
         return reader.load(f"{self.root}/v={cur['version']}")
+
+
+class RejectsFound(ValueError):
+    """Raised in strict mode when an input line cannot be counted."""
+
+
+def write_quarantine(rejects: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """Keep rejected lines in a quarantine table apart from the jobs; read it back.
+
+    In strict mode the first reject (any one, found without scanning the
+    rest) stops the job instead, naming where the line sits and why.
+    """
+    if strict:
+        first = rejects.select("source", "position", "reason").limit(1).collect()
+        if first:
+            r = first[0]
+            raise RejectsFound(f"{r.source} {r.position}: {r.reason}")
+    rejects.write.mode("overwrite").parquet(folder)
+    return rejects.sparkSession.read.parquet(folder)
+
+
+def export_metric_lines(
+    lines: DataFrame, folder: str, sender=None, chunk_size: int = 5000
+) -> DataFrame:
+    """Write metric lines as text files and, if ``sender`` is given, hand them over in chunks.
+
+    ``sender(list_of_lines)`` is called on the executors, once per chunk of
+    at most ``chunk_size`` lines of a partition; delivery to an outside store
+    is at-least-once.
+    """
+    lines.select("line").write.mode("overwrite").text(folder)
+    if sender is not None:
+        send_in_chunks(lines.select("line"), sender, chunk_size)
+    return lines.sparkSession.read.text(folder).withColumnRenamed("value", "line")
+
+
+def send_in_chunks(lines: DataFrame, sender, chunk_size: int = 5000) -> None:
+    """Call ``sender(list_of_lines)`` on the executors, per partition, in chunks of ``chunk_size``."""
+    size = int(chunk_size)
+
+    def send_partition(rows) -> None:
+        chunk = []
+        for row in rows:
+            chunk.append(row.line)
+            if len(chunk) >= size:
+                sender(chunk)
+                chunk = []
+        if chunk:
+            sender(chunk)
+
+    lines.foreachPartition(send_partition)

@@ -37,6 +37,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,8 @@ from lensmeter.operators.views import INDEX_KEY, POWER_KEY, power_counts
 from lensmeter.sources.tables import spread
 from lensmeter.storage import Files
 
+# Serialises publications of the served total from the stream thread and the refresh loop.
+_SERVE_LOCK = threading.Lock()
 # Target size of a history segment file written by compaction.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 POWER_VIEW_SCHEMA = "meridian double, n_index string, lab string, count bigint"
@@ -257,3 +260,27 @@ def serve_total(store: LayerStore, view: str = "power") -> DataFrame:
         F.sum("count").cast("bigint").alias("count")
     )
     return merge_counts(store.snapshot(view), speed, keys, "full")
+
+
+def publish_served(store: LayerStore, view: str = "power") -> int:
+    """Write the current total as a new served version and point readers at it.
+
+    Called after each micro-batch and after each refresh; readers of
+    :func:`served` always see one complete version.
+    """
+    with _SERVE_LOCK:
+        pointer = f"{store.root}/served/{view}/CURRENT.json"
+        version = int((store.files.read_json(pointer) or {"version": 0})["version"]) + 1
+        tmp = f"{store.root}/served/{view}/_tmp-{uuid.uuid4().hex}"
+        serve_total(store, view).write.mode("errorifexists").parquet(tmp)
+        store.files.rename(tmp, f"{store.root}/served/{view}/v={version}")
+        store.files.write_json(pointer, {"version": version})
+        return version
+
+
+def served(store: LayerStore, view: str = "power") -> DataFrame:
+    """The latest published served total."""
+    cur = store.files.read_json(f"{store.root}/served/{view}/CURRENT.json")
+    if not cur:
+        return serve_total(store, view)
+    return store.spark.read.parquet(f"{store.root}/served/{view}/v={cur['version']}")

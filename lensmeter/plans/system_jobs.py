@@ -15,7 +15,8 @@ from lensmeter.functions.job_text_sql import HISTORY_JOBS_SQL, MESSAGE_JOBS_SQL,
 from lensmeter.operators.views import POWER_KEY, power_counts
 from lensmeter.plans import layers
 from lensmeter.plans.count_store import CountStore
-from lensmeter.plans.exports import DocumentCollection, replace_table
+from lensmeter.operators import audits, messages
+from lensmeter.plans.exports import DocumentCollection, export_metric_lines, replace_table, write_quarantine
 from lensmeter.plans.layers import LayerStore
 from lensmeter.sources import jobs as job_sources
 from lensmeter.sources.tables import table_path
@@ -106,21 +107,30 @@ def serving_total_view(spark: SparkSession, root: str) -> DataFrame:
 def serving_system_run(spark: SparkSession, root: str, refresh_every_s: float = 5.0) -> DataFrame:
     """Run speed, batch and serving layers together; return the served total at the end.
 
-    The speed layer streams while the batch layer keeps absorbing completed
-    micro-batches and republishing; the served total is recomputed after
-    each refresh.  After the stream is consumed, one last refresh runs.
+    The speed layer streams the job topic; after each completed micro-batch
+    the served total is republished.  Meanwhile the batch layer keeps
+    absorbing completed micro-batches, recounting and republishing, and the
+    served total is republished after each refresh.  Once the stream is
+    consumed, one last refresh and publication run.  Every layer resumes
+    from the system root after a stop.
     """
     store = open_store(spark, root, "serving_system_run")
     reserved = base_segment_labels(store)
-    query = speed_layer.start_speed_layer(store, table_stream(spark, root, "job_messages", 1))
+
+    def on_progress(batch_id: int, step: str) -> None:
+        if step == "complete":
+            layers.publish_served(store)
+
+    query = speed_layer.start_speed_layer(store, table_stream(spark, root, "job_messages", 1), on_progress=on_progress)
     while query.isActive:
         layers.refresh(store, reserved_labels=reserved)
-        layers.serve_total(store, "power").count()
+        layers.publish_served(store)
         query.awaitTermination(refresh_every_s)
     if query.exception():
         raise query.exception()
     layers.refresh(store, reserved_labels=reserved)
-    return layers.serve_total(store, "power")
+    layers.publish_served(store)
+    return layers.served(store)
 
 
 def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -152,6 +162,25 @@ def export_power_view_documents(spark: SparkSession, root: str) -> DataFrame:
     return collection.read().select("meridian", "index", "lab", "count")
 
 
+def job_line_rejects(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Quarantine every job line of the three job stores that cannot be counted; return the quarantine."""
+    return write_quarantine(audits.job_line_rejects(spark, root), new_run_dir(spark, "quarantine"), strict)
+
+
+def metric_line_export(spark: SparkSession, root: str, sender=None) -> DataFrame:
+    """Export one metric line per enriched raw event; return the lines with their message ids.
+
+    The lines go to text files for the production store (and to ``sender``
+    in chunks when given); a table of the lines keyed by message id is kept
+    beside them and read back as the result.
+    """
+    lines = messages.metric_line_export(spark, root)
+    folder = new_run_dir(spark, "metric_lines")
+    export_metric_lines(lines, f"{folder}/text", sender)
+    lines.write.mode("overwrite").parquet(f"{folder}/by_message")
+    return spark.read.parquet(f"{folder}/by_message")
+
+
 def micro_batch_preview(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:
     """Show up to ``rows`` jobs of each micro-batch on the console; return what was shown."""
     return run_preview(spark, table_stream(spark, root, "job_messages"), new_run_dir(spark, "preview"), rows)

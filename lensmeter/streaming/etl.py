@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lensmeter.functions.job_text import decode_raw_events, enrich, utf8_text
 from lensmeter.operators.messages import job_json, metric_line
+from lensmeter.plans.exports import send_in_chunks
 from lensmeter.sources.tables import MESSAGE_ID
 from lensmeter.storage import Files
 
@@ -47,20 +48,6 @@ def _read_batches(spark: SparkSession, folder: str, name: str, schema: str, fmt:
     return spark.read.format(fmt).option("basePath", f"{folder}/{name}").load(paths).drop("batch_id")
 
 
-def _chunked(sender: Callable[[list[str]], None], size: int):
-    def send_partition(rows) -> None:
-        chunk: list[str] = []
-        for row in rows:
-            chunk.append(row.line)
-            if len(chunk) >= size:
-                sender(chunk)
-                chunk = []
-        if chunk:
-            sender(chunk)
-
-    return send_partition
-
-
 def start_raw_event_etl(
     messages: DataFrame,
     folder: str,
@@ -88,7 +75,7 @@ def start_raw_event_etl(
             lines = jobs.select(metric_line().alias("line"))
             lines.write.mode("overwrite").text(f"{folder}/metrics/batch_id={b}")
             if metric_sender is not None:
-                lines.foreachPartition(_chunked(metric_sender, chunk_size))
+                send_in_chunks(lines, metric_sender, chunk_size)
             decoded.where(~F.col("valid")).select(
                 *MESSAGE_ID,
                 F.col("text").alias("line"),

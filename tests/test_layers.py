@@ -103,3 +103,14 @@ def test_upsert_applies_a_delta_once(spark, scratch):
     empty.publish(spark.createDataFrame([], schema), "v")
     empty.apply(delta, "d1")
     assert rows(empty.read(), "meridian", "count") == [(10.0, 5)]
+
+
+def test_served_total_is_published_in_versions(spark, scratch):
+    _, store = base_store(spark, scratch)
+    assert layers.served(store).count() == 0
+    layers.refresh(store)
+    assert layers.publish_served(store) == 1
+    first = rows(layers.served(store), "meridian", "n_index", "lab", "count")
+    assert sum(r[3] for r in first) == 13
+    assert layers.publish_served(store) == 2
+    assert rows(layers.served(store), "meridian", "n_index", "lab", "count") == first
