@@ -13,8 +13,9 @@ One *system root* folder holds everything a running system writes::
     views/CURRENT.json              the published version and the batches it covers
     checkpoints/                    Structured Streaming checkpoints
 
-A system may also start from an existing history table (``segment, line``)
-and an existing staging table (``batch_id, file_name, line_no, line,
+A system may also start from an existing history table (``segment, line``
+in Parquet, or JSON-lines text files in ``segment=<label>/`` folders) and an
+existing staging table (``batch_id, file_name, line_no, line,
 staged_at``); those are read, never modified.
 
 Exactly-once rules:
@@ -46,7 +47,7 @@ from pyspark.sql import functions as F
 from lensmeter.functions.job_text import valid_jobs
 from lensmeter.operators.merges import merge_counts
 from lensmeter.operators.views import INDEX_KEY, POWER_KEY, power_counts
-from lensmeter.sources.tables import spread
+from lensmeter.sources.tables import history_text, spread
 from lensmeter.storage import Files
 
 # Serialises publications of the served total from the stream thread and the refresh loop.
@@ -66,10 +67,12 @@ class LayerStore:
         root: str,
         base_history: str | None = None,
         base_staging: str | None = None,
+        base_history_format: str = "parquet",
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_history = base_history
+        self.base_history_format = base_history_format
         self.base_staging = base_staging
         self.files = Files(spark)
 
@@ -122,7 +125,9 @@ class LayerStore:
     def history_lines(self) -> DataFrame:
         """Every history line, base table and own segments: ``segment, line``."""
         parts = []
-        if self.base_history:
+        if self.base_history and self.base_history_format == "text":
+            parts.append(history_text(self.spark, self.base_history))
+        elif self.base_history:
             parts.append(self.spark.read.parquet(self.base_history).select("segment", "line"))
         if self.segments():
             own = self.spark.read.option("basePath", self.history_dir).parquet(self.history_dir)

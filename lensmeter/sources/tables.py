@@ -59,6 +59,16 @@ def master_lines(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "master_lines").select("segment", "line"))
 
 
+def history_text(spark: SparkSession, folder: str) -> DataFrame:
+    """History kept as JSON-lines text files under ``<folder>/segment=<label>/``: ``segment, line``.
+
+    Every file of every segment folder is read (a union of all segments;
+    repeated lines are kept).
+    """
+    df = spark.read.option("basePath", folder).text(f"{folder}/segment=*")
+    return spread(df.select(F.col("segment").cast("string"), F.col("value").alias("line")))
+
+
 def staged_lines(spark: SparkSession, root: str, through_batch: int | None = None) -> DataFrame:
     """Staged rows from every part file of every batch up to ``through_batch``.
 

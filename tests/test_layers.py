@@ -114,3 +114,14 @@ def test_served_total_is_published_in_versions(spark, scratch):
     assert sum(r[3] for r in first) == 13
     assert layers.publish_served(store) == 2
     assert rows(layers.served(store), "meridian", "n_index", "lab", "count") == first
+
+
+def test_history_as_json_lines_text(spark, scratch):
+    folder = scratch + "/history_text"
+    for label, lines in (("20260101_000000", HIST[:1]), ("20260101_020000_r", HIST)):
+        spark.createDataFrame([(x[1],) for x in lines], "value string").coalesce(2).write.text(
+            f"{folder}/segment={label}")
+    store = LayerStore(spark, scratch + "/system", base_history=folder, base_history_format="text")
+    got = rows(store.history_lines(), "segment", "line")
+    assert len(got) == 3 and sum(1 for g in got if g[0] == "20260101_020000_r") == 2
+    assert sum(r[3] for r in rows(layers.refresh(store), "meridian", "n_index", "lab", "count")) == 2
