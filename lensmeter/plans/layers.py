@@ -111,33 +111,41 @@ class LayerStore:
         """Labels of the committed segments written under this root."""
         return [n.split("=", 1)[1] for n in self.files.children(self.history_dir) if n.startswith("segment=")]
 
-    def absorbed(self) -> tuple[set[int], set[int]]:
-        """Batch ids held by committed segments: (own staged batches, base staged batches)."""
+    def absorbed(self, labels: list[str] | None = None) -> tuple[set[int], set[int]]:
+        """Batch ids held by committed segments (all, or ``labels``): (own batches, base batches)."""
         own: set[int] = set()
         base: set[int] = set()
-        for label in self.segments():
+        for label in self.segments() if labels is None else labels:
             manifest = self.files.read_json(f"{self.history_dir}/segment={label}/_absorbed.json", {})
             own.update(manifest.get("batches", []))
             base.update(manifest.get("base_batches", []))
         return own, base
 
     # ---- readers ---------------------------------------------------------
-    def history_lines(self) -> DataFrame:
-        """Every history line, base table and own segments: ``segment, line``."""
+    def segment_lines(self, labels: list[str]) -> DataFrame:
+        """Lines of the own segments ``labels``: ``segment, line``."""
+        if not labels:
+            return self.spark.createDataFrame([], "segment string, line string")
+        paths = [f"{self.history_dir}/segment={label}" for label in labels]
+        own = self.spark.read.option("basePath", self.history_dir).parquet(*paths)
+        return spread(own.select(F.col("segment").cast("string"), "line"))
+
+    def history_lines(self, labels: list[str] | None = None) -> DataFrame:
+        """Every history line: the base table plus own segments (all, or ``labels``)."""
+        labels = self.segments() if labels is None else labels
         parts = []
         if self.base_history and self.base_history_format == "text":
             parts.append(history_text(self.spark, self.base_history))
         elif self.base_history:
-            parts.append(self.spark.read.parquet(self.base_history).select("segment", "line"))
-        if self.segments():
-            own = self.spark.read.option("basePath", self.history_dir).parquet(self.history_dir)
-            parts.append(own.select(F.col("segment").cast("string"), "line"))
+            parts.append(spread(self.spark.read.parquet(self.base_history).select("segment", "line")))
+        if labels:
+            parts.append(self.segment_lines(labels))
         if not parts:
             return self.spark.createDataFrame([], "segment string, line string")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return spread(out)
+        return out
 
     def own_staged_lines(self, batches: list[int]) -> DataFrame:
         """Lines of this system's staged batches ``batches``: ``batch_id, line``."""
@@ -227,21 +235,35 @@ def compact(store: LayerStore, through_batch: int | None = None, reserved_labels
     return label
 
 
-def refresh(store: LayerStore, reserved_labels: set[str] | None = None) -> DataFrame:
-    """Absorb staged batches, recount the whole history and publish new batch views.
+def refresh(store: LayerStore, reserved_labels: set[str] | None = None, incremental: bool = False) -> DataFrame:
+    """Absorb staged batches, count the history and publish new batch views.
 
-    The snapshot records the highest own micro-batch it covers; the speed
-    layer serves only completed batches above it.
+    By default the whole history is recounted.  With ``incremental`` the
+    new snapshot is the previous one plus the counts of the segments it
+    does not include yet (the history is append-only and counts add up), so
+    a refresh costs the size of what arrived, not of the whole history.
+    Either way the snapshot records the segments it includes and the highest
+    own micro-batch it covers; the speed layer serves only completed batches
+    above it.
     """
     compact(store, reserved_labels=reserved_labels)
-    own_absorbed, _ = store.absorbed()
-    jobs = valid_jobs(store.history_lines(), "line", [])
-    cur = store.current() or {"version": 0}
-    version = int(cur["version"]) + 1
+    labels = store.segments()
+    own_absorbed, _ = store.absorbed(labels)
+    cur = store.current()
+    previous = set(cur.get("segments") or []) if cur and cur.get("segments") is not None else None
+    if incremental and previous is not None:
+        new = [label for label in labels if label not in previous]
+        if not new:
+            return store.snapshot("power")
+        added = power_counts(valid_jobs(store.segment_lines(new), "line", []))
+        counts = merge_counts(store.snapshot("power"), added, POWER_KEY, "full").select(*POWER_KEY, "count")
+    else:
+        counts = power_counts(valid_jobs(store.history_lines(labels), "line", []))
+    version = int((cur or {"version": 0})["version"]) + 1
     # The history is decoded once: the index view is the written power view summed over meridian.
     power_dir = f"{store.root}/views/power/v={version}"
     tmp = f"{store.root}/views/power/_tmp-{uuid.uuid4().hex}"
-    power_counts(jobs).write.mode("errorifexists").parquet(tmp)
+    counts.write.mode("errorifexists").parquet(tmp)
     store.files.rename(tmp, power_dir)
     index_view = (
         store.spark.read.parquet(power_dir).groupBy(*INDEX_KEY).agg(F.sum("count").cast("bigint").alias("count"))
@@ -250,7 +272,9 @@ def refresh(store: LayerStore, reserved_labels: set[str] | None = None) -> DataF
     index_view.write.mode("errorifexists").parquet(tmp)
     store.files.rename(tmp, f"{store.root}/views/index/v={version}")
     covered = max(own_absorbed) if own_absorbed else None
-    store.files.write_json(store.current_file, {"version": version, "covered_through": covered})
+    store.files.write_json(
+        store.current_file, {"version": version, "covered_through": covered, "segments": sorted(labels)}
+    )
     return store.snapshot("power")
 
 

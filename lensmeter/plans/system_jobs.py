@@ -109,9 +109,10 @@ def serving_system_run(spark: SparkSession, root: str, refresh_every_s: float =
 
     The speed layer streams the job topic; after each completed micro-batch
     the served total is republished.  Meanwhile the batch layer keeps
-    absorbing completed micro-batches, recounting and republishing, and the
-    served total is republished after each refresh.  Once the stream is
-    consumed, one last refresh and publication run.  Every layer resumes
+    absorbing completed micro-batches and republishing (adding the counts of
+    each new segment to the previous snapshot), and the served total is
+    republished after each refresh.  Once the stream is consumed, one last
+    refresh recounts the whole history and the total is published again.  Every layer resumes
     from the system root after a stop.
     """
     store = open_store(spark, root, "serving_system_run")
@@ -123,7 +124,7 @@ def serving_system_run(spark: SparkSession, root: str, refresh_every_s: float =
 
     query = speed_layer.start_speed_layer(store, table_stream(spark, root, "job_messages", 1), on_progress=on_progress)
     while query.isActive:
-        layers.refresh(store, reserved_labels=reserved)
+        layers.refresh(store, reserved_labels=reserved, incremental=True)
         layers.publish_served(store)
         query.awaitTermination(refresh_every_s)
     if query.exception():

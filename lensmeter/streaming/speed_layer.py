@@ -36,11 +36,22 @@ STAGED_ROWS_SCHEMA = (
 SPEED_CHECKPOINT = "speed_layer"
 
 
-def distinct_valid_jobs(messages: DataFrame) -> DataFrame:
-    """Valid jobs of a (streaming) message DataFrame, each message id once."""
+def distinct_valid_jobs(messages: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+    """Valid jobs of a (streaming) message DataFrame, each message id once.
+
+    Without ``dedup_horizon`` every message id seen stays in the state
+    store, so a copy is dropped however late it comes.  With a horizon such
+    as ``"1 day"`` the state is bounded: ids are kept until the broker
+    append time (``msg_time``, which copies share) falls that far behind the
+    newest one seen, and a message whose append time is already beyond the
+    horizon is treated as late and dropped.  Choose a horizon longer than any
+    consumer lag or redelivery delay.
+    """
     decoded = valid_jobs(
         messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text")), "text", [*MESSAGE_ID, "msg_time"]
     )
+    if dedup_horizon:
+        return decoded.withWatermark("msg_time", dedup_horizon).dropDuplicatesWithinWatermark(MESSAGE_ID)
     return decoded.dropDuplicates(MESSAGE_ID)
 
 
@@ -110,16 +121,18 @@ def start_speed_layer(
     messages: DataFrame,
     trigger: dict | None = None,
     on_progress: Callable[[int, str], None] | None = None,
+    dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the speed layer over a message stream; checkpoint and outputs share ``store.root``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available now, then stop; a running service uses
-    ``{"processingTime": "120 seconds"}``).
+    ``{"processingTime": "120 seconds"}``).  ``dedup_horizon`` bounds the
+    de-duplication state (see :func:`distinct_valid_jobs`).
     """
     offset = batch_offset(store)
     return (
-        distinct_valid_jobs(messages)
+        distinct_valid_jobs(messages, dedup_horizon)
         .writeStream.foreachBatch(batch_writer(store, offset, on_progress))
         .option("checkpointLocation", store.checkpoint_dir(SPEED_CHECKPOINT))
         .trigger(**(trigger or {"availableNow": True}))

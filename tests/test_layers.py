@@ -78,7 +78,8 @@ def test_speed_layer_survives_stops_and_redeliveries(spark, scratch):
     assert staged.count() == 12 and staged.select("topic", "partition", "offset").distinct().count() == 12
     # The served total counts each job once before and after the batch layer absorbs the stream.
     before = rows(layers.serve_total(store), "meridian", "n_index", "lab", "count")
-    layers.refresh(store)
+    incremental = rows(layers.refresh(store, incremental=True), "meridian", "n_index", "lab", "count")
+    assert incremental == rows(layers.refresh(store), "meridian", "n_index", "lab", "count")
     after = layers.serve_total(store)
     assert rows(after, "meridian", "n_index", "lab", "count") == before
     assert after.agg(F.sum("speed_count")).first()[0] == 0
@@ -125,3 +126,15 @@ def test_history_as_json_lines_text(spark, scratch):
     got = rows(store.history_lines(), "segment", "line")
     assert len(got) == 3 and sum(1 for g in got if g[0] == "20260101_020000_r") == 2
     assert sum(r[3] for r in rows(layers.refresh(store), "meridian", "n_index", "lab", "count")) == 2
+
+
+def test_bounded_dedup_state_drops_copies_within_horizon(spark, scratch):
+    _, store = base_store(spark, scratch)
+    values = [job_line(7000 + i, "H", 1.0, 0.0, "1.5") for i in range(6)]
+    folder = scratch + "/topic"
+    msgs = messages("jobs", values, repeat={0, 3})
+    write_message_files(spark, folder, [msgs[:4], msgs[4:] + [msgs[0]]])
+    stream = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(folder)
+    stream = stream.select("topic", "partition", "offset", "key", "value", "msg_time")
+    speed_layer.start_speed_layer(store, stream, dedup_horizon="1 hour").awaitTermination()
+    assert rows(speed_layer.speed_counts(store), "lab", "count") == [("H", 6)]
