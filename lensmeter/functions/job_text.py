@@ -95,6 +95,18 @@ def _parse_once(df: DataFrame, keep: list[str], text: str, schema: str) -> DataF
     return df.select(*keep, F.inline(F.array(F.struct(parsed.alias("_j")))))
 
 
+def _typed_once(parsed: DataFrame, keep: list[str], fields: dict, unparsable: Column) -> DataFrame:
+    """Materialise the typed fields once, again behind a one-row generator.
+
+    Later expressions (the strongest meridian, the index band, filters on
+    them) then refer to plain columns; without the generator Catalyst would
+    inline each variant extraction into every expression and predicate that
+    uses the field, evaluating it many times per row.
+    """
+    typed = F.struct(*[expr.alias(name) for name, expr in fields.items()], unparsable.alias("unparsable"))
+    return parsed.select(*keep, F.inline(F.array(typed)))
+
+
 def utf8_text(col: Column | str) -> Column:
     """Binary (or string) value as UTF-8 text; invalid byte sequences become U+FFFD."""
     c = F.col(col) if isinstance(col, str) else col
@@ -116,10 +128,8 @@ def decode_jobs(df: DataFrame, text: str, keep: list[str] | None = None) -> Data
         j["timestamp"], j["lab_id"], _field(p, "$.sph"), _field(p, "$.cyl"), _field(p, "$.axis"), _field(p, "$.add")
     )
     fields["index"] = F.when(_is_string(j["index"]), F.try_variant_get(j["index"], "$", "string"))
-    out = parsed.select(
-        *keep,
-        *[fields[c].alias(c) for c in JOB_COLUMNS],
-        (j.isNull() | j[_CORRUPT].isNotNull()).alias("unparsable"),
+    out = _typed_once(
+        parsed, keep, {c: fields[c] for c in JOB_COLUMNS}, j.isNull() | j[_CORRUPT].isNotNull()
     )
     valid = (
         F.col("timestamp").isNotNull()
@@ -143,10 +153,8 @@ def decode_raw_events(df: DataFrame, text: str, keep: list[str] | None = None) -
     parsed = _parse_once(df, keep, text, RAW_EVENT_PARSE_SCHEMA)
     j = F.col("_j")
     fields = _typed_fields(j["timestamp"], j["lab_id"], j["sph"], j["cyl"], j["axis"], j["add"])
-    out = parsed.select(
-        *keep,
-        *[fields[c].alias(c) for c in RAW_EVENT_COLUMNS],
-        (j.isNull() | j[_CORRUPT].isNotNull()).alias("unparsable"),
+    out = _typed_once(
+        parsed, keep, {c: fields[c] for c in RAW_EVENT_COLUMNS}, j.isNull() | j[_CORRUPT].isNotNull()
     )
     valid = (
         F.col("timestamp").isNotNull()
