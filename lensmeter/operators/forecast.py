@@ -7,10 +7,11 @@ zero).  Optionally it is scaled by the lab's recent level: the ratio of its
 jobs in the last ``level_hours`` to the seasonal mean of those same hours.
 
 History is every valid history job plus every distinct valid raw event,
-counted by event time.  The work is one aggregation keyed by
-``(lab, slot)`` over the trailing window and an equi-join onto a per-lab
-grid of future buckets, whose length (horizon / bucket width) is a
-parameter; no cross join is needed.
+counted by event time.  The work is two chained aggregations -- per
+``(lab, slot of day)`` over the trailing window, then per lab into a
+slot-to-mean map -- and one explode of the future buckets per lab (their
+number, horizon / bucket width, is a parameter).  There is no join and no
+cross join, and the events are read once.
 """
 
 from __future__ import annotations
@@ -42,40 +43,37 @@ def seasonal_forecast(
 ) -> DataFrame:
     """Forecast ``lab, bucket_start, forecast`` for the buckets of ``[now, now + horizon)``."""
     start = now_ms - days * MS_PER_DAY
-    window = events.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(now_ms)))
-    slot = (F.pmod(F.col("timestamp"), F.lit(MS_PER_DAY)) / F.lit(bucket_ms)).cast("int")
-    profile = window.groupBy("lab", slot.alias("slot")).agg((F.count(F.lit(1)) / F.lit(float(days))).alias("mean"))
     first = now_ms - (now_ms % bucket_ms)
     targets = list(range(first, now_ms + horizon_ms, bucket_ms))
-    labs = window.select("lab").distinct()
-    grid = labs.select("lab", F.explode(F.array(*[F.lit(t) for t in targets])).alias("_b")).withColumn(
-        "slot", (F.pmod(F.col("_b"), F.lit(MS_PER_DAY)) / F.lit(bucket_ms)).cast("int")
+    recent_start = now_ms - (level_hours or 0) * MS_PER_HOUR
+    recent_slots = sorted(
+        {(t % MS_PER_DAY) // bucket_ms for t in range(first - (level_hours or 0) * MS_PER_HOUR, first, bucket_ms)}
+    )
+
+    def slot_of(ms):
+        return (F.pmod(ms, F.lit(MS_PER_DAY)) / F.lit(bucket_ms)).cast("int")
+
+    window = events.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(now_ms)))
+    per_slot = window.groupBy("lab", slot_of(F.col("timestamp")).alias("slot")).agg(
+        (F.count(F.lit(1)) / F.lit(float(days))).alias("mean"),
+        F.count_if(F.col("timestamp") >= F.lit(recent_start)).alias("recent"),
+    )
+    # One row per lab: its daily profile as a slot -> mean map (at most one entry per slot of
+    # the day, so bounded by the bucket width, not by the data), its recent jobs and what the
+    # profile expected over the same hours.
+    per_lab = per_slot.groupBy("lab").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "mean"))).alias("profile"),
+        F.sum("recent").alias("recent"),
+        F.sum(F.when(F.col("slot").isin(recent_slots), F.col("mean"))).alias("expected"),
     )
-    forecast = grid.join(profile, ["lab", "slot"], "left").select(
-        "lab", "_b", F.coalesce(F.col("mean"), F.lit(0.0)).alias("forecast")
+    scale = (
+        F.when(F.col("expected") > 0, F.col("recent") / F.col("expected")).otherwise(F.lit(1.0))
+        if level_hours
+        else F.lit(1.0)
     )
-    if level_hours:
-        recent_start = now_ms - level_hours * MS_PER_HOUR
-        recent = window.where(F.col("timestamp") >= F.lit(recent_start)).groupBy("lab").agg(
-            F.count(F.lit(1)).alias("_recent")
-        )
-        expected = (
-            labs.select("lab", F.explode(F.array(*[
-                F.lit(int(((t % MS_PER_DAY) // bucket_ms))) for t in range(recent_start, now_ms, bucket_ms)
-            ])).alias("slot"))
-            .join(profile, ["lab", "slot"], "left")
-            .groupBy("lab")
-            .agg(F.sum(F.coalesce("mean", F.lit(0.0))).alias("_expected"))
-        )
-        scale = expected.join(recent, "lab", "left").select(
-            "lab",
-            F.when(F.col("_expected") > 0, F.coalesce(F.col("_recent"), F.lit(0)) / F.col("_expected"))
-            .otherwise(F.lit(1.0))
-            .alias("_scale"),
-        )
-        forecast = forecast.join(scale, "lab").select("lab", "_b", (F.col("forecast") * F.col("_scale")).alias(
-            "forecast"))
-    return forecast.select("lab", F.timestamp_millis("_b").alias("bucket_start"), F.col("forecast").cast("double"))
+    grid = per_lab.select("lab", "profile", scale.alias("scale"), F.explode(F.array(*[F.lit(t) for t in targets])).alias("_b"))
+    forecast = F.coalesce(F.element_at("profile", slot_of(F.col("_b"))), F.lit(0.0)) * F.col("scale")
+    return grid.select("lab", F.timestamp_millis("_b").alias("bucket_start"), forecast.cast("double").alias("forecast"))
 
 
 def production_forecast(
