@@ -73,21 +73,24 @@ def production_series(
     """Jobs per lab per epoch-aligned bucket over ``[now - span, now)``, gaps as NULL.
 
     Every bucket overlapping the range appears for every lab with an event
-    in the range.  The grid is built per lab by exploding the fixed list of
-    bucket starts (its length is span / bucket width, a parameter), then
-    left-joined to the counts on ``(bucket_start, lab)``.
+    in the range.  Counts are gathered per lab into a bucket -> count map
+    (at most span / bucket width entries, a parameter) and the fixed list of
+    bucket starts is exploded per lab; a bucket missing from the map reads
+    as NULL.  One aggregation chain, no join.
     """
     end = to_epoch_ms(now)
     start = end - span_ms
     events = job_sources.raw_events(spark, root).where(in_range("timestamp", start, end))
-    counts = events.groupBy(floor_ms("timestamp", bucket_ms).alias("_b"), F.col("lab_id").alias("lab")).agg(
+    counts = events.groupBy(F.col("lab_id").alias("lab"), floor_ms("timestamp", bucket_ms).alias("_b")).agg(
         F.count(F.lit(1)).alias("count")
     )
+    per_lab = counts.groupBy("lab").agg(F.map_from_entries(F.collect_list(F.struct("_b", "count"))).alias("_m"))
     first = start - (start % bucket_ms)
-    starts = list(range(first, end, bucket_ms))
-    grid = counts.select("lab").distinct().select("lab", F.explode(F.array(*[F.lit(b) for b in starts])).alias("_b"))
-    return grid.join(counts, ["_b", "lab"], "left").select(
-        F.timestamp_millis("_b").alias("bucket_start"), "lab", F.col("count").cast("bigint").alias("count")
+    starts = F.array(*[F.lit(b) for b in range(first, end, bucket_ms)])
+    return per_lab.select("lab", "_m", F.explode(starts).alias("_b")).select(
+        F.timestamp_millis("_b").alias("bucket_start"),
+        "lab",
+        F.element_at("_m", F.col("_b")).cast("bigint").alias("count"),
     )
 
 

@@ -146,9 +146,11 @@ def lab_leaderboard(spark: SparkSession, root: str, n: int = 11) -> DataFrame:
 
 
 def lab_index_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Each lab's history jobs per stored index, with the share of the lab's total."""
+    """Each lab's history jobs per stored index, with the share of the lab's total.
+
+    The lab total is a window sum over the index view (a handful of rows per
+    lab), so the view is computed once and not joined with itself.
+    """
     view = index_distribution(spark, root)
-    totals = view.groupBy("lab").agg(F.sum("count").alias("_lab_total"))
-    return view.join(totals, "lab").select(
-        "lab", "n_index", "count", (F.col("count") / F.col("_lab_total")).cast("double").alias("share")
-    )
+    lab_total = F.sum("count").over(Window.partitionBy("lab"))
+    return view.select("lab", "n_index", "count", (F.col("count") / lab_total).cast("double").alias("share"))
