@@ -97,7 +97,10 @@ def run_stream_production_watermarked(
 
     Events whose time is behind the watermark (latest event time seen minus
     the allowance) are dropped; buckets still open when the stream is caught
-    up are not emitted yet.
+    up are not emitted yet.  As in every Structured Streaming query with
+    chained stateful operators, an event is judged late against the
+    watermark of the previous micro-batch, so the batch right after the
+    watermark moves still accepts events it has just overtaken.
     """
     files = Files(spark)
     decoded = decode_raw_events(
