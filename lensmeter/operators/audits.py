@@ -99,6 +99,24 @@ def daily_lab_production(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def lab_daily_trend(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Jobs per lab per UTC day over all layers, with the trailing ``days``-day sum and daily mean.
+
+    The trailing window is a range frame over day numbers, so days on which
+    a lab made nothing count as zero.  The window runs per lab over the
+    small per-day table (one row per lab and day).
+    """
+    daily = daily_lab_production(spark, root).withColumn("_d", F.unix_date("day"))
+    trailing = Window.partitionBy("lab").orderBy("_d").rangeBetween(-(int(days) - 1), 0)
+    return daily.select(
+        "day",
+        "lab",
+        "count",
+        F.sum("count").over(trailing).cast("bigint").alias("trailing_jobs"),
+        (F.sum("count").over(trailing) / F.lit(float(days))).alias("trailing_mean"),
+    )
+
+
 def index_audit(spark: SparkSession, root: str) -> DataFrame:
     """History jobs whose stored index text differs from the band of their strongest meridian."""
     jobs = job_sources.history_jobs(spark, root)
@@ -217,6 +235,10 @@ HOURLY_PRODUCTION_PROFILE_SQL = f"""SELECT lab_id AS lab, (("timestamp" % {MS_PE
   // 3600000)::INTEGER AS hour, count(*)::BIGINT AS count FROM {HISTORY_JOBS_SQL} GROUP BY ALL"""
 DAILY_LAB_PRODUCTION_SQL = f"""SELECT CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, lab_id AS lab,
   count(*)::BIGINT AS count FROM {ALL_LAYER_JOBS_SQL} GROUP BY ALL"""
+LAB_DAILY_TREND_SQL = f"""SELECT day, lab, count,
+  sum(count) OVER w::BIGINT AS trailing_jobs, sum(count) OVER w / 7.0 AS trailing_mean
+FROM ({DAILY_LAB_PRODUCTION_SQL})
+WINDOW w AS (PARTITION BY lab ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
 INDEX_AUDIT_SQL = f"""SELECT lab_id AS lab, "index" AS n_index, {INDEX_BAND_SQL} AS derived_index,
   count(*)::BIGINT AS count
 FROM {HISTORY_JOBS_SQL} WHERE "index" <> {INDEX_BAND_SQL} GROUP BY ALL"""
