@@ -183,9 +183,9 @@ class LayerStore:
     def current(self) -> dict | None:
         return self.files.read_json(self.current_file)
 
-    def snapshot(self, view: str = "power") -> DataFrame:
-        """The published batch view; a typed empty frame before the first publish."""
-        cur = self.current()
+    def snapshot(self, view: str = "power", current: dict | None = None) -> DataFrame:
+        """The published batch view (of ``current``, default the live one); typed empty before any."""
+        cur = self.current() if current is None else current
         schema = POWER_VIEW_SCHEMA if view == "power" else INDEX_VIEW_SCHEMA
         if not cur:
             return self.spark.createDataFrame([], schema)
@@ -283,12 +283,14 @@ def serve_total(store: LayerStore, view: str = "power") -> DataFrame:
 
     Keys seen by either side are kept; a missing side reads as zeros.
     """
+    # The pointer is read once, so the snapshot and the cutover always belong together even
+    # while a refresh publishes a newer version.
     cur = store.current() or {}
     keys = POWER_KEY if view == "power" else INDEX_KEY
     speed = store.deltas(view, cur.get("covered_through")).groupBy(*keys).agg(
         F.sum("count").cast("bigint").alias("count")
     )
-    return merge_counts(store.snapshot(view), speed, keys, "full")
+    return merge_counts(store.snapshot(view, cur), speed, keys, "full")
 
 
 def publish_served(store: LayerStore, view: str = "power") -> int:
