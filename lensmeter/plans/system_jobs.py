@@ -97,11 +97,24 @@ def stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serving_total_view(spark: SparkSession, root: str) -> DataFrame:
-    """Total power view: the refreshed batch view plus the speed view above it."""
+    """Total power view: the refreshed batch view plus the speed view above it.
+
+    The batch view is refreshed from the stored history and staging area,
+    then the job topic streams through the speed layer; the served total is
+    republished after the refresh and after every completed micro-batch, and
+    the last published version is returned.
+    """
     store = open_store(spark, root, "serving_total_view")
     layers.refresh(store, reserved_labels=base_segment_labels(store))
-    run_speed_layer(store, root)
-    return layers.serve_total(store, "power")
+    layers.publish_served(store)
+
+    def on_progress(batch_id: int, step: str) -> None:
+        if step == "complete":
+            layers.publish_served(store)
+
+    query = speed_layer.start_speed_layer(store, table_stream(spark, root, "job_messages"), on_progress=on_progress)
+    query.awaitTermination()
+    return layers.served(store)
 
 
 def serving_system_run(spark: SparkSession, root: str, refresh_every_s: float = 5.0) -> DataFrame:
