@@ -171,5 +171,6 @@ def enrich(df: DataFrame) -> DataFrame:
 
 
 def valid_raw_events(df: DataFrame, text: str, keep: list[str] | None = None) -> DataFrame:
+    """Only the valid raw events of ``df[text]``, with the typed raw-event columns."""
     keep = [c for c in (list(df.columns) if keep is None else keep) if c != text]
     return decode_raw_events(df, text, keep).where("valid").drop("valid", "unparsable")

@@ -54,8 +54,3 @@ def epoch_ms(ts: Column | str) -> Column:
 def epoch_ns(ms: Column | str) -> Column:
     """Exact epoch nanoseconds of epoch milliseconds, as a decimal integer."""
     return _col(ms).cast("decimal(38,0)") * F.lit(NS_PER_MS).cast("decimal(38,0)")
-
-
-def segment_label(ts: Column | str) -> Column:
-    """``YYYYMMDD_HHMMSS`` label of a timestamp, used to name history segments."""
-    return F.date_format(_col(ts), "yyyyMMdd_HHmmss")

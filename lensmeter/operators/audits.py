@@ -178,10 +178,10 @@ def job_line_rejects(spark: SparkSession, root: str) -> DataFrame:
 def reject_rate_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Per input table: units, rejected units, unparsable rejects and the reject rate."""
     jobs = job_sources.decoded_sources(spark, root).select("source", "valid", "unparsable")
-    raw_log = tables.distinct_messages(tables.topic_log(spark, root, "raw_messages").select(*MESSAGE_ID, "value"))
-    raw = decode_raw_events(
-        raw_log.select(F.lit("raw_messages").alias("source"), utf8_text("value").alias("text")), "text", ["source"]
-    ).select("source", "valid", "unparsable")
+    raw_log = tables.topic_log(spark, root, "raw_messages").select(*MESSAGE_ID, utf8_text("value").alias("text"))
+    raw = tables.distinct_messages(
+        decode_raw_events(raw_log, "text", list(MESSAGE_ID)).select(*MESSAGE_ID, "valid", "unparsable")
+    ).select(F.lit("raw_messages").alias("source"), "valid", "unparsable")
     per = jobs.unionByName(raw).groupBy("source").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~F.col("valid")).alias("rejected"),

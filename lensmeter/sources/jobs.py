@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from lensmeter.functions.job_text import (
     JOB_COLUMNS,
     decode_jobs,
-    decode_raw_events,
     enrich,
     utf8_text,
     valid_jobs,
+    valid_raw_events,
 )
 from lensmeter.functions.prescriptions import max_meridian
 from lensmeter.sources import tables
@@ -45,8 +45,7 @@ def message_jobs(spark: SparkSession, root: str, name: str = "job_messages") ->
 def raw_events(spark: SparkSession, root: str, name: str = "raw_messages") -> DataFrame:
     """Valid raw events of each distinct raw message, enriched with ``meridian`` and ``index``."""
     log = tables.topic_log(spark, root, name).select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text"))
-    decoded = decode_raw_events(log, "text", [*MESSAGE_ID, "msg_time"]).where("valid").drop("valid", "unparsable")
-    return enrich(tables.distinct_messages(decoded))
+    return enrich(tables.distinct_messages(valid_raw_events(log, "text", [*MESSAGE_ID, "msg_time"])))
 
 
 def power_keys(jobs: DataFrame) -> DataFrame:
@@ -76,8 +75,9 @@ def decoded_sources(spark: SparkSession, root: str) -> DataFrame:
     """Every job text of the three job stores, decoded but not filtered.
 
     One row per history line, per staged row and per distinct job message,
-    with ``source`` (table name), ``position`` (where the text sits) and the
-    text itself, plus the ``valid`` and ``unparsable`` flags.
+    with ``source`` (table name), ``position`` (where the text sits), the
+    text (for messages, only when invalid) and the ``valid`` and
+    ``unparsable`` flags.
     """
     history = decode_jobs(
         tables.master_lines(spark, root).select(
@@ -97,14 +97,19 @@ def decoded_sources(spark: SparkSession, root: str) -> DataFrame:
         "line",
         ["source", "position", "line"],
     )
-    log = tables.distinct_messages(tables.topic_log(spark, root, "job_messages").select(*MESSAGE_ID, "value"))
-    stream = decode_jobs(
-        log.select(
-            F.lit("job_messages").alias("source"),
-            F.concat_ws("/", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("position"),
-            utf8_text("value").alias("line"),
-        ),
+    # Messages are decoded before their copies are folded, and only invalid ones keep their
+    # text, so the folding shuffle carries ids and flags for the valid majority.
+    log = tables.topic_log(spark, root, "job_messages").select(*MESSAGE_ID, utf8_text("value").alias("line"))
+    decoded = decode_jobs(log, "line", [*MESSAGE_ID, "line"]).select(
+        *MESSAGE_ID, "valid", "unparsable", F.when(~F.col("valid"), F.col("line")).alias("line")
+    )
+    stream = tables.distinct_messages(decoded).select(
+        F.lit("job_messages").alias("source"),
+        F.concat_ws("/", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("position"),
         "line",
-        ["source", "position", "line"],
+        "unparsable",
+        "valid",
     )
-    return history.unionByName(staged).unionByName(stream)
+    history_flags = history.select("source", "position", "line", "unparsable", "valid")
+    staged_flags = staged.select("source", "position", "line", "unparsable", "valid")
+    return history_flags.unionByName(staged_flags).unionByName(stream)

@@ -22,13 +22,10 @@ from pyspark.sql import functions as F
 from lensmeter.functions.job_text import utf8_text
 
 MESSAGE_ID = ["topic", "partition", "offset"]
-STAGED_ID = ["batch_id", "file_name", "line_no"]
 
 MESSAGE_ENVELOPE_SCHEMA = (
     "topic string, partition int, offset bigint, key binary, value binary, msg_time timestamp"
 )
-STAGED_LINES_SCHEMA = "batch_id bigint, file_name string, line_no int, line string, staged_at timestamp"
-MASTER_LINES_SCHEMA = "segment string, line string"
 
 
 def table_path(root: str, name: str) -> str:
