@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for decoding job text.
+"""Job-text decoding stated in SQL (DuckDB dialect).
 
 These fragments restate the validity rules of :mod:`lensmeter.functions.job_text`
 in plain SQL over tables registered under their own names.  The tests run

@@ -212,7 +212,7 @@ def lab_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return keyed.withColumn("_n", spellings).where(F.col("_n") >= 2).select("lab_key", "lab", "jobs")
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB).
 READ_STAGED_BATCHES_SQL = f"""SELECT batch_id, file_name, line_no, "timestamp", lab_id, "index", sph, cyl, axis, "add"
 FROM {STAGED_JOBS_SQL}"""
 LAB_NAME_VARIANTS_SQL = f"""WITH per_lab AS (SELECT lab_id AS lab, count(*)::BIGINT AS jobs FROM {ALL_LAYER_JOBS_SQL} GROUP BY ALL),

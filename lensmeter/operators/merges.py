@@ -31,7 +31,7 @@ def merge_counts(batch: DataFrame, speed: DataFrame, keys: list[str], how: str =
     """Add two count views key by key: ``batch_count``, ``speed_count``, ``count``.
 
     A side that lacks a key contributes 0.  ``how="left"`` keeps only keys
-    the batch side has (the parity behaviour of a left join); ``"full"``
+    the batch side has (what a left join of batch and speed counts gives); ``"full"``
     keeps keys of either side.
     """
     if how not in ("full", "left"):
@@ -79,7 +79,7 @@ def serving_merge_full(spark: SparkSession, root: str, cutover_ms: int = DEFAULT
 
 
 def serving_merge_left(spark: SparkSession, root: str, cutover_ms: int = DEFAULT_CUTOVER_MS) -> DataFrame:
-    """Parity merge: only keys the batch side (event time before the cutover) has."""
+    """Left merge: only keys the batch side (event time before the cutover) has."""
     return serving_merge_full(spark, root, cutover_ms).where(F.col("batch_count") > 0)
 
 
@@ -100,7 +100,7 @@ def speed_view_cutover(
     return job_sources.power_keys(uncovered).groupBy(*POWER_KEY).agg(F.count(F.lit(1)).alias("count"))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB).
 _SPLIT_POWER = f"""SELECT meridian, "index" AS n_index, lab_id AS lab,
   count(*) FILTER (WHERE "timestamp" < {DEFAULT_CUTOVER_MS})::BIGINT AS batch_count,
   count(*) FILTER (WHERE "timestamp" >= {DEFAULT_CUTOVER_MS})::BIGINT AS speed_count,

@@ -137,7 +137,7 @@ def topic_partition_summary(spark: SparkSession, root: str) -> DataFrame:
     return partition_summary(log)
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB).
 RAW_MESSAGE_LOG_SQL = """SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", msg_time,
   decode(key) AS key_text, decode(value) AS value_text FROM raw_messages"""
 DECODE_JOB_MESSAGES_SQL = f"""SELECT topic, "partition", "offset", msg_time, "timestamp", lab_id, "index", sph, cyl,

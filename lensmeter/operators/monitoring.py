@@ -174,7 +174,7 @@ def silent_lab_alerts(
     )
 
 
-# Reference SQL (DuckDB) for the monitoring queries at their default parameters.
+# The same results stated in SQL (DuckDB), at the default parameters.
 _ENRICHED = enriched_raw_events_sql("raw_messages")
 _NOW_MS = 1770163200000  # 2026-02-04 00:00:00 UTC
 ENRICH_RAW_EVENTS_SQL = f"""SELECT topic, "partition", "offset", "timestamp", lab_id, sph, cyl, axis, "add",

@@ -22,7 +22,7 @@ from lensmeter.sources.jobs import power_keys
 POWER_KEY = ["meridian", "n_index", "lab"]
 INDEX_KEY = ["n_index", "lab"]
 
-# Reference SQL (DuckDB) restating each view over the stored tables.
+# The same views stated in SQL (DuckDB) over the stored tables.
 POWER_DISTRIBUTION_SQL = f"""SELECT meridian, "index" AS n_index, lab_id AS lab, count(*)::BIGINT AS count
 FROM {HISTORY_JOBS_SQL} GROUP BY ALL"""
 INDEX_DISTRIBUTION_SQL = f"""SELECT "index" AS n_index, lab_id AS lab, count(*)::BIGINT AS count

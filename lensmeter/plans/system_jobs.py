@@ -201,7 +201,7 @@ def micro_batch_preview(spark: SparkSession, root: str, rows: int = 10) -> DataF
 
 
 
-# Reference SQL (DuckDB) for the jobs whose result does not depend on timing.
+# The same results stated in SQL (DuckDB), for the jobs whose result does not depend on timing.
 _BATCH_SIDE = f"""(SELECT meridian, "index", lab_id FROM {HISTORY_JOBS_SQL}
   UNION ALL SELECT meridian, "index", lab_id FROM {STAGED_JOBS_SQL})"""
 BATCH_LAYER_REFRESH_SQL = f"""SELECT meridian, "index" AS n_index, lab_id AS lab, count(*)::BIGINT AS count

@@ -109,7 +109,7 @@ def stream_restart_recovery(
     return speed_layer.speed_counts(store, "power")
 
 
-# Reference SQL (DuckDB) for the streams whose final result is fixed.
+# The same results stated in SQL (DuckDB), for the streams whose final result is fixed.
 RAW_EVENT_ETL_SQL = ENRICH_RAW_EVENTS_SQL
 STREAM_RESTART_RECOVERY_SQL = f"""SELECT meridian, "index" AS n_index, lab_id AS lab, count(*)::BIGINT AS count
 FROM {MESSAGE_JOBS_SQL} GROUP BY ALL"""

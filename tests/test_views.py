@@ -4,7 +4,7 @@ from lensmeter.operators.merges import merge_counts
 
 from tables import job_line, messages, rows, write_tables
 
-# Sample job records (lab names as in a public sample file; not production data).
+# Golden sample job records (sample data for the test, not production records).
 SAMPLE = [
     (1493583837384, "Montroyal", 1.25, -5.0, 75, 3.25, "1.6", 3.75),
     (1493583838509, "Visionworks", 7.25, -2.25, 30, 1.75, "1.67", 7.25),
@@ -43,7 +43,7 @@ def test_index_law_and_variants(spark, scratch):
 
 
 def test_leaderboard_order_and_ties(spark):
-    # Scores from a public sample leaderboard; lab names are invented-looking sample values.
+    # Sample leaderboard scores for the test (not production data).
     data = [("1.5", "LOA", 40), ("1.5", "Visionworks", 20), ("1.5", "VSP", 10), ("1.5", "Vitolen", 9),
             ("1.5", "Szajna", 3), ("1.6", "B", 5), ("1.6", "A", 5), ("1.6", "C", 1)]
     view = spark.createDataFrame(data, "n_index string, lab string, count bigint")
