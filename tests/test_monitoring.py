@@ -77,3 +77,22 @@ def test_encode_decode_round_trip(spark, scratch):
         encoded, key=lambda r: r.offset)]))
     cols = ["timestamp", "lab_id", "index", "sph", "cyl", "axis", "add"]
     assert rows(msg_ops.decode_job_messages(spark, again), *cols) == rows(decoded, *cols)
+
+
+def test_metric_escaping_matches_python(spark):
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(st.text(alphabet=st.sampled_from(list("ab ,=\\\"'é_\t")), max_size=10),
+                              st.integers(-(2**40), 2**41)), min_size=50, max_size=50))
+    def check(pairs):
+        df = spark.createDataFrame([(lab, "1.6", ts) for lab, ts in pairs], "lab_id string, index string, timestamp bigint")
+        got = [r.line for r in df.select(msg_ops.metric_line().alias("line")).collect()]
+        escaped = [re.sub(r"([,= ])", lambda m: "\\" + m.group(1), lab) for lab, _ in pairs]
+        want = [f"total_production,lab_id={e},index=1.6 value=1 {ts * 1_000_000}" for e, (_, ts) in zip(escaped, pairs)]
+        assert got == want
+
+    check()

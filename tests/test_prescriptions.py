@@ -21,3 +21,21 @@ def test_band_edges(spark):
 def test_meridian(spark, sph, cyl, expected):
     df = spark.createDataFrame([(sph, cyl)], "sph double, cyl double")
     assert df.select(max_meridian("sph", "cyl").alias("m")).first().m == expected
+
+
+def python_band(p):
+    if p != p:
+        return "0"
+    for bound, label in ((1.0, "1.5"), (2.5, "1.53"), (4.5, "1.6"), (8.0, "1.67")):
+        if p <= bound:
+            return label
+    return "1.74"
+
+
+def test_meridian_and_band_match_python_on_quarter_steps(spark):
+    steps = [q / 4 for q in range(-48, 49)]
+    df = spark.createDataFrame([(s, c) for s in steps for c in steps[::3]], "sph double, cyl double")
+    got = df.select("sph", "cyl", max_meridian("sph", "cyl").alias("m"), index_band(max_meridian("sph", "cyl")).alias("b"))
+    for r in got.collect():
+        m = max(abs(r.sph), abs(r.sph + r.cyl))
+        assert r.m == m and r.b == python_band(m)
