@@ -92,7 +92,11 @@ def _parse_once(df: DataFrame, keep: list[str], text: str, schema: str) -> DataF
     the generator, so the text is parsed once, after the scan is spread.
     """
     parsed = F.from_json(F.col(text), schema, _PARSE_OPTIONS)
-    return df.select(*keep, F.inline(F.array(F.struct(parsed.alias("_j")))))
+    # Spark's parser stops after the first complete value, so text after a closing brace
+    # (``{...} x``) must be caught separately: an object's text ends with ``}`` once
+    # trailing JSON white space is removed.
+    closes = F.expr(f"endswith(trim(TRAILING ' \t\n\r' FROM `{text}`), '}}')")
+    return df.select(*keep, F.inline(F.array(F.struct(parsed.alias("_j"), closes.alias("_closes")))))
 
 
 def _typed_once(parsed: DataFrame, keep: list[str], fields: dict, unparsable: Column) -> DataFrame:
@@ -107,6 +111,11 @@ def _typed_once(parsed: DataFrame, keep: list[str], fields: dict, unparsable: Co
     return parsed.select(*keep, F.inline(F.array(typed)))
 
 
+def _unparsable(j: Column) -> Column:
+    """Not one JSON object: blank, malformed, not an object, or followed by other text."""
+    return j.isNull() | j[_CORRUPT].isNotNull() | ~F.coalesce(F.col("_closes"), F.lit(False))
+
+
 def utf8_text(col: Column | str) -> Column:
     """Binary (or string) value as UTF-8 text; invalid byte sequences become U+FFFD."""
     c = F.col(col) if isinstance(col, str) else col
@@ -129,10 +138,11 @@ def decode_jobs(df: DataFrame, text: str, keep: list[str] | None = None) -> Data
     )
     fields["index"] = F.when(_is_string(j["index"]), F.try_variant_get(j["index"], "$", "string"))
     out = _typed_once(
-        parsed, keep, {c: fields[c] for c in JOB_COLUMNS}, j.isNull() | j[_CORRUPT].isNotNull()
+        parsed, keep, {c: fields[c] for c in JOB_COLUMNS}, _unparsable(j)
     )
     valid = (
-        F.col("timestamp").isNotNull()
+        ~F.col("unparsable")
+        & F.col("timestamp").isNotNull()
         & F.col("lab_id").isNotNull()
         & F.col("index").isNotNull()
         & F.col("sph").isNotNull()
@@ -154,10 +164,11 @@ def decode_raw_events(df: DataFrame, text: str, keep: list[str] | None = None) -
     j = F.col("_j")
     fields = _typed_fields(j["timestamp"], j["lab_id"], j["sph"], j["cyl"], j["axis"], j["add"])
     out = _typed_once(
-        parsed, keep, {c: fields[c] for c in RAW_EVENT_COLUMNS}, j.isNull() | j[_CORRUPT].isNotNull()
+        parsed, keep, {c: fields[c] for c in RAW_EVENT_COLUMNS}, _unparsable(j)
     )
     valid = (
-        F.col("timestamp").isNotNull()
+        ~F.col("unparsable")
+        & F.col("timestamp").isNotNull()
         & F.col("lab_id").isNotNull()
         & F.col("sph").isNotNull()
         & F.col("cyl").isNotNull()

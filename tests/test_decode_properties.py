@@ -69,7 +69,8 @@ RAW = raw_object()
 def line(obj_strategy):
     as_text = obj_strategy.map(lambda o: json.dumps(o, ensure_ascii=False))
     truncated = st.tuples(as_text, st.integers(min_value=1, max_value=30)).map(lambda t: t[0][: max(0, len(t[0]) - t[1])])
-    other = st.one_of(st.just(""), st.just("  "), VALUES.map(json.dumps))
+    other = st.one_of(st.just(""), st.just("  "), VALUES.map(json.dumps),
+                      st.tuples(as_text, st.sampled_from([" x", "]", " \n", "\t"])).map("".join))
     return st.one_of(as_text, as_text, as_text, as_text, truncated, other)
 
 

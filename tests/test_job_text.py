@@ -29,6 +29,9 @@ CASES = [
     ("array", '[1, "A"]', False, True),
     ("bare string", '"text"', False, True),
     ("json null", "null", False, True),
+    ("trailing text", GOOD + " x", False, True),
+    ("trailing spaces", GOOD + " \t\r\n", True, False),
+    ("leading spaces", "  " + GOOD, True, False),
 ]
 
 
