@@ -125,9 +125,9 @@ def utf8_text(col: Column | str) -> Column:
 def decode_jobs(df: DataFrame, text: str, keep: list[str] | None = None) -> DataFrame:
     """Add the decoded job fields plus ``valid`` and ``unparsable`` flags.
 
-    ``keep`` lists input columns to carry through (default: all but ``text``
-    is dropped only when not listed).  Invalid rows are kept, flagged, so the
-    same pass can feed both the job tables and the reject quarantine.
+    ``keep`` lists the input columns to carry through (default: every input
+    column).  Invalid rows are kept, flagged, so the same pass can feed both
+    the job tables and the reject quarantine.
     """
     keep = list(df.columns) if keep is None else keep
     parsed = _parse_once(df, keep, text, JOB_PARSE_SCHEMA)
