@@ -43,13 +43,26 @@ def distinct_jobs(messages: DataFrame) -> DataFrame:
     return jobs.dropDuplicates(MESSAGE_ID)
 
 
-def start_update_view(agg: DataFrame, folder: str, trigger: dict | None = None):
-    """Run a streaming aggregation in update mode, keeping each batch's updated rows."""
+def start_update_view(
+    agg: DataFrame, folder: str, keys: list[str], trigger: dict | None = None, consolidate_every: int = 50
+):
+    """Run a streaming aggregation in update mode, keeping each batch's updated rows.
+
+    Every ``consolidate_every`` batches the current view is written as a
+    base snapshot (tagged with its last batch id), so reading the view costs
+    the base plus the updates after it, not every update since the start.
+    """
     files = Files(agg.sparkSession)
+    spark = agg.sparkSession
 
     def write(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={int(epoch_id)}")
-        files.write_json(f"{folder}/batches/{int(epoch_id)}.json", {"epoch": int(epoch_id)})
+        b = int(epoch_id)
+        df.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={b}")
+        files.write_json(f"{folder}/batches/{b}.json", {"epoch": b})
+        if consolidate_every and (b + 1) % int(consolidate_every) == 0:
+            current = current_view(spark, folder, keys, None)
+            current.write.mode("overwrite").parquet(f"{folder}/base/through={b}")
+            files.write_json(f"{folder}/base/CURRENT.json", {"through": b})
 
     return (
         agg.writeStream.outputMode("update")
@@ -60,17 +73,25 @@ def start_update_view(agg: DataFrame, folder: str, trigger: dict | None = None):
     )
 
 
-def current_view(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
-    """Per key, the value written by the latest completed batch."""
+def current_view(spark: SparkSession, folder: str, keys: list[str], schema: str | None) -> DataFrame:
+    """Per key, the latest value: the base snapshot overlaid with the updates of later completed batches."""
     files = Files(spark)
+    base = files.read_json(f"{folder}/base/CURRENT.json")
+    through = base["through"] if base else -1
     done = sorted(int(n.split(".")[0]) for n in files.children(f"{folder}/batches") if n.endswith(".json"))
     present = set(files.children(f"{folder}/updates"))
-    paths = [f"{folder}/updates/batch_id={b}" for b in done if f"batch_id={b}" in present]
-    if not paths:
+    paths = [f"{folder}/updates/batch_id={b}" for b in done if b > through and f"batch_id={b}" in present]
+    parts = []
+    if base:
+        parts.append(spark.read.parquet(f"{folder}/base/through={through}").withColumn("batch_id", F.lit(through)))
+    if paths:
+        updates = spark.read.option("basePath", f"{folder}/updates").parquet(*paths)
+        parts.append(updates.withColumn("batch_id", F.col("batch_id").cast("int")))
+    if not parts:
         return spark.createDataFrame([], schema)
-    updates = spark.read.option("basePath", f"{folder}/updates").parquet(*paths)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return updates.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "batch_id")
+    return rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "batch_id")
 
 
 def production_counts(messages: DataFrame) -> DataFrame:
@@ -83,7 +104,7 @@ def production_counts(messages: DataFrame) -> DataFrame:
 
 def run_stream_production(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
     """Live production per lab and bucket; return the current view once caught up."""
-    start_update_view(production_counts(messages), folder).awaitTermination()
+    start_update_view(production_counts(messages), folder, ["window_start", "lab"]).awaitTermination()
     return current_view(
         spark, folder, ["window_start", "lab"],
         "window_start timestamp, window_end timestamp, lab string, count bigint",
@@ -137,7 +158,7 @@ def run_stream_production_share(
 ) -> DataFrame:
     """Live per-lab raw-event counts; return the current shares with small labs folded."""
     counts = raw_event_times(messages).groupBy("lab").agg(F.count(F.lit(1)).alias("count"))
-    start_update_view(counts, folder).awaitTermination()
+    start_update_view(counts, folder, ["lab"]).awaitTermination()
     return fold_small_shares(current_view(spark, folder, ["lab"], "lab string, count bigint"), threshold)
 
 
@@ -147,6 +168,6 @@ def run_stream_lab_leaderboard(spark: SparkSession, messages: DataFrame, folder:
     counts = jobs.groupBy(F.col("index").alias("n_index"), F.col("lab_id").alias("lab")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    start_update_view(counts, folder).awaitTermination()
+    start_update_view(counts, folder, ["n_index", "lab"]).awaitTermination()
     view = current_view(spark, folder, ["n_index", "lab"], "n_index string, lab string, count bigint")
     return ranked_within(view, "n_index", n)

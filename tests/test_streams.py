@@ -75,3 +75,14 @@ def test_stream_leaderboard_matches_batch(spark, scratch):
     got = live_views.run_stream_lab_leaderboard(spark, stream, scratch + "/l", n=2)
     assert rows(got, "n_index", "rank", "lab", "count") == [
         ("1.5", 1, "L3", 2), ("1.5", 2, "L1", 2), ("1.6", 1, "L0", 3), ("1.6", 2, "L2", 2)]
+
+
+def test_consolidated_view_equals_update_log(spark, scratch):
+    values = [raw_line(BASE + i * 60_000, "Lab %d" % (i % 2)) for i in range(6)]
+    msgs = messages("raw", values)
+    stream = message_files(spark, scratch + "/t", [msgs[i:i + 1] for i in range(6)])
+    counts = live_views.raw_event_times(stream).groupBy("lab").agg(F.count(F.lit(1)).alias("count"))
+    live_views.start_update_view(counts, scratch + "/v", ["lab"], consolidate_every=4).awaitTermination()
+    got = live_views.current_view(spark, scratch + "/v", ["lab"], "lab string, count bigint")
+    assert rows(got, "lab", "count") == [("Lab 0", 3), ("Lab 1", 3)]
+    assert spark.read.parquet(scratch + "/v/base/through=3").count() == 2
