@@ -117,36 +117,58 @@ def serving_total_view(spark: SparkSession, root: str) -> DataFrame:
     return layers.served(store)
 
 
-def serving_system_run(spark: SparkSession, root: str, refresh_every_s: float = 5.0) -> DataFrame:
-    """Run speed, batch and serving layers together; return the served total at the end.
-
-    The speed layer streams the job topic; after each completed micro-batch
-    the served total is republished.  Meanwhile the batch layer keeps
-    absorbing completed micro-batches and republishing (adding the counts of
-    each new segment to the previous snapshot), and the served total is
-    republished after each refresh.  Once the stream is consumed, one last
-    refresh recounts the whole history and the total is published again.  Every layer resumes
-    from the system root after a stop.
+def run_system(
+    store: LayerStore,
+    messages: DataFrame,
+    trigger: dict | None = None,
+    refresh_every_s: float = 60.0,
+    should_stop=None,
+    reserved_labels: set[str] | None = None,
+) -> DataFrame:
+    """Run speed, batch and serving layers together from one call; return the final served total.
+
+    The speed layer streams ``messages`` with ``trigger`` (default: what is
+    available now; a service passes ``{"processingTime": "120 seconds"}``)
+    and the served total is republished after each completed micro-batch.
+    Every ``refresh_every_s`` seconds the batch layer absorbs completed
+    micro-batches, adds the counts of the new segment to the previous
+    snapshot and the total is republished.  The loop ends when the stream
+    ends or ``should_stop()`` returns true; then one refresh recounts the
+    whole history and the total is published once more.  Every layer keeps
+    its state under ``store.root`` and resumes from it after a stop.
     """
-    store = open_store(spark, root, "serving_system_run")
-    reserved = base_segment_labels(store)
 
     def on_progress(batch_id: int, step: str) -> None:
         if step == "complete":
             layers.publish_served(store)
 
-    query = speed_layer.start_speed_layer(store, table_stream(spark, root, "job_messages", 1), on_progress=on_progress)
-    while query.isActive:
-        layers.refresh(store, reserved_labels=reserved, incremental=True)
-        layers.publish_served(store)
-        query.awaitTermination(refresh_every_s)
+    query = speed_layer.start_speed_layer(store, messages, trigger, on_progress)
+    try:
+        while query.isActive and not (should_stop is not None and should_stop()):
+            layers.refresh(store, reserved_labels=reserved_labels, incremental=True)
+            layers.publish_served(store)
+            query.awaitTermination(refresh_every_s)
+    finally:
+        if query.isActive:
+            query.stop()
     if query.exception():
         raise query.exception()
-    layers.refresh(store, reserved_labels=reserved)
+    layers.refresh(store, reserved_labels=reserved_labels)
     layers.publish_served(store)
     return layers.served(store)
 
 
+def serving_system_run(spark: SparkSession, root: str, refresh_every_s: float = 5.0) -> DataFrame:
+    """Run speed, batch and serving layers together over the stored tables; return the served total.
+
+    The job topic is replayed one file per micro-batch while the batch layer
+    refreshes every ``refresh_every_s`` seconds (see :func:`run_system`).
+    """
+    store = open_store(spark, root, "serving_system_run")
+    messages = table_stream(spark, root, "job_messages", 1)
+    return run_system(store, messages, refresh_every_s=refresh_every_s, reserved_labels=base_segment_labels(store))
+
+
 def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Add the job stream's power counts into the stored history view, once.
 

@@ -138,3 +138,25 @@ def test_bounded_dedup_state_drops_copies_within_horizon(spark, scratch):
     stream = stream.select("topic", "partition", "offset", "key", "value", "msg_time")
     speed_layer.start_speed_layer(store, stream, dedup_horizon="1 hour").awaitTermination()
     assert rows(speed_layer.speed_counts(store), "lab", "count") == [("H", 6)]
+
+
+def test_run_system_stops_on_request_and_serves_everything(spark, scratch):
+    from lensmeter.plans.system_jobs import run_system
+
+    _, store = base_store(spark, scratch)
+    values = [job_line(9000 + i, "S", 1.0, 0.0, "1.5") for i in range(5)]
+    folder = scratch + "/topic"
+    write_message_files(spark, folder, [messages("jobs", values[:3]), messages("jobs", values[3:], start_offset=3)])
+    stream = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(folder)
+    stream = stream.select("topic", "partition", "offset", "key", "value", "msg_time")
+    calls = []
+
+    def should_stop():
+        calls.append(1)
+        return len(calls) > 50
+
+    served = run_system(store, stream, trigger={"processingTime": "1 second"}, refresh_every_s=0.5,
+                        should_stop=lambda: should_stop() or len(store.completed_batches()) >= 2)
+    total = sum(r["count"] for r in served.collect())
+    assert total == 13 + 5
+    assert served.where("batch_count + speed_count != count").count() == 0
