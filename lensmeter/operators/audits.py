@@ -194,6 +194,35 @@ def reject_rate_by_source(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def raw_reject_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected raw events per lab, reason and first failing field, to follow up with the labs.
+
+    Each distinct raw message counts once.  ``lab`` is the event's ``lab_id``
+    when that is readable text (NULL otherwise); ``reason`` is
+    ``unparsable`` or ``invalid``; ``problem`` names the first of
+    ``timestamp``, ``lab_id``, ``sph``, ``cyl`` that is missing or of the
+    wrong JSON type (``text`` for unparsable messages).
+    """
+    log = tables.topic_log(spark, root, "raw_messages").select(*MESSAGE_ID, utf8_text("value").alias("text"))
+    decoded = decode_raw_events(log, "text", list(MESSAGE_ID)).where(~F.col("valid"))
+    problem = (
+        F.when(F.col("unparsable"), F.lit("text"))
+        .when(F.col("timestamp").isNull(), F.lit("timestamp"))
+        .when(F.col("lab_id").isNull(), F.lit("lab_id"))
+        .when(F.col("sph").isNull(), F.lit("sph"))
+        .otherwise(F.lit("cyl"))
+    )
+    rejects = tables.distinct_messages(
+        decoded.select(
+            *MESSAGE_ID,
+            F.col("lab_id").alias("lab"),
+            F.when(F.col("unparsable"), F.lit("unparsable")).otherwise(F.lit("invalid")).alias("reason"),
+            problem.alias("problem"),
+        )
+    )
+    return rejects.groupBy("lab", "reason", "problem").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def lab_key(lab: str = "lab") -> F.Column:
     """Lab name with surrounding Unicode white space removed, lower-cased."""
     return F.lower(F.regexp_replace(F.col(lab), r"(?U)^\s+|\s+$", ""))
@@ -235,6 +264,11 @@ HOURLY_PRODUCTION_PROFILE_SQL = f"""SELECT lab_id AS lab, (("timestamp" % {MS_PE
   // 3600000)::INTEGER AS hour, count(*)::BIGINT AS count FROM {HISTORY_JOBS_SQL} GROUP BY ALL"""
 DAILY_LAB_PRODUCTION_SQL = f"""SELECT CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, lab_id AS lab,
   count(*)::BIGINT AS count FROM {ALL_LAYER_JOBS_SQL} GROUP BY ALL"""
+RAW_REJECT_REPORT_SQL = f"""SELECT lab_id AS lab, CASE WHEN unparsable THEN 'unparsable' ELSE 'invalid' END AS reason,
+  CASE WHEN unparsable THEN 'text' WHEN "timestamp" IS NULL THEN 'timestamp' WHEN lab_id IS NULL THEN 'lab_id'
+       WHEN sph IS NULL THEN 'sph' ELSE 'cyl' END AS problem, count(*)::BIGINT AS messages
+FROM {decoded_raw_events_sql(DISTINCT_MESSAGES_SQL.format(table="raw_messages"), "text", "text")}
+WHERE NOT valid GROUP BY ALL"""
 LAB_DAILY_TREND_SQL = f"""SELECT day, lab, count,
   sum(count) OVER w::BIGINT AS trailing_jobs, sum(count) OVER w / 7.0 AS trailing_mean
 FROM ({DAILY_LAB_PRODUCTION_SQL})
