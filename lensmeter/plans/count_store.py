@@ -1,11 +1,11 @@
 """A stored count view that takes additive deltas exactly once.
 
-The view is kept as numbered Parquet versions under one folder, and
-``CURRENT.json`` names the live version together with the ids of every
-delta it already holds.  Applying a delta writes the next version aside,
-then replaces ``CURRENT.json``; a delta whose id is already listed is
-ignored, so replaying it changes nothing, and a crash before the pointer
-moves leaves the old version live.
+The view is kept as numbered Parquet versions under one folder, and a
+write-once pointer file per version names the live version together with
+the ids of every delta it already holds.  Applying a delta writes the next
+version aside, then publishes its pointer; a delta whose id is already
+listed is ignored, so replaying it changes nothing, and a crash before the
+pointer is published leaves the old version live.
 """
 
 from __future__ import annotations
@@ -26,25 +26,20 @@ class CountStore:
         self.keys = list(keys)
         self.files = Files(spark)
 
-    @property
-    def _pointer(self) -> str:
-        return f"{self.root}/CURRENT.json"
-
     def state(self) -> dict:
-        return self.files.read_json(self._pointer, {"version": None, "applied": []})
+        return self.files.latest_pointer(self.root) or {"version": None, "applied": []}
 
     def _write_version(self, df: DataFrame) -> int:
-        st = self.state()
-        version = (st["version"] or 0) + 1
+        version = self.files.next_version(self.root, self.root)
         tmp = f"{self.root}/_tmp-{uuid.uuid4().hex}"
         df.select(*self.keys, F.col("count").cast("bigint")).write.mode("errorifexists").parquet(tmp)
-        self.files.rename(tmp, f"{self.root}/v={version}")
+        self.files.commit_folder(tmp, f"{self.root}/v={version}")
         return version
 
     def publish(self, view: DataFrame, view_id: str) -> None:
         """Replace the whole view (for instance with a fresh recount)."""
         version = self._write_version(view)
-        self.files.write_json(self._pointer, {"version": version, "applied": [view_id]})
+        self.files.publish_pointer(self.root, version, {"applied": [view_id]})
 
     def read(self) -> DataFrame:
         st = self.state()
@@ -63,5 +58,5 @@ class CountStore:
             return False
         merged = merge_counts(self.read(), delta, self.keys, "full").select(*self.keys, "count")
         version = self._write_version(merged)
-        self.files.write_json(self._pointer, {"version": version, "applied": [*st["applied"], delta_id]})
+        self.files.publish_pointer(self.root, version, {"applied": [*st["applied"], delta_id]})
         return True

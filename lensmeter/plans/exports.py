@@ -53,22 +53,17 @@ class DocumentCollection:
         self.options = dict(options or {})
         self.files = Files(spark)
 
-    @property
-    def _pointer(self) -> str:
-        return f"{self.root}/CURRENT.json"
-
     def replace(self, docs: DataFrame) -> int:
         """Write ``docs`` as a new version and make it the live one."""
-        cur = self.files.read_json(self._pointer, {"version": 0})
-        version = int(cur["version"]) + 1
+        version = self.files.next_version(self.root, self.root)
         tmp = f"{self.root}/_tmp-{uuid.uuid4().hex}"
         docs.write.format(self.fmt).options(**self.options).mode("errorifexists").save(tmp)
-        self.files.rename(tmp, f"{self.root}/v={version}")
-        self.files.write_json(self._pointer, {"version": version})
+        self.files.commit_folder(tmp, f"{self.root}/v={version}")
+        self.files.publish_pointer(self.root, version, {})
         return version
 
     def read(self) -> DataFrame:
-        cur = self.files.read_json(self._pointer)
+        cur = self.files.latest_pointer(self.root)
         if not cur:
             raise RuntimeError("the collection has no published version")
         reader = self.spark.read.format(self.fmt).options(**self.options)

@@ -10,7 +10,7 @@ One *system root* folder holds everything a running system writes::
     deltas/index/batch_id=<n>/      index counts of micro-batch ``n``
     batches/<n>.json                completion marker of micro-batch ``n``, written last
     views/power/v=<k>/, views/index/v=<k>/   published batch-view snapshots
-    views/CURRENT.json              the published version and the batches it covers
+    views/_pointer/<version>.json   the published version, its segments and the batches it covers
     checkpoints/                    Structured Streaming checkpoints
 
 A system may also start from an existing history table (``segment, line``
@@ -30,8 +30,9 @@ Exactly-once rules:
 * Staged batches are released by the segment manifests: readers of the
   staging area skip every batch a committed segment lists.  Staged files
   are not deleted, so a crash can never lose rows.
-* A refresh writes the new snapshot beside the old one and then replaces
-  ``CURRENT.json``; readers always see one complete snapshot.
+* A refresh writes the new snapshot beside the old one and then publishes a
+  new write-once pointer file; readers take the highest pointer, so they
+  always see one complete snapshot.
 """
 
 from __future__ import annotations
@@ -93,8 +94,8 @@ class LayerStore:
         return f"{self.root}/batches"
 
     @property
-    def current_file(self) -> str:
-        return f"{self.root}/views/CURRENT.json"
+    def views_dir(self) -> str:
+        return f"{self.root}/views"
 
     def checkpoint_dir(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
@@ -181,7 +182,7 @@ class LayerStore:
         return df.select(F.col("batch_id").cast("bigint"), *[c.split()[0] for c in schema.split(", ")])
 
     def current(self) -> dict | None:
-        return self.files.read_json(self.current_file)
+        return self.files.latest_pointer(self.views_dir)
 
     def snapshot(self, view: str = "power", current: dict | None = None) -> DataFrame:
         """The published batch view (of ``current``, default the live one); typed empty before any."""
@@ -230,8 +231,7 @@ def compact(store: LayerStore, through_batch: int | None = None, reserved_labels
     lines.repartition(n_files).write.mode("errorifexists").parquet(tmp)
     store.files.write_json(f"{tmp}/_absorbed.json", {"batches": own, "base_batches": base})
     label = _segment_label(store.files, store.history_dir, reserved_labels or set())
-    if not store.files.rename(tmp, f"{store.history_dir}/segment={label}"):
-        raise RuntimeError(f"segment {label} appeared while compacting")
+    store.files.commit_folder(tmp, f"{store.history_dir}/segment={label}")
     return label
 
 
@@ -259,21 +259,21 @@ def refresh(store: LayerStore, reserved_labels: set[str] | None = None, incremen
         counts = merge_counts(store.snapshot("power"), added, POWER_KEY, "full").select(*POWER_KEY, "count")
     else:
         counts = power_counts(valid_jobs(store.history_lines(labels), "line", []))
-    version = int((cur or {"version": 0})["version"]) + 1
+    version = store.files.next_version(store.views_dir, f"{store.views_dir}/power", f"{store.views_dir}/index")
     # The history is decoded once: the index view is the written power view summed over meridian.
     power_dir = f"{store.root}/views/power/v={version}"
     tmp = f"{store.root}/views/power/_tmp-{uuid.uuid4().hex}"
     counts.write.mode("errorifexists").parquet(tmp)
-    store.files.rename(tmp, power_dir)
+    store.files.commit_folder(tmp, power_dir)
     index_view = (
         store.spark.read.parquet(power_dir).groupBy(*INDEX_KEY).agg(F.sum("count").cast("bigint").alias("count"))
     )
     tmp = f"{store.root}/views/index/_tmp-{uuid.uuid4().hex}"
     index_view.write.mode("errorifexists").parquet(tmp)
-    store.files.rename(tmp, f"{store.root}/views/index/v={version}")
+    store.files.commit_folder(tmp, f"{store.root}/views/index/v={version}")
     covered = max(own_absorbed) if own_absorbed else None
-    store.files.write_json(
-        store.current_file, {"version": version, "covered_through": covered, "segments": sorted(labels)}
+    store.files.publish_pointer(
+        store.views_dir, version, {"covered_through": covered, "segments": sorted(labels)}
     )
     return store.snapshot("power")
 
@@ -300,18 +300,18 @@ def publish_served(store: LayerStore, view: str = "power") -> int:
     :func:`served` always see one complete version.
     """
     with _SERVE_LOCK:
-        pointer = f"{store.root}/served/{view}/CURRENT.json"
-        version = int((store.files.read_json(pointer) or {"version": 0})["version"]) + 1
-        tmp = f"{store.root}/served/{view}/_tmp-{uuid.uuid4().hex}"
+        folder = f"{store.root}/served/{view}"
+        version = store.files.next_version(folder, folder)
+        tmp = f"{folder}/_tmp-{uuid.uuid4().hex}"
         serve_total(store, view).write.mode("errorifexists").parquet(tmp)
-        store.files.rename(tmp, f"{store.root}/served/{view}/v={version}")
-        store.files.write_json(pointer, {"version": version})
+        store.files.commit_folder(tmp, f"{folder}/v={version}")
+        store.files.publish_pointer(folder, version, {})
         return version
 
 
 def served(store: LayerStore, view: str = "power") -> DataFrame:
     """The latest published served total."""
-    cur = store.files.read_json(f"{store.root}/served/{view}/CURRENT.json")
+    cur = store.files.latest_pointer(f"{store.root}/served/{view}")
     if not cur:
         return serve_total(store, view)
     return store.spark.read.parquet(f"{store.root}/served/{view}/v={cur['version']}")

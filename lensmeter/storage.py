@@ -82,19 +82,56 @@ class Files:
         p = self._path(path)
         return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
-    def write_json(self, path: str, value) -> None:
-        """Write a small JSON document atomically (write aside, then rename over)."""
+    def write_json(self, path: str, value) -> bool:
+        """Create a small JSON document once: written aside, then renamed into place.
+
+        Returns False (and writes nothing) when the document already exists;
+        documents are never overwritten, so a reader never sees a missing or
+        half-written one.
+        """
         fs = self._fs(path)
+        target = self._path(path)
+        if fs.exists(target):
+            return False
         tmp = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
         out = fs.create(tmp, True)
         try:
             out.write(bytearray(json.dumps(value, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
-        target = self._path(path)
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(tmp, target)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(tmp, target):
+            fs.delete(tmp, False)
+            return False
+        return True
+
+    def publish_pointer(self, folder: str, version: int, value: dict) -> None:
+        """Publish version ``version`` of a pointer kept under ``folder`` (write-once files)."""
+        if not self.write_json(f"{folder}/_pointer/{int(version):020d}.json", {**value, "version": int(version)}):
+            raise RuntimeError(f"version {version} of {folder} was already published")
+
+    def next_version(self, pointer_folder: str, *data_folders: str) -> int:
+        """A version number above every published pointer and every ``v=<n>`` data folder.
+
+        Folders left by a run that died before publishing its pointer are
+        skipped rather than reused.
+        """
+        top = int((self.latest_pointer(pointer_folder) or {}).get("version") or 0)
+        for folder in data_folders:
+            for name in self.children(folder):
+                if name.startswith("v=") and name[2:].isdigit():
+                    top = max(top, int(name[2:]))
+        return top + 1
+
+    def commit_folder(self, tmp: str, dst: str) -> None:
+        """Rename a fully written folder into place; fail if the target exists."""
+        if not self.rename(tmp, dst):
+            raise RuntimeError(f"{dst} already exists")
+
+    def latest_pointer(self, folder: str) -> dict | None:
+        """The highest published version of the pointer under ``folder``, or None."""
+        names = [n for n in self.children(f"{folder}/_pointer") if n.endswith(".json")]
+        return self.read_json(f"{folder}/_pointer/{max(names)}") if names else None
 
     def read_json(self, path: str, default=None):
         fs = self._fs(path)

@@ -62,7 +62,7 @@ def start_update_view(
         if consolidate_every and (b + 1) % int(consolidate_every) == 0:
             current = current_view(spark, folder, keys, None)
             current.write.mode("overwrite").parquet(f"{folder}/base/through={b}")
-            files.write_json(f"{folder}/base/CURRENT.json", {"through": b})
+            files.write_json(f"{folder}/base/_pointer/{b:020d}.json", {"through": b})
 
     return (
         agg.writeStream.outputMode("update")
@@ -76,7 +76,7 @@ def start_update_view(
 def current_view(spark: SparkSession, folder: str, keys: list[str], schema: str | None) -> DataFrame:
     """Per key, the latest value: the base snapshot overlaid with the updates of later completed batches."""
     files = Files(spark)
-    base = files.read_json(f"{folder}/base/CURRENT.json")
+    base = files.latest_pointer(f"{folder}/base")
     through = base["through"] if base else -1
     done = sorted(int(n.split(".")[0]) for n in files.children(f"{folder}/batches") if n.endswith(".json"))
     present = set(files.children(f"{folder}/updates"))

@@ -160,3 +160,21 @@ def test_run_system_stops_on_request_and_serves_everything(spark, scratch):
     total = sum(r["count"] for r in served.collect())
     assert total == 13 + 5
     assert served.where("batch_count + speed_count != count").count() == 0
+
+
+def test_versions_skip_folders_left_by_a_crash(spark, scratch):
+    _, store = base_store(spark, scratch)
+    layers.refresh(store)
+    # A refresh that died after writing version 2's data but before publishing it.
+    spark.createDataFrame([(9.0, "9", "stale", 99)], "meridian double, n_index string, lab string, count bigint") \
+        .write.parquet(f"{store.views_dir}/power/v=2")
+    assert store.current()["version"] == 1
+    again = rows(layers.refresh(store), "lab", "count")
+    assert store.current()["version"] == 3 and ("stale", 99) not in again
+    keys = ["meridian", "n_index", "lab"]
+    counts = CountStore(spark, scratch + "/cs", keys)
+    counts.publish(spark.createDataFrame([(1.0, "1.5", "A", 1)], "meridian double, n_index string, lab string, count bigint"), "v")
+    spark.createDataFrame([(1.0, "1.5", "A", 50)], "meridian double, n_index string, lab string, count bigint") \
+        .write.parquet(scratch + "/cs/v=2")
+    counts.apply(spark.createDataFrame([(1.0, "1.5", "A", 2)], "meridian double, n_index string, lab string, count bigint"), "d")
+    assert rows(counts.read(), "lab", "count") == [("A", 3)]
