@@ -77,7 +77,7 @@ class RejectsFound(ValueError):
 
 
 def write_quarantine(rejects: DataFrame, folder: str, strict: bool = False) -> DataFrame:
-    """Keep rejected lines in a quarantine table apart from the jobs; read it back.
+    """Keep rejected lines in a new quarantine table ``folder`` apart from the jobs; read it back.
 
     In strict mode the first reject (any one, found without scanning the
     rest) stops the job instead, naming where the line sits and why.
@@ -87,20 +87,21 @@ def write_quarantine(rejects: DataFrame, folder: str, strict: bool = False) -> D
         if first:
             r = first[0]
             raise RejectsFound(f"{r.source} {r.position}: {r.reason}")
-    rejects.write.mode("overwrite").parquet(folder)
+    rejects.write.mode("errorifexists").parquet(folder)
     return rejects.sparkSession.read.parquet(folder)
 
 
 def export_metric_lines(
     lines: DataFrame, folder: str, sender=None, chunk_size: int = 5000
 ) -> DataFrame:
-    """Write metric lines as text files and, if ``sender`` is given, hand them over in chunks.
+    """Write metric lines as text files in the new folder ``folder`` and, if ``sender`` is given,
+    hand them over in chunks.
 
     ``sender(list_of_lines)`` is called on the executors, once per chunk of
     at most ``chunk_size`` lines of a partition; delivery to an outside store
     is at-least-once.
     """
-    lines.select("line").write.mode("overwrite").text(folder)
+    lines.select("line").write.mode("errorifexists").text(folder)
     if sender is not None:
         send_in_chunks(lines.select("line"), sender, chunk_size)
     return lines.sparkSession.read.text(folder).withColumnRenamed("value", "line")

@@ -213,7 +213,7 @@ def metric_line_export(spark: SparkSession, root: str, sender=None) -> DataFrame
     lines = messages.metric_line_export(spark, root)
     folder = new_run_dir(spark, "metric_lines")
     export_metric_lines(lines, f"{folder}/text", sender)
-    lines.write.mode("overwrite").parquet(f"{folder}/by_message")
+    lines.write.mode("errorifexists").parquet(f"{folder}/by_message")
     return spark.read.parquet(f"{folder}/by_message")
 
 

@@ -62,12 +62,6 @@ class Files:
         self.mkdirs(dst.rsplit("/", 1)[0])
         return bool(self._fs(src).rename(self._path(src), self._path(dst)))
 
-    def delete(self, path: str) -> None:
-        """Remove a folder this library created."""
-        fs = self._fs(path)
-        if fs.exists(self._path(path)):
-            fs.delete(self._path(path), True)
-
     def children(self, path: str) -> list[str]:
         """Names of the entries of a folder (empty when it does not exist)."""
         fs = self._fs(path)
