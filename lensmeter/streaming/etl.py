@@ -28,6 +28,7 @@ from lensmeter.operators.messages import job_json, metric_line
 from lensmeter.plans.exports import send_in_chunks
 from lensmeter.sources.tables import MESSAGE_ID
 from lensmeter.storage import Files
+from lensmeter.streaming.speed_layer import drop_redeliveries
 
 ENRICHED_SCHEMA = (
     "topic string, partition int, offset bigint, timestamp bigint, lab_id string, sph double, cyl double, "
@@ -58,11 +59,11 @@ def start_raw_event_etl(
 ):
     """Start the raw-event ETL stream; outputs and checkpoint live under ``folder``."""
     files = Files(messages.sparkSession)
-    distinct = messages.select(*MESSAGE_ID, utf8_text("value").alias("text")).dropDuplicates(MESSAGE_ID)
+    distinct = drop_redeliveries(messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text")))
 
     def write(df: DataFrame, epoch_id: int) -> None:
         b = int(epoch_id)
-        decoded = decode_raw_events(df, "text", [*MESSAGE_ID, "text"]).persist()
+        decoded = decode_raw_events(df.drop("msg_time"), "text", [*MESSAGE_ID, "text"]).persist()
         try:
             if decoded.isEmpty():
                 return
@@ -108,7 +109,7 @@ def quarantined(spark: SparkSession, folder: str) -> DataFrame:
 def start_message_log(messages: DataFrame, folder: str, trigger: dict | None = None):
     """Keep each message of a topic once, as text, committing consumed positions in the checkpoint."""
     files = Files(messages.sparkSession)
-    log = messages.dropDuplicates(MESSAGE_ID).select(
+    log = drop_redeliveries(messages).select(
         *MESSAGE_ID,
         "msg_time",
         F.when(F.col("key").isNotNull(), utf8_text("key")).alias("key_text"),

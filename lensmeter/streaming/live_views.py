@@ -8,8 +8,9 @@ watermark every bucket stays open.  The *watermarked* production view uses
 append mode instead: a bucket is emitted once, when the watermark passes its
 end, and events later than the allowance are dropped.
 
-Redelivered messages are removed by a streaming ``dropDuplicates`` on the
-message id before any counting.
+Redelivered messages are removed before any counting, by a streaming
+``dropDuplicates`` on the message id after copies sharing an input
+partition have been folded (:func:`lensmeter.streaming.speed_layer.drop_redeliveries`).
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lensmeter.functions.job_text import decode_raw_events, utf8_text, valid_jobs
+from lensmeter.functions.job_text import decode_raw_events, utf8_text
 from lensmeter.functions.times import MS_PER_MINUTE
 from lensmeter.operators.monitoring import SHARE_THRESHOLD, fold_small_shares
 from lensmeter.operators.views import ranked_within
 from lensmeter.sources.tables import MESSAGE_ID
 from lensmeter.storage import Files
+from lensmeter.streaming.speed_layer import distinct_valid_jobs, drop_redeliveries, partition_copy_folder
 
 BUCKET = "10 minutes"
 
@@ -30,17 +32,16 @@ BUCKET = "10 minutes"
 def raw_event_times(messages: DataFrame) -> DataFrame:
     """Distinct valid raw events of a message stream: ``lab`` and ``event_time``."""
     decoded = decode_raw_events(
-        messages.select(*MESSAGE_ID, utf8_text("value").alias("text")), "text", list(MESSAGE_ID)
-    ).where("valid")
-    return decoded.dropDuplicates(MESSAGE_ID).select(
+        messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text")), "text", [*MESSAGE_ID, "msg_time"]
+    ).where("valid").drop("valid", "unparsable")
+    return drop_redeliveries(decoded).select(
         F.col("lab_id").alias("lab"), F.timestamp_millis("timestamp").alias("event_time")
     )
 
 
 def distinct_jobs(messages: DataFrame) -> DataFrame:
     """Distinct valid jobs of a job-message stream."""
-    jobs = valid_jobs(messages.select(*MESSAGE_ID, utf8_text("value").alias("text")), "text", list(MESSAGE_ID))
-    return jobs.dropDuplicates(MESSAGE_ID)
+    return distinct_valid_jobs(messages)
 
 
 def start_update_view(
@@ -126,7 +127,8 @@ def run_stream_production_watermarked(
     files = Files(spark)
     decoded = decode_raw_events(
         messages.select(*MESSAGE_ID, utf8_text("value").alias("text")), "text", list(MESSAGE_ID)
-    ).where("valid")
+    ).where("valid").drop("valid", "unparsable")
+    decoded = decoded.mapInArrow(partition_copy_folder(MESSAGE_ID), decoded.schema)
     events = (
         decoded.select(*MESSAGE_ID, F.col("lab_id").alias("lab"), F.timestamp_millis("timestamp").alias("event_time"))
         .withWatermark("event_time", f"{int(lateness_ms)} milliseconds")
