@@ -96,6 +96,21 @@ def late_job_report(spark: SparkSession, root: str, threshold_ms: int = MS_PER_H
     )
 
 
+def late_raw_event_report(spark: SparkSession, root: str, threshold_ms: int = MS_PER_HOUR) -> DataFrame:
+    """Per lab: distinct raw events, how many reached the raw topic more than ``threshold_ms`` late, worst lag."""
+    events = job_sources.raw_events(spark, root)
+    lag = (epoch_ms("msg_time") - F.col("timestamp")).alias("lag_ms")
+    return (
+        events.select(F.col("lab_id").alias("lab"), lag)
+        .groupBy("lab")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col("lag_ms") > F.lit(int(threshold_ms))).alias("late_events"),
+            F.max("lag_ms").alias("max_lag_ms"),
+        )
+    )
+
+
 def partition_summary(log: DataFrame) -> DataFrame:
     """Per (topic, partition): deliveries, distinct offsets, redeliveries, offset span and gaps.
 
@@ -151,6 +166,10 @@ LATE_JOB_REPORT_SQL = f"""SELECT lab_id AS lab, count(*)::BIGINT AS jobs,
   count(*) FILTER (WHERE epoch_us(msg_time) // 1000 - "timestamp" > {MS_PER_HOUR})::BIGINT AS late_jobs,
   max(epoch_us(msg_time) // 1000 - "timestamp")::BIGINT AS max_lag_ms
 FROM {MESSAGE_JOBS_SQL} GROUP BY lab_id"""
+LATE_RAW_EVENT_REPORT_SQL = f"""SELECT lab_id AS lab, count(*)::BIGINT AS events,
+  count(*) FILTER (WHERE epoch_us(msg_time) // 1000 - "timestamp" > {MS_PER_HOUR})::BIGINT AS late_events,
+  max(epoch_us(msg_time) // 1000 - "timestamp")::BIGINT AS max_lag_ms
+FROM {enriched_raw_events_sql("raw_messages")} GROUP BY lab_id"""
 TOPIC_PARTITION_SUMMARY_SQL = """WITH log AS (
   SELECT topic, "partition", "offset", msg_time FROM job_messages
   UNION ALL SELECT topic, "partition", "offset", msg_time FROM raw_messages)

@@ -27,6 +27,10 @@ POWER_DISTRIBUTION_SQL = f"""SELECT meridian, "index" AS n_index, lab_id AS lab,
 FROM {HISTORY_JOBS_SQL} GROUP BY ALL"""
 INDEX_DISTRIBUTION_SQL = f"""SELECT "index" AS n_index, lab_id AS lab, count(*)::BIGINT AS count
 FROM {HISTORY_JOBS_SQL} GROUP BY ALL"""
+POWER_DISTRIBUTION_WITHOUT_REPLAYS_SQL = f"""SELECT meridian, "index" AS n_index, lab_id AS lab, count(*)::BIGINT AS count
+FROM {HISTORY_JOBS_SQL}
+WHERE NOT (ends_with(segment, '_r') AND left(segment, length(segment) - 2) IN (SELECT segment FROM master_lines))
+GROUP BY ALL"""
 INDEX_BY_POWER_SQL = f"""SELECT meridian, "index" AS n_index, count(*)::BIGINT AS count
 FROM {ALL_LAYER_JOBS_SQL} GROUP BY ALL"""
 LAB_LEADERBOARD_SQL = f"""SELECT n_index, rank, lab, count FROM (
@@ -63,6 +67,33 @@ def index_distribution(spark: SparkSession, root: str) -> DataFrame:
     return index_counts(job_sources.history_jobs(spark, root))
 
 
+# Suffix of the label of a history segment that was copied in a second time.
+REPLAY_SUFFIX = "_r"
+
+
+def replayed_segments(spark: SparkSession, root: str) -> list[str]:
+    """Labels of replayed history segments: ending in the replay suffix, with the original present.
+
+    One value per segment, so the list is bounded by the number of segments.
+    """
+    segments = job_sources.tables.read_table(spark, root, "master_lines").select("segment").distinct()
+    labels = {r.segment for r in segments.collect()}
+    return sorted(x for x in labels if x.endswith(REPLAY_SUFFIX) and x[: -len(REPLAY_SUFFIX)] in labels)
+
+
+def power_distribution_without_replays(spark: SparkSession, root: str) -> DataFrame:
+    """History power view with each replayed segment left out, so a copied-in segment counts once.
+
+    The replayed labels become a plain ``segment`` predicate, which Spark
+    pushes into the scan.
+    """
+    replays = replayed_segments(spark, root)
+    jobs = job_sources.history_jobs(spark, root)
+    if replays:
+        jobs = jobs.where(~F.col("segment").isin(replays))
+    return power_counts(jobs)
+
+
 def index_by_power(spark: SparkSession, root: str) -> DataFrame:
     """All-layer jobs per (meridian, n_index), every lab together."""
     jobs = job_sources.all_layer_jobs(spark, root, ["lab_id", "index", "sph", "cyl"])

@@ -101,3 +101,13 @@ def test_all_layers_and_cutover_law(spark, scratch):
     assert sum(r[3] for r in totals) == 6
     idx = rows(merges.serving_index_total(spark, root), "n_index", "lab", "batch_count", "speed_count", "count")
     assert idx == [("1.5", "A", 3, 1, 4), ("1.5", "C", 0, 1, 1), ("1.53", "B", 1, 0, 1)]
+
+
+def test_replayed_segments_count_once(spark, scratch):
+    lines = [job_line(1, "A", 1.0, 0.0, "1.5"), job_line(2, "A", 1.0, 0.0, "1.5")]
+    master = ([("20260101_000000", x) for x in lines] + [("20260101_000000_r", x) for x in lines]
+              + [("20260102_000000_r", lines[0])])  # a replay label without its original stays
+    root = write_tables(spark, scratch, master=master)
+    assert views.replayed_segments(spark, root) == ["20260101_000000_r"]
+    assert rows(views.power_distribution_without_replays(spark, root), "lab", "count") == [("A", 3)]
+    assert rows(views.power_distribution(spark, root), "lab", "count") == [("A", 5)]
