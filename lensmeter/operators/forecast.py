@@ -71,7 +71,8 @@ def seasonal_forecast(
         if level_hours
         else F.lit(1.0)
     )
-    grid = per_lab.select("lab", "profile", scale.alias("scale"), F.explode(F.array(*[F.lit(t) for t in targets])).alias("_b"))
+    horizon = F.explode(F.array(*[F.lit(t) for t in targets])).alias("_b")
+    grid = per_lab.select("lab", "profile", scale.alias("scale"), horizon)
     forecast = F.coalesce(F.element_at("profile", slot_of(F.col("_b"))), F.lit(0.0)) * F.col("scale")
     return grid.select("lab", F.timestamp_millis("_b").alias("bucket_start"), forecast.cast("double").alias("forecast"))
 

@@ -1,9 +1,10 @@
 """A console preview of each micro-batch of the job stream.
 
-A sampling operator: each micro-batch shows its first ``rows`` decoded
-jobs, as delivered (no de-duplication state is kept for a preview), on the console, like a ``console`` sink with ``numRows``.  The shown
-rows are also kept under the run folder, keyed by batch id, so the preview
-can be inspected afterwards.
+A sampling operator: each micro-batch shows its first ``rows`` decoded jobs,
+as delivered (no de-duplication state is kept for a preview), on the
+console, like a ``console`` sink with ``numRows``.  The shown rows are also
+kept under the run folder, keyed by batch id, so the preview can be
+inspected afterwards.
 """
 
 from __future__ import annotations
