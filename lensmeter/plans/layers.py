@@ -30,6 +30,9 @@ Exactly-once rules:
 * Staged batches are released by the segment manifests: readers of the
   staging area skip every batch a committed segment lists.  Staged files
   are not deleted, so a crash can never lose rows.
+* Small segments already covered by the published snapshot can be merged
+  (:func:`consolidate_segments`); the merged segment's manifest names the
+  segments it replaces, and readers then skip those.
 * A refresh writes the new snapshot beside the old one and then publishes a
   new write-once pointer file; readers take the highest pointer, so they
   always see one complete snapshot.
@@ -108,16 +111,34 @@ class LayerStore:
     def mark_complete(self, batch_id: int, info: dict) -> None:
         self.files.write_json(f"{self.markers_dir}/{int(batch_id)}.json", info)
 
-    def segments(self) -> list[str]:
-        """Labels of the committed segments written under this root."""
-        return [n.split("=", 1)[1] for n in self.files.children(self.history_dir) if n.startswith("segment=")]
+    def manifests(self) -> dict[str, dict]:
+        """The manifest of every committed segment folder under this root, by label."""
+        labels = [n.split("=", 1)[1] for n in self.files.children(self.history_dir) if n.startswith("segment=")]
+        return {
+            label: self.files.read_json(f"{self.history_dir}/segment={label}/_absorbed.json", {}) for label in labels
+        }
+
+    def segments(self, manifests: dict[str, dict] | None = None) -> list[str]:
+        """Labels of the live segments: committed, and not replaced by a consolidated one."""
+        manifests = self.manifests() if manifests is None else manifests
+        replaced = {r for m in manifests.values() for r in m.get("replaces", [])}
+        return sorted(label for label in manifests if label not in replaced)
+
+    @staticmethod
+    def originals(label: str, manifests: dict[str, dict]) -> set[str]:
+        """The segments written by compaction whose lines ``label`` holds (itself, unless consolidated)."""
+        replaced = manifests.get(label, {}).get("replaces")
+        if not replaced:
+            return {label}
+        return set().union(*(LayerStore.originals(r, manifests) for r in replaced))
 
     def absorbed(self, labels: list[str] | None = None) -> tuple[set[int], set[int]]:
         """Batch ids held by committed segments (all, or ``labels``): (own batches, base batches)."""
+        manifests = self.manifests()
         own: set[int] = set()
         base: set[int] = set()
-        for label in self.segments() if labels is None else labels:
-            manifest = self.files.read_json(f"{self.history_dir}/segment={label}/_absorbed.json", {})
+        for label in manifests if labels is None else labels:
+            manifest = manifests.get(label, {})
             own.update(manifest.get("batches", []))
             base.update(manifest.get("base_batches", []))
         return own, base
@@ -247,12 +268,14 @@ def refresh(store: LayerStore, reserved_labels: set[str] | None = None, incremen
     above it.
     """
     compact(store, reserved_labels=reserved_labels)
-    labels = store.segments()
+    manifests = store.manifests()
+    labels = store.segments(manifests)
+    covered_segments = sorted(set().union(set(), *(LayerStore.originals(label, manifests) for label in labels)))
     own_absorbed, _ = store.absorbed(labels)
     cur = store.current()
     previous = set(cur.get("segments") or []) if cur and cur.get("segments") is not None else None
     if incremental and previous is not None:
-        new = [label for label in labels if label not in previous]
+        new = [label for label in labels if not LayerStore.originals(label, manifests) <= previous]
         if not new:
             return store.snapshot("power")
         added = power_counts(valid_jobs(store.segment_lines(new), "line", []))
@@ -273,11 +296,51 @@ def refresh(store: LayerStore, reserved_labels: set[str] | None = None, incremen
     store.files.commit_folder(tmp, f"{store.root}/views/index/v={version}")
     covered = max(own_absorbed) if own_absorbed else None
     store.files.publish_pointer(
-        store.views_dir, version, {"covered_through": covered, "segments": sorted(labels)}
+        store.views_dir, version, {"covered_through": covered, "segments": covered_segments}
     )
     return store.snapshot("power")
 
 
+def consolidate_segments(
+    store: LayerStore, reserved_labels: set[str] | None = None, small_bytes: int = TARGET_FILE_BYTES, min_segments: int = 2
+) -> str | None:
+    """Merge small live segments that the published snapshot already covers into one segment.
+
+    Frequent refreshes leave many small segments.  The merged segment is
+    written aside, lists the segments it replaces in its manifest and is
+    renamed into place; from then on readers use it instead of them (the
+    replaced folders stay on disk).  Only segments the current snapshot
+    covers are merged, so an incremental refresh never counts their lines
+    again.  Returns the new label, or None when there was nothing to merge.
+    """
+    cur = store.current()
+    if not cur or cur.get("segments") is None:
+        return None
+    covered = set(cur["segments"])
+    manifests = store.manifests()
+    small = [
+        label
+        for label in store.segments(manifests)
+        if LayerStore.originals(label, manifests) <= covered
+        and store.files.size(f"{store.history_dir}/segment={label}") < small_bytes
+    ]
+    if len(small) < min_segments:
+        return None
+    in_bytes = sum(store.files.size(f"{store.history_dir}/segment={label}") for label in small)
+    tmp = f"{store.history_dir}/_tmp-{uuid.uuid4().hex}"
+    store.segment_lines(small).select("line").repartition(max(1, math.ceil(in_bytes / TARGET_FILE_BYTES))).write.mode(
+        "errorifexists"
+    ).parquet(tmp)
+    batches = {b for label in small for b in manifests[label].get("batches", [])}
+    base = {b for label in small for b in manifests[label].get("base_batches", [])}
+    store.files.write_json(
+        f"{tmp}/_absorbed.json", {"batches": sorted(batches), "base_batches": sorted(base), "replaces": small}
+    )
+    label = _segment_label(store.files, store.history_dir, reserved_labels or set())
+    store.files.commit_folder(tmp, f"{store.history_dir}/segment={label}")
+    return label
+
+
 def serve_total(store: LayerStore, view: str = "power") -> DataFrame:
     """Published batch view plus the speed deltas it does not cover, key by key.
 

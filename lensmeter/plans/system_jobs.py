@@ -124,6 +124,7 @@ def run_system(
     refresh_every_s: float = 60.0,
     should_stop=None,
     reserved_labels: set[str] | None = None,
+    consolidate_over: int = 20,
 ) -> DataFrame:
     """Run speed, batch and serving layers together from one call; return the final served total.
 
@@ -134,7 +135,9 @@ def run_system(
     micro-batches, adds the counts of the new segment to the previous
     snapshot and the total is republished.  The loop ends when the stream
     ends or ``should_stop()`` returns true; then one refresh recounts the
-    whole history and the total is published once more.  Every layer keeps
+    whole history and the total is published once more.  When more than
+    ``consolidate_over`` small segments have piled up, the ones the snapshot
+    covers are merged into one.  Every layer keeps
     its state under ``store.root`` and resumes from it after a stop.
     """
 
@@ -147,6 +150,8 @@ def run_system(
         while query.isActive and not (should_stop is not None and should_stop()):
             layers.refresh(store, reserved_labels=reserved_labels, incremental=True)
             layers.publish_served(store)
+            if len(store.segments()) > consolidate_over:
+                layers.consolidate_segments(store, reserved_labels=reserved_labels)
             query.awaitTermination(refresh_every_s)
     finally:
         if query.isActive:

@@ -204,3 +204,19 @@ def test_folding_partition_copies_keeps_counts_exact(spark, scratch):
     stream = stream.select("topic", "partition", "offset", "key", "value", "msg_time")
     speed_layer.start_speed_layer(store, stream, fold_partition_copies=True).awaitTermination()
     assert rows(speed_layer.speed_counts(store), "lab", "count") == [("F", 4)]
+
+
+def test_consolidating_segments_keeps_counts_exact(spark, scratch):
+    _, store = base_store(spark, scratch)
+    layers.compact(store, through_batch=1)
+    expected = rows(layers.refresh(store), "meridian", "n_index", "lab", "count")  # compacts batch 2 too
+    before = store.segments()
+    assert len(before) == 2
+    merged = layers.consolidate_segments(store)
+    assert merged and store.segments() == [merged]
+    assert store.originals(merged, store.manifests()) == set(before)
+    assert store.history_lines().count() == len(HIST) + len(STAGED)
+    assert rows(layers.refresh(store, incremental=True), "meridian", "n_index", "lab", "count") == expected
+    assert rows(layers.refresh(store), "meridian", "n_index", "lab", "count") == expected
+    assert layers.consolidate_segments(store) is None
+    assert store.absorbed() == (set(), {1, 2})
