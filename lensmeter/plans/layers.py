@@ -132,9 +132,11 @@ class LayerStore:
             return {label}
         return set().union(*(LayerStore.originals(r, manifests) for r in replaced))
 
-    def absorbed(self, labels: list[str] | None = None) -> tuple[set[int], set[int]]:
+    def absorbed(
+        self, labels: list[str] | None = None, manifests: dict[str, dict] | None = None
+    ) -> tuple[set[int], set[int]]:
         """Batch ids held by committed segments (all, or ``labels``): (own batches, base batches)."""
-        manifests = self.manifests()
+        manifests = self.manifests() if manifests is None else manifests
         own: set[int] = set()
         base: set[int] = set()
         for label in manifests if labels is None else labels:
@@ -271,7 +273,7 @@ def refresh(store: LayerStore, reserved_labels: set[str] | None = None, incremen
     manifests = store.manifests()
     labels = store.segments(manifests)
     covered_segments = sorted(set().union(set(), *(LayerStore.originals(label, manifests) for label in labels)))
-    own_absorbed, _ = store.absorbed(labels)
+    own_absorbed, _ = store.absorbed(labels, manifests)
     cur = store.current()
     previous = set(cur.get("segments") or []) if cur and cur.get("segments") is not None else None
     if incremental and previous is not None:
