@@ -100,6 +100,18 @@ def speed_view_cutover(
     return job_sources.power_keys(uncovered).groupBy(*POWER_KEY).agg(F.count(F.lit(1)).alias("count"))
 
 
+def speed_index_cutover(
+    spark: SparkSession, root: str, covered_through: _dt.datetime | int = DEFAULT_COVERED_THROUGH
+) -> DataFrame:
+    """Index counts of the distinct job messages that arrived at or after ``covered_through``."""
+    jobs = job_sources.message_jobs(spark, root)
+    c = to_epoch_ms(covered_through)
+    uncovered = jobs.where(epoch_ms("msg_time") >= F.lit(int(c)))
+    return uncovered.groupBy(F.col("index").alias("n_index"), F.col("lab_id").alias("lab")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+
+
 # The same results stated in SQL (DuckDB).
 _SPLIT_POWER = f"""SELECT meridian, "index" AS n_index, lab_id AS lab,
   count(*) FILTER (WHERE "timestamp" < {DEFAULT_CUTOVER_MS})::BIGINT AS batch_count,
@@ -116,3 +128,5 @@ SELECT "index" AS n_index, lab_id AS lab, sum(isb)::BIGINT AS batch_count, sum(1
   count(*)::BIGINT AS count FROM t GROUP BY ALL"""
 SPEED_VIEW_CUTOVER_SQL = f"""SELECT meridian, "index" AS n_index, lab_id AS lab, count(*)::BIGINT AS count
 FROM {MESSAGE_JOBS_SQL} WHERE msg_time >= TIMESTAMP '2026-02-03 00:00:00' GROUP BY ALL"""
+SPEED_INDEX_CUTOVER_SQL = f"""SELECT "index" AS n_index, lab_id AS lab, count(*)::BIGINT AS count
+FROM {MESSAGE_JOBS_SQL} WHERE msg_time >= TIMESTAMP '2026-02-03 00:00:00' GROUP BY ALL"""
