@@ -111,3 +111,15 @@ def test_replayed_segments_count_once(spark, scratch):
     assert views.replayed_segments(spark, root) == ["20260101_000000_r"]
     assert rows(views.power_distribution_without_replays(spark, root), "lab", "count") == [("A", 3)]
     assert rows(views.power_distribution(spark, root), "lab", "count") == [("A", 5)]
+
+
+def test_speed_cutovers_keep_only_uncovered_messages(spark, scratch):
+    import datetime as dt
+
+    from tables import T0
+
+    values = [job_line(10 + i, "A" if i < 3 else "B", 1.0, 0.0, "1.5") for i in range(5)]
+    root = write_tables(spark, scratch, job_messages=messages("jobs", values, repeat={3}))
+    cut = T0 + dt.timedelta(seconds=2)  # messages at offsets 0 and 1 arrived before the cutover
+    assert rows(merges.speed_index_cutover(spark, root, cut), "n_index", "lab", "count") == [("1.5", "A", 1), ("1.5", "B", 2)]
+    assert rows(merges.speed_view_cutover(spark, root, cut), "lab", "count") == [("A", 1), ("B", 2)]
