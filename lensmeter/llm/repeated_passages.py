@@ -92,7 +92,7 @@ def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for i in range(span):
         key = key << 8 | text[start + (offset + i) % size]
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
@@ -190,7 +190,7 @@ def _repeated_keys(docs: DataFrame, range_bits: int, filter_bits: int) -> bytes:
     return bytes(out)
 
 
-def repeated_ranges(docs: DataFrame, bytes_per_range: int = 16 << 20, most_filter_bits: int = 30) -> DataFrame:
+def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter_bits: int = 30) -> DataFrame:
     """``doc_id`` and ``ranges`` (starts and ends in bytes, in turn) of what repeats from documents with smaller ids.
 
     ``doc_id`` is an integer.  The filter takes ``2 ** most_filter_bits`` bits at most, whatever the input; a fuller filter means more work, not other results.
