@@ -4,10 +4,10 @@ A byte is removed where a string of ``length`` bytes around it also starts in a
 smaller id.  Every such string is given a key, the least hash among its parts, so that
 neighbouring strings mostly share one; equal strings have equal keys wherever they occur.
 
-1. Keys that occur in one document only are set aside by a filter of bounded size.  It may let some
-   of them through but never holds back a repeated one.
-2. Runs of strings with a common key form short pieces.  Every task sorts its pieces into
-   Burrows-Wheeler transforms (shards), one for each range of keys.
+1. Runs of strings with a common key form short pieces.  Two filters of bounded size mark the keys that
+   occur in two documents, and those that come with different pieces.  They may mark too many keys but never miss one.
+   Where a repeated key always has the same piece, the least document of the key settles it.
+2. Every task sorts the other repeated pieces into Burrows-Wheeler transforms (shards), one for each range of keys.
 3. For each range, the transforms of all tasks are merged by refining their interleaving: each round sorts
    it by one more character, without sorting suffixes again.  Rows that still lie
    in one interval after ``length`` rounds share a prefix of that length: a repeated string.
@@ -45,24 +45,25 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def string_keys(data: np.ndarray) -> np.ndarray:
-    """The key of each string of LENGTH bytes in ``data`` (uint8)."""
+def string_keys(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The key of each string of LENGTH bytes in ``data`` (uint8), and the hash of each part."""
     n = len(data) - PART + 1
     words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data).data, strides=(1,))
     least = words[:n] * np.uint64(0x9E3779B97F4A7C15)
     least += _mixed(words[8 : 8 + n])
     least += words[16 : 16 + n] * np.uint64(0xC2B2AE3D27D4EB4F)
-    least, span = _mixed(least), 1
+    parts = least = _mixed(least)
+    span = 1
     while 2 * span <= PARTS:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     rest = PARTS - span
-    return np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
+    return (np.minimum(least[: len(least) - rest], least[rest:]) if rest else least), parts
 
 
-def pieces_of(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Keys, starts and ends of the pieces of ``data``, texts one after another that stop at ``ends``."""
+def pieces_of(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, starts, ends and digests of the pieces of ``data``, texts one after another that stop at ``ends``."""
     for at in range(0, max(0, len(data) - LENGTH + 1), STEP):
-        keys = string_keys(data[at : at + STEP + LENGTH - 1])
+        keys, parts = string_keys(data[at : at + STEP + LENGTH - 1])
         inside = np.ones(len(keys), bool)
         near = ends[np.searchsorted(ends, at, "right") : np.searchsorted(ends, at + len(keys) + LENGTH, "right")] - at
         crossing = (near[:, None] - np.arange(1, LENGTH)).ravel()
@@ -74,11 +75,17 @@ def pieces_of(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray,
         starts = np.flatnonzero(fresh)
         stops = np.append(starts[1:], len(keys))
         good = inside[starts]
-        yield _mixed(keys[starts[good]]), at + starts[good], at + stops[good] + LENGTH - 1
+        starts, stops = starts[good], stops[good]
+        # The digest of a piece sums the hashes of its parts, each times its place.
+        plain = np.append(np.uint64(0), np.cumsum(parts))
+        placed = np.append(np.uint64(0), np.cumsum(parts * np.arange(1, len(parts) + 1, dtype=np.uint64)))
+        last = stops + PARTS - 1
+        digest = placed[last] - placed[starts] - starts.astype(np.uint64) * (plain[last] - plain[starts])
+        yield _mixed(keys[starts]), at + starts, at + stops + LENGTH - 1, _mixed(digest + (stops - starts).astype(np.uint64))
 
 
 def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Burrows-Wheeler transform of a set of pieces, and their order in it.
+    """Burrows-Wheeler transform of distinct pieces, and their order in it.
 
     Characters are bytes plus one; 0 ends a piece.  Rows are the rotations of each piece, so the
     first rows start with the ends of the pieces, in order.
@@ -93,11 +100,11 @@ def transform(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         key = key << 8 | text[start + (offset + i) % size]
     while True:
         order = np.argsort(key)
-        ordered = key[order]
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1]))
-        if span > sizes.max():
+        fresh = key[order[1:]] != key[order[:-1]]
+        if fresh.all():
             break
+        rank = np.empty(len(text), np.int64)
+        rank[order] = np.cumsum(np.append(0, fresh))
         key = rank * len(text) + rank[start + (offset + span) % size]
         span *= 2
     previous = text[start + (offset - 1) % size]
@@ -154,122 +161,155 @@ def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return batch.column(0).to_numpy(zero_copy_only=False), data, offsets[1:] - offsets[0]
 
 
-def _repeated_keys(docs: DataFrame, range_bits: int, filter_bits: int) -> bytes:
-    """A bit for each group of keys (by their first ``filter_bits`` bits) with a key that two documents have."""
+def _key_filters(docs: DataFrame, range_bits: int, filter_bits: int) -> bytes:
+    """Two bits for each group of keys (by their first ``filter_bits`` bits): whether one of them is in two documents, and with different pieces."""
     low = np.uint64(range_bits)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, data, ends = _texts(batch)
-            found = [(k, np.searchsorted(ends, s, "right")) for k, s, _ in pieces_of(data, ends)]
+            found = [(k, np.searchsorted(ends, s, "right"), g) for k, s, _, g in pieces_of(data, ends)]
             if not found:
                 continue
-            key, doc = np.concatenate([k for k, _ in found]), np.concatenate([d for _, d in found])
-            order = np.argsort(key, kind="stable")
-            key, doc = key[order], ids[doc[order]]
-            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-            more = np.logical_or.reduceat(np.append(False, (key[1:] == key[:-1]) & (doc[1:] != doc[:-1])), first)
-            key = key[first]
+            key, doc, digest = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(key)
+            key, doc, digest = key[order], ids[doc[order]], digest[order]
+            same = np.append(False, key[1:] == key[:-1])
+            first = np.flatnonzero(~same)
+            other = np.append(False, doc[1:] != doc[:-1]) & same
+            twice = first[np.logical_or.reduceat(other, first)]
+            varied = np.flatnonzero(same & np.append(False, digest[1:] != digest[:-1]))
+            chosen = np.sort(np.concatenate([first, twice, varied]))
+            key, digest = key[chosen], digest[chosen]
             part = (key >> (np.uint64(64) - low)).astype(np.int64)
             short = (key << low >> np.uint64(32)).astype("<u4")
             cuts = np.searchsorted(part, np.arange((1 << range_bits) + 1))
-            rows = [(i, short[a:b][~more[a:b]].tobytes(), short[a:b][more[a:b]].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "once", "more"])
-
-    def repeated(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        once = np.sort(np.frombuffer(b"".join(rows["once"]) + b"".join(m for m in rows["more"]) * 2, "<u4"))
-        bits = np.zeros(1 << (filter_bits - range_bits), bool)
-        bits[once[1:][once[1:] == once[:-1]] >> np.uint32(32 - filter_bits + range_bits)] = True
+            rows = [(i, short[a:b].tobytes(), digest[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "keys", "digests"])
+
+    def marked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        keys, digests = np.frombuffer(b"".join(rows["keys"]), "<u4"), np.frombuffer(b"".join(rows["digests"]), "<u8")
+        order = np.argsort(keys)
+        keys, digests = keys[order], digests[order]
+        bits = np.zeros((1 << (filter_bits - range_bits), 2), bool)
+        slots, same = keys[1:] >> np.uint32(32 - filter_bits + range_bits), keys[1:] == keys[:-1]
+        bits[slots[same], 0] = True
+        bits[slots[same & (digests[1:] != digests[:-1])], 1] = True
         return pd.DataFrame({"part": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    found = docs.mapInArrow(keys, "part bigint, once binary, more binary").groupBy("part").applyInPandas(repeated, "part bigint, bits binary")
-    size = 1 << (filter_bits - range_bits - 3)
+    found = docs.mapInArrow(keys, "part bigint, keys binary, digests binary").groupBy("part").applyInPandas(marked, "part bigint, bits binary")
+    size = 1 << (filter_bits - range_bits - 2)
     out = bytearray(size << range_bits)
     for part, bits in found.toLocalIterator():
         out[part * size : (part + 1) * size] = bits
     return bytes(out)
 
 
-def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter_bits: int = 30) -> DataFrame:
+def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter_bits: int = 29) -> DataFrame:
     """``doc_id`` and ``ranges`` (starts and ends in bytes, in turn) of what repeats from documents with smaller ids.
 
-    ``doc_id`` is an integer.  The filter takes ``2 ** most_filter_bits`` bits at most, whatever the input; a fuller filter means more work, not other results.
+    ``doc_id`` is an integer.  Each filter takes ``2 ** most_filter_bits`` bits at most, whatever the input; fuller ones mean more work, not other results.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8").alias("text")).where("doc_id is not null")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     range_bits = max(3, (total // bytes_per_range).bit_length())
     filter_bits = max(range_bits + 3, min(most_filter_bits, (total // 4).bit_length()))
-    sent = docs.sparkSession.sparkContext.broadcast(_repeated_keys(docs, range_bits, filter_bits))
+    sent = docs.sparkSession.sparkContext.broadcast(_key_filters(docs, range_bits, filter_bits))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.frombuffer(sent.value, np.uint8)
         held: dict[int, dict[bytes, list]] = {}
+        plain: list[np.ndarray] = []
         count = 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for part, pieces in sorted(held.items()):
-                symbols, order = transform(texts := list(pieces))
+            nonlocal count
+            settled = np.concatenate(plain, axis=1) if plain else np.zeros((4, 0), np.int64)
+            settled = settled[:, np.argsort(settled[0].view(np.uint64))]
+            cuts = np.searchsorted(settled[0].view(np.uint64) >> np.uint64(64 - range_bits), np.arange((1 << range_bits) + 1))
+            for part in range(1 << range_bits):
+                key, *use = settled[:, cuts[part] : cuts[part + 1]]
+                pieces = held.get(part, {})
+                if not len(key) and not pieces:
+                    continue
+                first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
+                key_documents = np.minimum.reduceat(use[0], first) if len(key) else key
+                symbols, order = transform(texts := list(pieces)) if pieces else (np.zeros(0, np.uint8), [])
                 uses = [pieces[texts[i]] for i in order]
                 documents = np.array([min(d for d, _ in u) for u in uses], "<i8")
                 numbers = np.repeat(np.arange(len(uses)), [len(u) for u in uses]).astype("<i4")
                 flat = np.array([x for u in uses for x in u], "<i8")
                 sizes = np.array([len(texts[i]) for i in order], "<i4")
-                name = hashlib.md5(symbols.tobytes() + flat.tobytes()).hexdigest()
-                row = [name, part, symbols.tobytes(), documents.tobytes(), sizes.tobytes(), numbers.tobytes(), flat.tobytes()]
-                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], ["name", "part", "symbols", "documents", "sizes", "numbers", "uses"])
+                key_numbers = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(key)))).astype("<i4")
+                row = [x.tobytes() for x in (symbols, documents, key[first], key_documents, sizes, numbers, flat, key_numbers, np.stack(use))]
+                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (hashlib.md5(b"".join(row)).hexdigest(), part, *row)], names)
             held.clear()
+            plain.clear()
+            count = 0
 
         for batch in batches:
             ids, data, ends = _texts(batch)
             begins, octets = np.append(0, ends[:-1]), data.tobytes()
-            for key, start, end in pieces_of(data, ends):
+            for key, start, end, _ in pieces_of(data, ends):
                 slot = key >> np.uint64(64 - filter_bits)
-                wanted = seen[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
-                start, end = start[wanted], end[wanted]
+                marks = seen[slot >> np.uint64(2)] >> (slot << np.uint64(1) & np.uint64(7)).astype(np.uint8) & 3
                 doc = np.searchsorted(ends, start, "right")
-                part = (key[wanted] >> np.uint64(64 - range_bits)).astype(np.int64)
-                for p, a, b, d, s in zip(part.tolist(), start.tolist(), end.tolist(), ids[doc].tolist(), (start - begins[doc]).tolist()):
+                at, alone = start - begins[doc], marks == 1
+                plain.append(np.stack([key[alone].view(np.int64), ids[doc[alone]], at[alone], (end - start)[alone]]))
+                mixed = marks > 1
+                part = (key[mixed] >> np.uint64(64 - range_bits)).astype(np.int64)
+                for p, a, b, d, s in zip(part.tolist(), start[mixed].tolist(), end[mixed].tolist(), ids[doc[mixed]].tolist(), at[mixed].tolist()):
                     held.setdefault(p, {}).setdefault(octets[a:b], []).append((d, s))
-                count += len(part)
+                count += int((marks > 0).sum())
                 if count >= POOL:
                     yield from flush()
-                    count = 0
         yield from flush()
 
-    blob = "name string, part bigint, symbols binary, documents binary, sizes binary, numbers binary, uses binary"
-    built = written(docs.mapInArrow(shards, blob), "passage-shards")
+    names = ["name", "part", "symbols", "documents", "keys", "key_documents", "sizes", "numbers", "uses", "key_numbers", "key_uses"]
+    schema = "name string, part bigint, " + ", ".join(f"{n} binary" for n in names[2:])
+    built = written(docs.mapInArrow(shards, schema), "passage-shards")
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("name")
-        found = least_documents([(np.frombuffer(s, np.uint8), np.frombuffer(d, "<i8")) for s, d in zip(rows["symbols"], rows["documents"])])
-        return pd.DataFrame({"name": rows["name"], "least": [np.stack(steps).astype("<i8").tobytes() for steps in found]})
-
-    least = built.select("name", "part", "symbols", "documents").groupBy("part").applyInPandas(merge, "name string, least binary")
+        with_text = rows[rows["symbols"].str.len() > 0]
+        found = least_documents([(np.frombuffer(s, np.uint8), np.frombuffer(d, "<i8")) for s, d in zip(with_text["symbols"], with_text["documents"])]) if len(with_text) else []
+        steps = dict(zip(with_text["name"], (np.stack(s).astype("<i8").tobytes() for s in found)))
+        keys, documents = (np.frombuffer(b"".join(rows[c]), "<i8") for c in ("keys", "key_documents"))
+        _, number = np.unique(keys, return_inverse=True)
+        least = np.full(len(keys), np.iinfo(np.int64).max)
+        np.minimum.at(least, number, documents)
+        ends = np.cumsum(rows["keys"].str.len().to_numpy() // 8)
+        key_least = [x.tobytes() for x in np.split(least[number], ends[:-1])]
+        return pd.DataFrame({"name": rows["name"], "least": [steps.get(n, b"") for n in rows["name"]], "key_least": key_least})
+
+    least = built.select("name", "part", "symbols", "documents", "keys", "key_documents").groupBy("part").applyInPandas(merge, "name string, least binary, key_least binary")
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for sizes, numbers, uses, least in zip(*(c.to_pylist() for c in batch.columns)):
+            for sizes, numbers, uses, key_numbers, key_uses, least, key_least in zip(*(c.to_pylist() for c in batch.columns)):
                 sizes, numbers = np.frombuffer(sizes, "<i4"), np.frombuffer(numbers, "<i4")
                 doc, start = np.frombuffer(uses, "<i8").reshape(-1, 2).T
-                least = np.frombuffer(least, "<i8").reshape(PARTS, -1)
-                found = []
-                for step in range(PARTS):
+                least = np.frombuffer(least, "<i8").reshape(PARTS, -1) if least else None
+                key_doc, key_start, key_size = np.frombuffer(key_uses, "<i8").reshape(3, -1)
+                hit = np.frombuffer(key_least, "<i8")[np.frombuffer(key_numbers, "<i4")] < key_doc
+                found = [(key_doc[hit], key_start[hit], key_start[hit] + key_size[hit])]
+                for step in range(PARTS if len(sizes) else 0):
                     hit = np.flatnonzero(least[step][numbers] < doc)
-                    found.append((doc[hit], start[hit] + sizes[numbers[hit]] - LENGTH - step))
-                doc, start = np.concatenate([d for d, _ in found]), np.concatenate([s for _, s in found])
+                    begin = start[hit] + sizes[numbers[hit]] - LENGTH - step
+                    found.append((doc[hit], begin, begin + LENGTH))
+                doc, start, end = (np.concatenate(x) for x in zip(*found))
                 if not len(doc):
                     continue
                 order = np.lexsort((start, doc))
-                doc, start = doc[order], start[order]
-                fresh = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + LENGTH))
-                first = np.flatnonzero(fresh)
-                bounds = np.stack([start[first], start[np.append(first[1:], len(start)) - 1] + LENGTH], axis=1)
+                doc, start, end = doc[order], start[order], end[order]
+                first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])))
+                bounds = np.stack([start[first], np.maximum.reduceat(end, first)], axis=1)
                 own = np.flatnonzero(np.append(True, doc[first][1:] != doc[first][:-1]))
                 lists = pa.ListArray.from_arrays(np.append(own * 2, bounds.size).astype(np.int32), pa.array(bounds.ravel().astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([pa.array(doc[first][own]), lists], ["doc_id", "ranges"])
 
-    uses = built.select("name", "sizes", "numbers", "uses").dropDuplicates(["name"])
-    parts = uses.join(least, "name").select("sizes", "numbers", "uses", "least").mapInArrow(ranges, "doc_id bigint, ranges array<int>")
+    uses = built.select("name", *names[6:]).dropDuplicates(["name"])
+    parts = uses.join(least, "name").select(*names[6:], "least", "key_least").mapInArrow(ranges, "doc_id bigint, ranges array<int>")
     return parts.groupBy("doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
 
 
