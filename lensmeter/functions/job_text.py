@@ -30,7 +30,12 @@ from pyspark.sql import functions as F
 from lensmeter.functions.prescriptions import index_band, max_meridian
 
 _CORRUPT = "_corrupt_record"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 JOB_PARSE_SCHEMA = (
     "timestamp variant, lab_id variant, index variant, prescription variant, "
@@ -89,13 +94,15 @@ def _parse_once(df: DataFrame, keep: list[str], text: str, schema: str) -> DataF
     through projections by substituting expressions, which would re-run
     ``from_json`` inside every pushed-down predicate (and before any
     repartition); it cannot push a predicate on a generator's output below
-    the generator, so the text is parsed once, after the scan is spread.
+    the generator, so the text is parsed once.
     """
     parsed = F.from_json(F.col(text), schema, _PARSE_OPTIONS)
-    # Spark's parser stops after the first complete value, so text after a closing brace
-    # (``{...} x``) must be caught separately: an object's text ends with ``}`` once
-    # trailing JSON white space is removed.
-    closes = F.expr(f"endswith(trim(TRAILING ' \t\n\r' FROM `{text}`), '}}')")
+    # Spark's parser stops after the first complete value, so text after it (``{...} x``,
+    # ``{...}{...}``) must be caught separately: a single object ends with ``}`` once trailing JSON
+    # white space is removed, and is one element of an array whose second one is added here.
+    closes = F.expr(
+        f"endswith(trim(TRAILING ' \t\n\r' FROM `{text}`), '}}') AND json_array_length('[' || `{text}` || ',0]') <=> 2"
+    )
     return df.select(*keep, F.inline(F.array(F.struct(parsed.alias("_j"), closes.alias("_closes")))))
 
 

@@ -14,26 +14,39 @@ MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 NS_PER_MS = 1_000_000
+# Start of year 1 and end of year 9999.
+FIRST_MS = -62_135_596_800_000
+LAST_MS = 253_402_300_799_999
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _in_calendar(ms: Column | str) -> Column:
+    return _col(ms).between(FIRST_MS, LAST_MS)
+
+
 def floor_ms(ms: Column | str, width_ms: int) -> Column:
     """Start of the epoch-aligned bucket of ``width_ms`` holding ``ms`` (closed at the start)."""
     m = _col(ms).cast("bigint")
-    return m - F.pmod(m, F.lit(int(width_ms)))
+    return F.try_subtract(m, F.pmod(m, F.lit(int(width_ms))))
+
+
+def timestamp_of(ms: Column | str) -> Column:
+    """Timestamp of epoch milliseconds; NULL outside the years 1 to 9999."""
+    return F.when(_in_calendar(ms), F.timestamp_millis(_col(ms)))
 
 
 def bucket_start(ms: Column | str, width_ms: int) -> Column:
-    """Timestamp of the start of the bucket holding epoch milliseconds ``ms``."""
-    return F.timestamp_millis(floor_ms(ms, width_ms))
+    """Timestamp of the start of the bucket holding epoch milliseconds ``ms``; NULL outside the years 1 to 9999."""
+    return timestamp_of(floor_ms(ms, width_ms))
 
 
 def utc_day(ms: Column | str) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date((floor_ms(ms, MS_PER_DAY) / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of epoch milliseconds; NULL outside the years 1 to 9999."""
+    day = (floor_ms(ms, MS_PER_DAY) / F.lit(MS_PER_DAY)).cast("int")
+    return F.when(_in_calendar(ms), F.date_from_unix_date(day))
 
 
 def utc_hour(ms: Column | str) -> Column:

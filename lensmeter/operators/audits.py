@@ -22,7 +22,7 @@ from lensmeter.functions.job_text_sql import (
     decoded_raw_events_sql,
 )
 from lensmeter.functions.prescriptions import index_band, max_meridian
-from lensmeter.functions.times import MS_PER_DAY, utc_day, utc_hour
+from lensmeter.functions.times import MS_PER_DAY, timestamp_of, utc_day, utc_hour
 from lensmeter.sources import jobs as job_sources
 from lensmeter.sources import tables
 from lensmeter.sources.tables import MESSAGE_ID
@@ -78,8 +78,8 @@ def segment_inventory(spark: SparkSession, root: str) -> DataFrame:
         "lines",
         "valid_jobs",
         (F.col("lines") - F.col("valid_jobs")).alias("rejected"),
-        F.timestamp_millis("_first").alias("first_event_time"),
-        F.timestamp_millis("_last").alias("last_event_time"),
+        timestamp_of("_first").alias("first_event_time"),
+        timestamp_of("_last").alias("last_event_time"),
     )
 
 

@@ -21,7 +21,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmeter.functions.times import MS_PER_DAY, MS_PER_HOUR
+from lensmeter.functions.times import MS_PER_DAY, MS_PER_HOUR, timestamp_of
 from lensmeter.operators.monitoring import BUCKET_MS, DEFAULT_NOW, to_epoch_ms
 from lensmeter.sources import jobs as job_sources
 
@@ -74,7 +74,7 @@ def seasonal_forecast(
     horizon = F.explode(F.array(*[F.lit(t) for t in targets])).alias("_b")
     grid = per_lab.select("lab", "profile", scale.alias("scale"), horizon)
     forecast = F.coalesce(F.element_at("profile", slot_of(F.col("_b"))), F.lit(0.0)) * F.col("scale")
-    return grid.select("lab", F.timestamp_millis("_b").alias("bucket_start"), forecast.cast("double").alias("forecast"))
+    return grid.select("lab", timestamp_of("_b").alias("bucket_start"), forecast.cast("double").alias("forecast"))
 
 
 def production_forecast(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensmeter.functions.job_text_sql import enriched_raw_events_sql
-from lensmeter.functions.times import MS_PER_HOUR, MS_PER_MINUTE, bucket_start, floor_ms
+from lensmeter.functions.times import MS_PER_HOUR, MS_PER_MINUTE, bucket_start, floor_ms, timestamp_of
 from lensmeter.operators.views import ranked_within
 from lensmeter.sources import jobs as job_sources
 
@@ -88,7 +88,7 @@ def production_series(
     first = start - (start % bucket_ms)
     starts = F.array(*[F.lit(b) for b in range(first, end, bucket_ms)])
     return per_lab.select("lab", "_m", F.explode(starts).alias("_b")).select(
-        F.timestamp_millis("_b").alias("bucket_start"),
+        timestamp_of("_b").alias("bucket_start"),
         "lab",
         F.element_at("_m", F.col("_b")).cast("bigint").alias("count"),
     )
@@ -170,7 +170,7 @@ def silent_lab_alerts(
         F.count_if(F.col("timestamp") >= F.lit(end - quiet_ms)).alias("_quiet"),
     )
     return per_lab.where(F.col("_quiet") == 0).select(
-        "lab", F.timestamp_millis("_last").alias("last_event_time"), "events_24h"
+        "lab", timestamp_of("_last").alias("last_event_time"), "events_24h"
     )
 
 

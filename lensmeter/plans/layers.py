@@ -51,7 +51,7 @@ from pyspark.sql import functions as F
 from lensmeter.functions.job_text import valid_jobs
 from lensmeter.operators.merges import merge_counts
 from lensmeter.operators.views import INDEX_KEY, POWER_KEY, power_counts
-from lensmeter.sources.tables import history_text, spread
+from lensmeter.sources.tables import history_text
 from lensmeter.storage import Files
 
 # Serialises publications of the served total from the stream thread and the refresh loop.
@@ -108,8 +108,11 @@ class LayerStore:
         """Micro-batches of this system whose every output is written."""
         return sorted(int(n.split(".")[0]) for n in self.files.children(self.markers_dir) if n.endswith(".json"))
 
+    def marker(self, batch_id: int) -> str:
+        return f"{self.markers_dir}/{int(batch_id)}.json"
+
     def mark_complete(self, batch_id: int, info: dict) -> None:
-        self.files.write_json(f"{self.markers_dir}/{int(batch_id)}.json", info)
+        self.files.write_json(self.marker(batch_id), info)
 
     def manifests(self) -> dict[str, dict]:
         """The manifest of every committed segment folder under this root, by label."""
@@ -152,7 +155,7 @@ class LayerStore:
             return self.spark.createDataFrame([], "segment string, line string")
         paths = [f"{self.history_dir}/segment={label}" for label in labels]
         own = self.spark.read.option("basePath", self.history_dir).parquet(*paths)
-        return spread(own.select(F.col("segment").cast("string"), "line"))
+        return own.select(F.col("segment").cast("string"), "line")
 
     def history_lines(self, labels: list[str] | None = None) -> DataFrame:
         """Every history line: the base table plus own segments (all, or ``labels``)."""
@@ -161,7 +164,7 @@ class LayerStore:
         if self.base_history and self.base_history_format == "text":
             parts.append(history_text(self.spark, self.base_history))
         elif self.base_history:
-            parts.append(spread(self.spark.read.parquet(self.base_history).select("segment", "line")))
+            parts.append(self.spark.read.parquet(self.base_history).select("segment", "line"))
         if labels:
             parts.append(self.segment_lines(labels))
         if not parts:

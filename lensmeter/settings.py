@@ -14,13 +14,11 @@ from __future__ import annotations
 import math
 
 GIB = 1024**3
-# Upper bound on shuffle partitions: beyond it map-output tracking costs more than it saves.
-MAX_SHUFFLE_PARTITIONS = 20_000
 
 
 def cluster_settings(input_bytes: int, cores: int) -> dict[str, str]:
     """Recommended session settings for jobs reading about ``input_bytes`` on ``cores`` executor cores."""
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(2 * cores, math.ceil(input_bytes / GIB)))
+    partitions = max(2 * cores, math.ceil(input_bytes / GIB))
     return {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",

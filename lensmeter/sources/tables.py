@@ -32,28 +32,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer splits than cores.
-
-    JSON decoding is CPU-bound and runs where the rows are read.  A table
-    stored as one small file with a single row group yields a single split,
-    which would leave the decode to one task; such a scan is round-robin
-    repartitioned first.  A large table already has at least one split per
-    core and is returned unchanged, so big inputs are never reshuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
 def master_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every history line with its segment label; repeated lines are kept."""
-    return spread(read_table(spark, root, "master_lines").select("segment", "line"))
+    return read_table(spark, root, "master_lines").select("segment", "line")
 
 
 def history_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +48,7 @@ def history_text(spark: SparkSession, folder: str) -> DataFrame:
     repeated lines are kept).
     """
     df = spark.read.option("basePath", folder).text(f"{folder}/segment=*")
-    return spread(df.select(F.col("segment").cast("string"), F.col("value").alias("line")))
+    return df.select(F.col("segment").cast("string"), F.col("value").alias("line"))
 
 
 def staged_lines(spark: SparkSession, root: str, through_batch: int | None = None) -> DataFrame:
@@ -76,12 +61,12 @@ def staged_lines(spark: SparkSession, root: str, through_batch: int | None = Non
     df = read_table(spark, root, "staged_lines").select("batch_id", "file_name", "line_no", "line", "staged_at")
     if through_batch is not None:
         df = df.where(F.col("batch_id") <= F.lit(int(through_batch)))
-    return spread(df)
+    return df
 
 
 def topic_log(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A topic log as delivered: a message may appear more than once."""
-    return spread(read_table(spark, root, name).select("topic", "partition", "offset", "key", "value", "msg_time"))
+    return read_table(spark, root, name).select("topic", "partition", "offset", "key", "value", "msg_time")
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

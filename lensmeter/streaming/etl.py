@@ -28,6 +28,7 @@ from lensmeter.operators.messages import job_json, metric_line
 from lensmeter.plans.exports import send_in_chunks
 from lensmeter.sources.tables import MESSAGE_ID
 from lensmeter.storage import Files
+from lensmeter.streaming.replays import is_complete, stream_id
 from lensmeter.streaming.speed_layer import drop_redeliveries
 
 ENRICHED_SCHEMA = (
@@ -63,6 +64,8 @@ def start_raw_event_etl(
 
     def write(df: DataFrame, epoch_id: int) -> None:
         b = int(epoch_id)
+        if is_complete(df, files, f"{folder}/batches/{b}.json"):
+            return
         decoded = decode_raw_events(df.drop("msg_time"), "text", [*MESSAGE_ID, "text"]).persist()
         try:
             if decoded.isEmpty():
@@ -82,7 +85,7 @@ def start_raw_event_etl(
                 F.col("text").alias("line"),
                 F.when(F.col("unparsable"), F.lit("unparsable")).otherwise(F.lit("invalid")).alias("reason"),
             ).write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={b}")
-            files.write_json(f"{folder}/batches/{b}.json", {"epoch": b})
+            files.write_json(f"{folder}/batches/{b}.json", {"epoch": b, "query": stream_id(df)})
         finally:
             decoded.unpersist()
 
@@ -117,8 +120,10 @@ def start_message_log(messages: DataFrame, folder: str, trigger: dict | None = N
     )
 
     def write(df: DataFrame, epoch_id: int) -> None:
+        if is_complete(df, files, f"{folder}/batches/{int(epoch_id)}.json"):
+            return
         df.write.mode("overwrite").parquet(f"{folder}/log/batch_id={int(epoch_id)}")
-        files.write_json(f"{folder}/batches/{int(epoch_id)}.json", {"epoch": int(epoch_id)})
+        files.write_json(f"{folder}/batches/{int(epoch_id)}.json", {"epoch": int(epoch_id), "query": stream_id(df)})
 
     return (
         log.writeStream.foreachBatch(write)

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lensmeter.functions.job_text import decode_raw_events, utf8_text
-from lensmeter.functions.times import MS_PER_MINUTE
+from lensmeter.functions.times import MS_PER_MINUTE, timestamp_of
 from lensmeter.operators.monitoring import SHARE_THRESHOLD, fold_small_shares
 from lensmeter.operators.views import ranked_within
 from lensmeter.sources.tables import MESSAGE_ID
 from lensmeter.storage import Files
+from lensmeter.streaming.replays import is_complete, stream_id
 from lensmeter.streaming.speed_layer import distinct_valid_jobs, drop_redeliveries, partition_copy_folder
 
 BUCKET = "10 minutes"
@@ -35,7 +36,7 @@ def raw_event_times(messages: DataFrame) -> DataFrame:
         messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text")), "text", [*MESSAGE_ID, "msg_time"]
     ).where("valid").drop("valid", "unparsable")
     return drop_redeliveries(decoded).select(
-        F.col("lab_id").alias("lab"), F.timestamp_millis("timestamp").alias("event_time")
+        F.col("lab_id").alias("lab"), timestamp_of("timestamp").alias("event_time")
     )
 
 
@@ -58,8 +59,10 @@ def start_update_view(
 
     def write(df: DataFrame, epoch_id: int) -> None:
         b = int(epoch_id)
+        if is_complete(df, files, f"{folder}/batches/{b}.json"):
+            return
         df.write.mode("overwrite").parquet(f"{folder}/updates/batch_id={b}")
-        files.write_json(f"{folder}/batches/{b}.json", {"epoch": b})
+        files.write_json(f"{folder}/batches/{b}.json", {"epoch": b, "query": stream_id(df)})
         if consolidate_every and (b + 1) % int(consolidate_every) == 0:
             current = current_view(spark, folder, keys, None)
             current.write.mode("overwrite").parquet(f"{folder}/base/through={b}")
@@ -130,7 +133,7 @@ def run_stream_production_watermarked(
     ).where("valid").drop("valid", "unparsable")
     decoded = decoded.mapInArrow(partition_copy_folder(MESSAGE_ID), decoded.schema)
     events = (
-        decoded.select(*MESSAGE_ID, F.col("lab_id").alias("lab"), F.timestamp_millis("timestamp").alias("event_time"))
+        decoded.select(*MESSAGE_ID, F.col("lab_id").alias("lab"), timestamp_of("timestamp").alias("event_time"))
         .withWatermark("event_time", f"{int(lateness_ms)} milliseconds")
         .dropDuplicatesWithinWatermark(MESSAGE_ID)
     )
@@ -139,8 +142,10 @@ def run_stream_production_watermarked(
     )
 
     def write(df: DataFrame, epoch_id: int) -> None:
+        if is_complete(df, files, f"{folder}/batches/{int(epoch_id)}.json"):
+            return
         df.write.mode("overwrite").parquet(f"{folder}/closed/batch_id={int(epoch_id)}")
-        files.write_json(f"{folder}/batches/{int(epoch_id)}.json", {"epoch": int(epoch_id)})
+        files.write_json(f"{folder}/batches/{int(epoch_id)}.json", {"epoch": int(epoch_id), "query": stream_id(df)})
 
     (
         counts.writeStream.outputMode("append")

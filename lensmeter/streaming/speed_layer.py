@@ -25,6 +25,7 @@ from lensmeter.functions.job_text import utf8_text, valid_jobs
 from lensmeter.operators.views import INDEX_KEY, POWER_KEY, index_counts, power_counts
 from lensmeter.plans.layers import LayerStore
 from lensmeter.sources.tables import MESSAGE_ID
+from lensmeter.streaming.replays import is_complete, stream_id
 
 STAGED_JOB_SCHEMA = (
     "topic string, partition int, offset bigint, timestamp bigint, lab_id string, index string, "
@@ -41,11 +42,10 @@ def partition_copy_folder(id_columns: list[str]):
     """A ``mapInArrow`` function dropping repeated ids within one input partition.
 
     Within each Arrow batch the first row of every id is kept (a group-by on
-    the row index); rows whose id an earlier batch of the same partition
-    already passed are removed with an anti-join.  Memory is bounded by the
-    partition's share of one micro-batch.  The function is a closure, so it
-    is shipped to the executors by value and needs no package installed
-    there.
+    the row index); copies in other batches are left to the de-duplication
+    that follows.  Time grows with the rows, memory with one batch.  The function is a
+    closure, so it is shipped to the executors by value and needs no package
+    installed there.
     """
     ids = list(id_columns)
 
@@ -53,7 +53,6 @@ def partition_copy_folder(id_columns: list[str]):
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        seen = None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -61,10 +60,6 @@ def partition_copy_folder(id_columns: list[str]):
             table = table.append_column("_row", pa.array(range(batch.num_rows), pa.int64()))
             first = table.group_by(ids).aggregate([("_row", "min")])
             table = table.filter(pc.is_in(table["_row"], value_set=first["_row_min"])).drop_columns(["_row"])
-            if seen is not None and table.num_rows:
-                table = table.join(seen, keys=ids, join_type="left anti")
-            new_ids = table.select(ids)
-            seen = new_ids if seen is None else pa.concat_tables([seen, new_ids])
             yield from table.to_batches()
 
     return fold
@@ -86,9 +81,8 @@ def drop_redeliveries(
     The state store needs every row of an id in one task and cannot combine
     copies before that shuffle, so a storm of redeliveries of one message
     would land in one task.  ``fold_partition_copies`` (on by default) first
-    folds the copies that share an input partition -- all of them, for a
-    Kafka topic partition -- on the executors with vectorised Arrow
-    operations; only ids new to their partition reach the shuffle.
+    folds the copies that share an Arrow batch on the executors, so each batch sends at
+    most one copy to the shuffle.
     """
     if fold_partition_copies:
         messages = messages.mapInArrow(partition_copy_folder(MESSAGE_ID), messages.schema)
@@ -148,6 +142,8 @@ def batch_writer(store: LayerStore, offset: int, on_progress: Callable[[int, str
 
     def write(df: DataFrame, epoch_id: int) -> None:
         b = offset + int(epoch_id)
+        if is_complete(df, store.files, store.marker(b)):
+            return
         df.persist()
         try:
             if df.isEmpty():
@@ -160,7 +156,7 @@ def batch_writer(store: LayerStore, offset: int, on_progress: Callable[[int, str
             note(b, "power")
             index_counts(df).write.mode("overwrite").parquet(f"{store.delta_dir('index')}/batch_id={b}")
             note(b, "index")
-            store.mark_complete(b, {"epoch": int(epoch_id)})
+            store.mark_complete(b, {"epoch": int(epoch_id), "query": stream_id(df)})
             note(b, "complete")
         finally:
             df.unpersist()

@@ -91,3 +91,21 @@ def test_parse_runs_once_and_no_python(spark):
     assert plan.count("from_json") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_only_a_single_json_object_is_accepted(spark):
+    # Made-up broken lines for the test.
+    from lensmeter.functions.job_text import decode_jobs
+
+    good = '{"timestamp": 1, "lab_id": "L", "index": "1.5", "prescription": {"sph": 1, "cyl": 0, "axis": 0, "add": 0}}'
+    bad = [good + good, good + "}", good + " x}", good.replace('"', "'"), good.replace('"sph": 1', '"sph": NaN'), good + "," + good]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate([good, good + " \n", *bad])], "i int, line string")
+    assert sorted(r.i for r in decode_jobs(df, "line", ["i"]).where("valid").collect()) == [0, 1]
+
+
+def test_timestamps_beyond_the_calendar_give_no_date(spark):
+    from lensmeter.functions.times import bucket_start, utc_day
+
+    df = spark.createDataFrame([(1770000000000,), (1770000000000000000,), (-(2**63),)], "ms bigint")
+    found = df.select(bucket_start("ms", 600_000).isNull(), utc_day("ms").isNull()).collect()
+    assert [tuple(r) for r in found] == [(False, False), (True, True), (True, True)]

@@ -91,19 +91,39 @@ def test_message_stream_reads_folder(spark, scratch):
     assert message_stream(spark, scratch).isStreaming
 
 
+def test_a_repeated_batch_leaves_completed_outputs_alone(spark, scratch):
+    root, store = base_store(spark, scratch)
+    folder = scratch + "/topic"
+    write_message_files(spark, folder, [messages("jobs", [job_line(5000 + i, "L", 1.0, 0.0, "1.5") for i in range(6)])])
+    stream = spark.readStream.schema(ENVELOPE).parquet(folder)
+    speed_layer.start_speed_layer(store, stream).awaitTermination()
+    batch = store.completed_batches()[-1]
+    jobs = speed_layer.staged_jobs(store).drop("batch_id")
+
+    def fail(batch_id, step):
+        raise AssertionError("a completed batch was written again")
+
+    offset = speed_layer.batch_offset(store)
+    speed_layer.batch_writer(store, offset, fail)(jobs.limit(0), batch - offset)
+    speed_layer.batch_writer(store, offset, fail)(jobs, batch - offset)
+    assert speed_layer.staged_jobs(store).count() == 6
+    total = sum(r["count"] for r in layers.refresh(store).collect())
+    assert total == sum(r["count"] for r in layers.serve_total(store).collect()) >= 6
+
+
 def test_upsert_applies_a_delta_once(spark, scratch):
     keys = ["meridian", "n_index", "lab"]
     schema = "meridian double, n_index string, lab string, count bigint"
     store = CountStore(spark, scratch, keys)
-    store.publish(spark.createDataFrame([(10.0, "1.6", "Szajna", 10), (12.0, "1.6", "Szajna", 5)], schema), "v")
-    delta = spark.createDataFrame([(10.0, "1.6", "Szajna", 5)], schema)
+    store.publish(spark.createDataFrame([(2.5, "1.5", "Nord", 7), (4.25, "1.6", "Nord", 3)], schema), "v")
+    delta = spark.createDataFrame([(2.5, "1.5", "Nord", 4)], schema)
     assert store.apply(delta, "d1") is True
     assert store.apply(delta, "d1") is False
-    assert rows(store.read(), "meridian", "count") == [(10.0, 15), (12.0, 5)]
+    assert rows(store.read(), "meridian", "count") == [(2.5, 11), (4.25, 3)]
     empty = CountStore(spark, scratch + "/empty", keys)
     empty.publish(spark.createDataFrame([], schema), "v")
     empty.apply(delta, "d1")
-    assert rows(empty.read(), "meridian", "count") == [(10.0, 5)]
+    assert rows(empty.read(), "meridian", "count") == [(2.5, 4)]
 
 
 def test_served_total_is_published_in_versions(spark, scratch):
@@ -191,7 +211,8 @@ def test_folding_partition_copies_keeps_counts_exact(spark, scratch):
                                          "v": [20, 21, 30]})
     fold = partition_copy_folder(["topic", "partition", "offset"])
     out = pa.Table.from_batches(list(fold([batch1, batch2])))
-    assert sorted(zip(out["partition"].to_pylist(), out["offset"].to_pylist())) == [(0, 1), (0, 2), (0, 3), (1, 2)]
+    # The copy of offset 2 in the second batch is left to the de-duplication that follows.
+    assert sorted(zip(out["partition"].to_pylist(), out["offset"].to_pylist())) == [(0, 1), (0, 2), (0, 2), (0, 3), (1, 2)]
 
     _, store = base_store(spark, scratch)
     values = [job_line(8000 + i, "F", 1.0, 0.0, "1.5") for i in range(4)]

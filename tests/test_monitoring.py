@@ -55,10 +55,10 @@ def test_silent_labs(spark, scratch):
 
 def test_metric_line_golden_and_escaping(spark):
     df = spark.createDataFrame(
-        [("Visionworks", "1.67", 1493583838509), ("O'Neil Labs, S.A.", "1.5", -1), ("a=b", "0", 0)],
+        [("Nord", "1.74", 1771000003250), ("O'Neil Labs, S.A.", "1.5", -1), ("a=b", "0", 0)],
         "lab_id string, index string, timestamp bigint")
     got = [r.line for r in df.select(msg_ops.metric_line().alias("line")).collect()]
-    assert got[0] == "total_production,lab_id=Visionworks,index=1.67 value=1 1493583838509000000"
+    assert got[0] == "total_production,lab_id=Nord,index=1.74 value=1 1771000003250000000"
     assert got[1] == "total_production,lab_id=O'Neil\\ Labs\\,\\ S.A.,index=1.5 value=1 -1000000"
     assert got[2] == "total_production,lab_id=a\\=b,index=0 value=1 0"
 

@@ -4,15 +4,15 @@ from lensmeter.operators.merges import merge_counts
 
 from tables import job_line, messages, rows, write_tables
 
-# Golden sample job records (sample data for the test, not production records).
+# Made-up jobs for the test; the last value is the strongest meridian.
 SAMPLE = [
-    (1493583837384, "Montroyal", 1.25, -5.0, 75, 3.25, "1.6", 3.75),
-    (1493583838509, "Visionworks", 7.25, -2.25, 30, 1.75, "1.67", 7.25),
-    (1493583839776, "Visionworks", -3.0, -1.25, 40, 2.25, "1.6", 4.25),
-    (1493583840932, "Visionlab", -5.75, -1.75, 65, 2.5, "1.67", 7.5),
-    (1493583842474, "VSP", 8.25, -3.75, 35, 3.25, "1.74", 8.25),
-    (1493583844186, "LOA", 5.0, -4.25, 75, 0.5, "1.67", 5.0),
-    (1493583845932, "VSP", 6.75, -7.0, 0, 1.0, "1.67", 6.75),
+    (1771000001000, "Lab Ost", -3.5, -0.5, 10, 0.0, "1.6", 4.0),
+    (1771000002000, "Lab Ost", 6.0, -0.25, 95, 1.0, "1.67", 6.0),
+    (1771000003000, "Lente Sur", -8.0, -1.0, 170, 2.0, "1.74", 9.0),
+    (1771000004000, "Nord", 3.5, 0.5, 5, 0.75, "1.6", 4.0),
+    (1771000005000, "Nord", -5.5, -1.0, 45, 1.5, "1.67", 6.5),
+    (1771000006000, "Œil", 0.5, -1.0, 120, 0.25, "1.5", 0.5),
+    (1771000007000, "Lente Sur", 1.0, -0.5, 60, 3.0, "1.5", 1.0),
 ]
 
 
@@ -43,13 +43,13 @@ def test_index_law_and_variants(spark, scratch):
 
 
 def test_leaderboard_order_and_ties(spark):
-    # Sample leaderboard scores for the test (not production data).
-    data = [("1.5", "LOA", 40), ("1.5", "Visionworks", 20), ("1.5", "VSP", 10), ("1.5", "Vitolen", 9),
-            ("1.5", "Szajna", 3), ("1.6", "B", 5), ("1.6", "A", 5), ("1.6", "C", 1)]
+    # Made-up counts for the test.
+    data = [("1.5", "Nord", 31), ("1.5", "Lente Sur", 17), ("1.5", "Œil", 16), ("1.5", "Lab Ost", 6),
+            ("1.5", "West", 2), ("1.6", "B", 5), ("1.6", "A", 5), ("1.6", "C", 1)]
     view = spark.createDataFrame(data, "n_index string, lab string, count bigint")
     got = rows(views.ranked_within(view, "n_index", 11), "n_index", "rank", "lab", "count")
-    assert got[:5] == [("1.5", 1, "LOA", 40), ("1.5", 2, "Visionworks", 20), ("1.5", 3, "VSP", 10),
-                       ("1.5", 4, "Vitolen", 9), ("1.5", 5, "Szajna", 3)]
+    assert got[:5] == [("1.5", 1, "Nord", 31), ("1.5", 2, "Lente Sur", 17), ("1.5", 3, "Œil", 16),
+                       ("1.5", 4, "Lab Ost", 6), ("1.5", 5, "West", 2)]
     assert got[5:] == [("1.6", 1, "B", 5), ("1.6", 2, "A", 5), ("1.6", 3, "C", 1)]
     assert len(rows(views.ranked_within(view, "n_index", 3), "rank")) == 6
 
