@@ -22,6 +22,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from lensmeter.llm.tables import table, written
 
@@ -109,6 +110,7 @@ def benchmark_matches(
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-chars // block_chars))
     id_type, item_type = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
+    item_kind = to_arrow_type(benchmark.schema["item_id"].dataType)
     schema = f"doc_id {id_type}, item_id {item_type}, distance int, start int, end int"
     out = None
     for block in range(blocks):
@@ -119,7 +121,7 @@ def benchmark_matches(
             index = ItemIndex(sent.value, error_share, min_words)
             for batch in batches:
                 rows = [(i, match) for i, t in enumerate(batch.column(1)) for match in index.matches(t.as_py())]
-                columns = [pa.array([m[k] for _, m in rows], kind) for k, kind in enumerate((None, pa.int32(), pa.int32(), pa.int32()))]
+                columns = [pa.array([m[k] for _, m in rows], kind) for k, kind in enumerate((item_kind, pa.int32(), pa.int32(), pa.int32()))]
                 if rows:
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array([i for i, _ in rows])), *columns], ["doc_id", "item_id", "distance", "start", "end"])
 
