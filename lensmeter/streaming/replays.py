@@ -26,4 +26,6 @@ def is_complete(df: DataFrame, files: Files, marker: str) -> bool:
     owner, current = found.get("query"), stream_id(df)
     if owner and current and owner != current:
         raise RuntimeError(f"{marker} belongs to another stream; start with a new output folder")
+    # The batch still has to run, or its state (message ids, counts) would not be committed.
+    df.write.format("noop").mode("overwrite").save()
     return True
