@@ -41,7 +41,7 @@ class Pieces:
         if any(" " in piece.lstrip(" ") for piece in self.rank):
             raise ValueError(f"{path} has pieces that go on after a blank")
         self.byte_ids = {model.id_to_piece(i): i for i in range(model.get_piece_size()) if model.is_byte(i)}
-        self.fits = lru_cache(maxsize=1_000_000)(self._fits)
+        self.fits = lru_cache(maxsize=200_000)(self._fits)
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Ids of whole texts."""

@@ -20,12 +20,16 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensmeter.llm.pieces import BLANK, FREE_CUT, Pieces, load
 from lensmeter.llm.tables import table, written
 
+#: Texts that a task encodes at a time.
+TEXTS = 64
+
 State = tuple[int, int]  # start and end of the piece that covers a cut; both at the cut where no piece crosses
 Matrix = dict[State, dict[State, float]]
 
@@ -120,9 +124,9 @@ def trace(pieces: Pieces, window: str, entry: State, leave: State) -> list[int]:
     return head + middle + tail
 
 
-def _list_array(values: list[list[int]]) -> pa.Array:
+def _list_array(values: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.asarray(v, np.int32) for v in values]) if values else np.array([], np.int32)))
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(values) if values else np.array([], np.int32)))
 
 
 def _encode_giants(texts: DataFrame, model: str, chunk: int) -> DataFrame:
@@ -172,7 +176,11 @@ def encode(docs: DataFrame, model: str, column: str = "ids", chunk: int = 32_768
 
     @F.arrow_udf("array<int>")
     def direct(texts: pa.Array) -> pa.Array:
-        return _list_array(load(model).encode(texts.to_pylist()))
+        # A few texts at a time: the library's lists of numbers take ten times the room of an array.
+        found = []
+        for at in range(0, len(texts), TEXTS):
+            found += [np.asarray(ids, np.int32) for ids in load(model).encode(texts.slice(at, TEXTS).to_pylist())]
+        return _list_array(found)
 
     direct = direct.asNondeterministic()  # else the planner runs it again for each use of its column
 
@@ -191,9 +199,10 @@ def decode(encoded: DataFrame, model: str, ids: str = "ids", column: str = "deco
 
     @F.arrow_udf("string")
     def text_of(values: pa.Array) -> pa.Array:
-        flat, ends = values.flatten().to_numpy(zero_copy_only=False).tolist(), np.cumsum([len(v) if v is not None else 0 for v in values]).tolist()
+        flat = values.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(values), 0).to_numpy(zero_copy_only=False)).tolist()
         pieces = load(model)
-        return pa.array([pieces.decode(flat[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
+        return pa.array((pieces.decode(flat[a:b].tolist()) for a, b in zip([0, *ends], ends)), pa.string())
 
     return encoded.withColumn(column, text_of(F.col(ids)))
 
