@@ -212,7 +212,10 @@ def default_model() -> str:
 
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Ids of every document, and whether decoding them gives its text back."""
+    """Ids of every document, and whether decoding them gives its text back.
+
+    The ids are written before they are decoded, so a task never holds an encoder and a decoder at once.
+    """
     docs = table(spark, tables, "documents").select("doc_id", "text")
-    both = decode(encode(docs, default_model()), default_model())
+    both = decode(written(encode(docs, default_model()), "encoded-documents"), default_model())
     return both.select("doc_id", F.size("ids").alias("n_tokens"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
