@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from lensmeter.functions.job_text_sql import ALL_LAYER_JOBS_SQL, HISTORY_JOBS_SQL, MESSAGE_JOBS_SQL, STAGED_JOBS_SQL
 from lensmeter.functions.prescriptions import max_meridian
-from lensmeter.functions.times import epoch_ms
 from lensmeter.operators.monitoring import to_epoch_ms
 from lensmeter.operators.views import POWER_KEY
 from lensmeter.sources import jobs as job_sources
@@ -90,13 +89,20 @@ def serving_index_total(spark: SparkSession, root: str) -> DataFrame:
     return split_counts(jobs, keys, F.col("layer") != F.lit("stream"))
 
 
+def uncovered_jobs(spark: SparkSession, root: str, covered_through: _dt.datetime | int) -> DataFrame:
+    """Distinct valid job messages that arrived at or after ``covered_through``.
+
+    The bound is a plain timestamp, so it is pushed into the scan.
+    """
+    since = F.timestamp_millis(F.lit(int(to_epoch_ms(covered_through))))
+    return job_sources.message_jobs(spark, root).where(F.col("msg_time") >= since)
+
+
 def speed_view_cutover(
     spark: SparkSession, root: str, covered_through: _dt.datetime | int = DEFAULT_COVERED_THROUGH
 ) -> DataFrame:
     """Power counts of the distinct job messages that arrived at or after ``covered_through``."""
-    jobs = job_sources.message_jobs(spark, root)
-    c = to_epoch_ms(covered_through)
-    uncovered = jobs.where(epoch_ms("msg_time") >= F.lit(int(c)))
+    uncovered = uncovered_jobs(spark, root, covered_through)
     return job_sources.power_keys(uncovered).groupBy(*POWER_KEY).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -104,9 +110,7 @@ def speed_index_cutover(
     spark: SparkSession, root: str, covered_through: _dt.datetime | int = DEFAULT_COVERED_THROUGH
 ) -> DataFrame:
     """Index counts of the distinct job messages that arrived at or after ``covered_through``."""
-    jobs = job_sources.message_jobs(spark, root)
-    c = to_epoch_ms(covered_through)
-    uncovered = jobs.where(epoch_ms("msg_time") >= F.lit(int(c)))
+    uncovered = uncovered_jobs(spark, root, covered_through)
     return uncovered.groupBy(F.col("index").alias("n_index"), F.col("lab_id").alias("lab")).agg(
         F.count(F.lit(1)).alias("count")
     )

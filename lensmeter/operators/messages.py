@@ -63,14 +63,16 @@ def escape_tag(value: Column | str) -> Column:
 
 
 def metric_line(
-    lab: Column | str = "lab_id", index: Column | str = "index", ms: Column | str = "timestamp"
+    lab: Column | str = "lab_id", index: Column | str | None = "index", ms: Column | str = "timestamp"
 ) -> Column:
-    """``total_production,lab_id=L,index=I value=1 N`` with N the exact epoch nanoseconds."""
+    """``total_production,lab_id=L,index=I value=1 N`` with N the exact epoch nanoseconds.
+
+    Without ``index`` the line has no index tag.
+    """
     return F.concat(
         F.lit(f"{METRIC_SERIES},{METRIC_LAB_TAG}="),
         escape_tag(lab),
-        F.lit(f",{METRIC_INDEX_TAG}="),
-        escape_tag(index),
+        *([] if index is None else [F.lit(f",{METRIC_INDEX_TAG}="), escape_tag(index)]),
         F.lit(" value=1 "),
         epoch_ns(ms).cast("string"),
     )

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lensmeter.functions.job_text_sql import ALL_LAYER_JOBS_SQL, HISTORY_JOBS_SQL
+from lensmeter.functions.job_text_sql import ALL_LAYER_JOBS_SQL, HISTORY_JOBS_SQL, INDEX_BAND_SQL
+from lensmeter.functions.prescriptions import index_band, max_meridian
 from lensmeter.sources import jobs as job_sources
 from lensmeter.sources.jobs import power_keys
 
@@ -39,6 +40,9 @@ LAB_LEADERBOARD_SQL = f"""SELECT n_index, rank, lab, count FROM (
   FROM ({INDEX_DISTRIBUTION_SQL})) WHERE rank <= 11"""
 LAB_INDEX_MIX_SQL = f"""SELECT lab, n_index, count, count / sum(count) OVER (PARTITION BY lab) AS share
 FROM ({INDEX_DISTRIBUTION_SQL})"""
+LAB_POWER_BAND_MIX_SQL = f"""SELECT lab, derived_index, count, count / sum(count) OVER (PARTITION BY lab) AS share
+FROM (SELECT lab_id AS lab, {INDEX_BAND_SQL} AS derived_index, count(*)::BIGINT AS count
+      FROM {HISTORY_JOBS_SQL} GROUP BY ALL)"""
 SORTED_POWER_VIEW_SQL = f"""SELECT meridian, n_index, lab, count, rank() OVER (ORDER BY count DESC)::BIGINT AS rank
 FROM ({POWER_DISTRIBUTION_SQL})"""
 
@@ -71,33 +75,32 @@ def index_distribution(spark: SparkSession, root: str) -> DataFrame:
 REPLAY_SUFFIX = "_r"
 
 
-def replayed_segments(spark: SparkSession, root: str) -> list[str]:
-    """Labels of replayed history segments: ending in the replay suffix, with the original present.
-
-    One value per segment, so the list is bounded by the number of segments.
-    """
-    segments = job_sources.tables.read_table(spark, root, "master_lines").select("segment").distinct()
-    labels = {r.segment for r in segments.collect()}
-    return sorted(x for x in labels if x.endswith(REPLAY_SUFFIX) and x[: -len(REPLAY_SUFFIX)] in labels)
+def replayed_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Labels (``segment``) of replayed history segments: ending in the replay suffix, with the original present."""
+    labels = job_sources.tables.read_table(spark, root, "master_lines").select("segment").distinct()
+    copies = labels.select(F.concat("segment", F.lit(REPLAY_SUFFIX)).alias("segment"))
+    return labels.where(F.col("segment").endswith(REPLAY_SUFFIX)).join(copies, "segment", "left_semi")
 
 
 def power_distribution_without_replays(spark: SparkSession, root: str) -> DataFrame:
     """History power view with each replayed segment left out, so a copied-in segment counts once.
 
-    The replayed labels become a plain ``segment`` predicate, which Spark
-    pushes into the scan.
+    Jobs are counted per segment first, so the join that leaves out the
+    replays sees counts, not jobs.
     """
-    replays = replayed_segments(spark, root)
-    jobs = job_sources.history_jobs(spark, root)
-    if replays:
-        jobs = jobs.where(~F.col("segment").isin(replays))
-    return power_counts(jobs)
+    jobs = job_sources.history_jobs(spark, root).select(
+        "segment", max_meridian("sph", "cyl").alias("meridian"), F.col("index").alias("n_index"), F.col("lab_id").alias("lab")
+    )
+    counts = jobs.groupBy("segment", *POWER_KEY).agg(F.count(F.lit(1)).alias("count"))
+    kept = counts.join(replayed_segments(spark, root), "segment", "left_anti")
+    return kept.groupBy(*POWER_KEY).agg(F.sum("count").cast("bigint").alias("count"))
 
 
 def index_by_power(spark: SparkSession, root: str) -> DataFrame:
     """All-layer jobs per (meridian, n_index), every lab together."""
-    jobs = job_sources.all_layer_jobs(spark, root, ["lab_id", "index", "sph", "cyl"])
-    return power_counts(jobs).groupBy("meridian", "n_index").agg(F.sum("count").cast("bigint").alias("count"))
+    jobs = job_sources.all_layer_jobs(spark, root, ["index", "sph", "cyl"])
+    keyed = jobs.select(max_meridian("sph", "cyl").alias("meridian"), F.col("index").alias("n_index"))
+    return keyed.groupBy("meridian", "n_index").agg(F.count(F.lit(1)).alias("count"))
 
 
 def view_lookup(view: DataFrame, key: dict) -> DataFrame:
@@ -176,12 +179,27 @@ def lab_leaderboard(spark: SparkSession, root: str, n: int = 11) -> DataFrame:
     return ranked_within(index_distribution(spark, root), "n_index", n)
 
 
-def lab_index_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Each lab's history jobs per stored index, with the share of the lab's total.
+def with_lab_share(view: DataFrame, item: str) -> DataFrame:
+    """``lab``, ``item``, ``count`` and the share of each count in its lab's total.
 
-    The lab total is a window sum over the index view (a handful of rows per
+    The lab total is a window sum over the view (a handful of rows per
     lab), so the view is computed once and not joined with itself.
     """
-    view = index_distribution(spark, root)
     lab_total = F.sum("count").over(Window.partitionBy("lab"))
-    return view.select("lab", "n_index", "count", (F.col("count") / lab_total).cast("double").alias("share"))
+    return view.select("lab", item, "count", (F.col("count") / lab_total).cast("double").alias("share"))
+
+
+def lab_index_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each lab's history jobs per stored index, with the share of the lab's total."""
+    return with_lab_share(index_distribution(spark, root), "n_index")
+
+
+def lab_power_band_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each lab's history jobs per power band, with the share of the lab's total.
+
+    The band is derived from the prescription alone, so it also compares labs
+    that store their indexes differently.
+    """
+    jobs = job_sources.history_jobs(spark, root)
+    bands = jobs.select(F.col("lab_id").alias("lab"), index_band(max_meridian("sph", "cyl")).alias("derived_index"))
+    return with_lab_share(bands.groupBy("lab", "derived_index").agg(F.count(F.lit(1)).alias("count")), "derived_index")

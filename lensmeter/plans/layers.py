@@ -174,6 +174,12 @@ class LayerStore:
             out = out.unionByName(p)
         return out
 
+    def in_base_history(self, label: str) -> bool:
+        """Whether the base history has a segment ``label``."""
+        if not self.base_history:
+            return False
+        return not self.history_lines([]).where(F.col("segment") == F.lit(label)).isEmpty()
+
     def own_staged_lines(self, batches: list[int]) -> DataFrame:
         """Lines of this system's staged batches ``batches``: ``batch_id, line``."""
         if not batches:
@@ -219,21 +225,20 @@ class LayerStore:
         return self.spark.read.parquet(f"{self.root}/views/{view}/v={cur['version']}")
 
 
-def _segment_label(files: Files, history_dir: str, taken: set[str]) -> str:
+def _segment_label(store: LayerStore) -> str:
+    """A label from the current time that no segment has, here or in the base history."""
     label = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     candidate, n = label, 1
-    while candidate in taken or files.exists(f"{history_dir}/segment={candidate}"):
+    while store.files.exists(f"{store.history_dir}/segment={candidate}") or store.in_base_history(candidate):
         candidate = f"{label}_{n}"
         n += 1
     return candidate
 
 
-def compact(store: LayerStore, through_batch: int | None = None, reserved_labels: set[str] | None = None) -> str | None:
+def compact(store: LayerStore, through_batch: int | None = None) -> str | None:
     """Move every completed, not yet absorbed staged batch into one new history segment.
 
     Returns the new segment label, or None when there was nothing to move.
-    ``reserved_labels`` are labels the new segment must not take (for
-    instance those of a base history table).
     """
     own_absorbed, base_absorbed = store.absorbed()
     own = [b for b in store.completed_batches() if b not in own_absorbed]
@@ -256,12 +261,12 @@ def compact(store: LayerStore, through_batch: int | None = None, reserved_labels
     tmp = f"{store.history_dir}/_tmp-{uuid.uuid4().hex}"
     lines.repartition(n_files).write.mode("errorifexists").parquet(tmp)
     store.files.write_json(f"{tmp}/_absorbed.json", {"batches": own, "base_batches": base})
-    label = _segment_label(store.files, store.history_dir, reserved_labels or set())
+    label = _segment_label(store)
     store.files.commit_folder(tmp, f"{store.history_dir}/segment={label}")
     return label
 
 
-def refresh(store: LayerStore, reserved_labels: set[str] | None = None, incremental: bool = False) -> DataFrame:
+def refresh(store: LayerStore, incremental: bool = False) -> DataFrame:
     """Absorb staged batches, count the history and publish new batch views.
 
     By default the whole history is recounted.  With ``incremental`` the
@@ -269,14 +274,14 @@ def refresh(store: LayerStore, reserved_labels: set[str] | None = None, incremen
     does not include yet (the history is append-only and counts add up), so
     a refresh costs the size of what arrived, not of the whole history.
     Either way the snapshot records the segments it includes and the highest
-    own micro-batch it covers; the speed layer serves only completed batches
+    own micro-batch and base staged batch it covers; the speed layer serves only completed batches
     above it.
     """
-    compact(store, reserved_labels=reserved_labels)
+    compact(store)
     manifests = store.manifests()
     labels = store.segments(manifests)
     covered_segments = sorted(set().union(set(), *(LayerStore.originals(label, manifests) for label in labels)))
-    own_absorbed, _ = store.absorbed(labels, manifests)
+    own_absorbed, base_absorbed = store.absorbed(labels, manifests)
     cur = store.current()
     previous = set(cur.get("segments") or []) if cur and cur.get("segments") is not None else None
     if incremental and previous is not None:
@@ -299,15 +304,17 @@ def refresh(store: LayerStore, reserved_labels: set[str] | None = None, incremen
     tmp = f"{store.root}/views/index/_tmp-{uuid.uuid4().hex}"
     index_view.write.mode("errorifexists").parquet(tmp)
     store.files.commit_folder(tmp, f"{store.root}/views/index/v={version}")
-    covered = max(own_absorbed) if own_absorbed else None
-    store.files.publish_pointer(
-        store.views_dir, version, {"covered_through": covered, "segments": covered_segments}
-    )
+    covered = {
+        "covered_through": max(own_absorbed, default=None),
+        "base_covered_through": max(base_absorbed, default=None),
+        "segments": covered_segments,
+    }
+    store.files.publish_pointer(store.views_dir, version, covered)
     return store.snapshot("power")
 
 
 def consolidate_segments(
-    store: LayerStore, reserved_labels: set[str] | None = None, small_bytes: int = TARGET_FILE_BYTES, min_segments: int = 2
+    store: LayerStore, small_bytes: int = TARGET_FILE_BYTES, min_segments: int = 2
 ) -> str | None:
     """Merge small live segments that the published snapshot already covers into one segment.
 
@@ -341,7 +348,7 @@ def consolidate_segments(
     store.files.write_json(
         f"{tmp}/_absorbed.json", {"batches": sorted(batches), "base_batches": sorted(base), "replaces": small}
     )
-    label = _segment_label(store.files, store.history_dir, reserved_labels or set())
+    label = _segment_label(store)
     store.files.commit_folder(tmp, f"{store.history_dir}/segment={label}")
     return label
 

@@ -10,6 +10,7 @@ wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lensmeter.functions.job_text_sql import HISTORY_JOBS_SQL, MESSAGE_JOBS_SQL, STAGED_JOBS_SQL
 from lensmeter.operators.views import POWER_KEY, power_counts
@@ -36,30 +37,21 @@ def open_store(spark: SparkSession, root: str, name: str) -> LayerStore:
     )
 
 
-def base_segment_labels(store: LayerStore) -> set[str]:
-    """Segment labels of the base history (one value per segment)."""
-    if not store.base_history:
-        return set()
-    rows = store.spark.read.parquet(store.base_history).select("segment").distinct().collect()
-    return {r.segment for r in rows}
-
-
 def compact_staged_batches(spark: SparkSession, root: str) -> DataFrame:
     """Move all staged lines into one new history segment; return the history read back.
 
     The compaction runs twice to show that a rerun adds nothing.
     """
     store = open_store(spark, root, "compact_staged_batches")
-    reserved = base_segment_labels(store)
-    layers.compact(store, reserved_labels=reserved)
-    layers.compact(store, reserved_labels=reserved)
+    layers.compact(store)
+    layers.compact(store)
     return store.history_lines()
 
 
 def batch_layer_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Absorb staged batches, recount the history and return the published power view."""
     store = open_store(spark, root, "batch_layer_refresh")
-    return layers.refresh(store, reserved_labels=base_segment_labels(store))
+    return layers.refresh(store)
 
 
 def run_speed_layer(store: LayerStore, root: str, max_files_per_trigger: int | None = None) -> None:
@@ -90,10 +82,17 @@ def speed_index_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_batch_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Power counts of each micro-batch of the job stream, with its batch id."""
+    """Power and index counts of each micro-batch of the job stream, with its batch id.
+
+    ``view`` tells the two apart; index counts have no ``meridian``.  Each file of the
+    stored topic is a micro-batch here; a service sets a trigger of 120 seconds instead.
+    """
     store = open_store(spark, root, "stream_batch_counts")
-    run_speed_layer(store, root)
-    return store.deltas("power", None)
+    run_speed_layer(store, root, max_files_per_trigger=1)
+    columns = ["batch_id", "view", *POWER_KEY, "count"]
+    power = store.deltas("power", None).withColumn("view", F.lit("power"))
+    index = store.deltas("index", None).withColumns({"view": F.lit("index"), "meridian": F.lit(None).cast("double")})
+    return power.select(columns).unionByName(index.select(columns))
 
 
 def serving_total_view(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +104,7 @@ def serving_total_view(spark: SparkSession, root: str) -> DataFrame:
     the last published version is returned.
     """
     store = open_store(spark, root, "serving_total_view")
-    layers.refresh(store, reserved_labels=base_segment_labels(store))
+    layers.refresh(store)
     layers.publish_served(store)
 
     def on_progress(batch_id: int, step: str) -> None:
@@ -123,8 +122,8 @@ def run_system(
     trigger: dict | None = None,
     refresh_every_s: float = 60.0,
     should_stop=None,
-    reserved_labels: set[str] | None = None,
     consolidate_over: int = 20,
+    view: str = "power",
 ) -> DataFrame:
     """Run speed, batch and serving layers together from one call; return the final served total.
 
@@ -137,30 +136,30 @@ def run_system(
     ends or ``should_stop()`` returns true; then one refresh recounts the
     whole history and the total is published once more.  When more than
     ``consolidate_over`` small segments have piled up, the ones the snapshot
-    covers are merged into one.  Every layer keeps
+    covers are merged into one.  ``view`` is the total to serve: ``"power"`` or ``"index"``.  Every layer keeps
     its state under ``store.root`` and resumes from it after a stop.
     """
 
     def on_progress(batch_id: int, step: str) -> None:
         if step == "complete":
-            layers.publish_served(store)
+            layers.publish_served(store, view)
 
     query = speed_layer.start_speed_layer(store, messages, trigger, on_progress)
     try:
         while query.isActive and not (should_stop is not None and should_stop()):
-            layers.refresh(store, reserved_labels=reserved_labels, incremental=True)
-            layers.publish_served(store)
+            layers.refresh(store, incremental=True)
+            layers.publish_served(store, view)
             if len(store.segments()) > consolidate_over:
-                layers.consolidate_segments(store, reserved_labels=reserved_labels)
+                layers.consolidate_segments(store)
             query.awaitTermination(refresh_every_s)
     finally:
         if query.isActive:
             query.stop()
     if query.exception():
         raise query.exception()
-    layers.refresh(store, reserved_labels=reserved_labels)
-    layers.publish_served(store)
-    return layers.served(store)
+    layers.refresh(store)
+    layers.publish_served(store, view)
+    return layers.served(store, view)
 
 
 def serving_system_run(spark: SparkSession, root: str, refresh_every_s: float = 5.0) -> DataFrame:
@@ -171,7 +170,14 @@ def serving_system_run(spark: SparkSession, root: str, refresh_every_s: float =
     """
     store = open_store(spark, root, "serving_system_run")
     messages = table_stream(spark, root, "job_messages", 1)
-    return run_system(store, messages, refresh_every_s=refresh_every_s, reserved_labels=base_segment_labels(store))
+    return run_system(store, messages, refresh_every_s=refresh_every_s)
+
+
+def serving_index_system_run(spark: SparkSession, root: str, refresh_every_s: float = 5.0) -> DataFrame:
+    """Run all layers together as :func:`serving_system_run` does; return the served index total."""
+    store = open_store(spark, root, "serving_index_system_run")
+    messages = table_stream(spark, root, "job_messages", 1)
+    return run_system(store, messages, refresh_every_s=refresh_every_s, view="index")
 
 
 def upsert_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -211,15 +217,14 @@ def job_line_rejects(spark: SparkSession, root: str, strict: bool = False) -> Da
 def metric_line_export(spark: SparkSession, root: str, sender=None) -> DataFrame:
     """Export one metric line per enriched raw event; return the lines with their message ids.
 
-    The lines go to text files for the production store (and to ``sender``
-    in chunks when given); a table of the lines keyed by message id is kept
-    beside them and read back as the result.
+    The lines are computed once, into a table keyed by message id.  From there they go to
+    text files for the production store (and to ``sender`` in chunks when given).
     """
-    lines = messages.metric_line_export(spark, root)
     folder = new_run_dir(spark, "metric_lines")
+    messages.metric_line_export(spark, root).write.mode("errorifexists").parquet(f"{folder}/by_message")
+    lines = spark.read.parquet(f"{folder}/by_message")
     export_metric_lines(lines, f"{folder}/text", sender)
-    lines.write.mode("errorifexists").parquet(f"{folder}/by_message")
-    return spark.read.parquet(f"{folder}/by_message")
+    return lines
 
 
 def micro_batch_preview(spark: SparkSession, root: str, rows: int = 10) -> DataFrame:

@@ -60,13 +60,16 @@ def start_raw_event_etl(
 ):
     """Start the raw-event ETL stream; outputs and checkpoint live under ``folder``."""
     files = Files(messages.sparkSession)
-    distinct = drop_redeliveries(messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text")))
+    # Decoded first, so that only invalid messages carry their text through the de-duplication.
+    texts = messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text"))
+    events = decode_raw_events(texts, "text").withColumn("text", F.when(~F.col("valid"), F.col("text")))
+    distinct = drop_redeliveries(events)
 
     def write(df: DataFrame, epoch_id: int) -> None:
         b = int(epoch_id)
         if is_complete(df, files, f"{folder}/batches/{b}.json"):
             return
-        decoded = decode_raw_events(df.drop("msg_time"), "text", [*MESSAGE_ID, "text"]).persist()
+        decoded = df.persist()
         try:
             if decoded.isEmpty():
                 return
@@ -97,6 +100,47 @@ def start_raw_event_etl(
     )
 
 
+def start_lab_metric_lines(
+    messages: DataFrame,
+    folder: str,
+    trigger: dict | None = None,
+    metric_sender: Callable[[list[str]], None] | None = None,
+    chunk_size: int = 5000,
+):
+    """Stream one metric line, tagged by lab only, for every raw event with a time and a lab.
+
+    The prescription may be missing or unusable.  Lines are kept by message id under ``folder`` and,
+    with ``metric_sender`` set, handed to it in chunks per partition.
+    """
+    files = Files(messages.sparkSession)
+    texts = messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text"))
+    events = decode_raw_events(texts, "text", [*MESSAGE_ID, "msg_time"]).where(
+        ~F.col("unparsable") & F.col("timestamp").isNotNull() & F.col("lab_id").isNotNull()
+    )
+    lines = drop_redeliveries(events.select(*MESSAGE_ID, "msg_time", metric_line(index=None).alias("line")))
+
+    def write(df: DataFrame, epoch_id: int) -> None:
+        b = int(epoch_id)
+        if is_complete(df, files, f"{folder}/batches/{b}.json"):
+            return
+        df.drop("msg_time").write.mode("overwrite").parquet(f"{folder}/lines/batch_id={b}")
+        if metric_sender is not None:
+            send_in_chunks(df.sparkSession.read.parquet(f"{folder}/lines/batch_id={b}").select("line"), metric_sender, chunk_size)
+        files.write_json(f"{folder}/batches/{b}.json", {"epoch": b, "query": stream_id(df)})
+
+    return (
+        lines.writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def lab_metric_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lab metric lines of the completed micro-batches, by message id."""
+    return _read_batches(spark, folder, "lines", "topic string, partition int, offset bigint, line string")
+
+
 def enriched_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched jobs of the completed ETL micro-batches."""
     return _read_batches(spark, folder, "enriched", ENRICHED_SCHEMA)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lensmeter.functions.job_text import decode_raw_events, utf8_text
-from lensmeter.functions.times import MS_PER_MINUTE, timestamp_of
+from lensmeter.functions.times import MS_PER_MINUTE, bucket_start, timestamp_of
 from lensmeter.operators.monitoring import SHARE_THRESHOLD, fold_small_shares
 from lensmeter.operators.views import ranked_within
 from lensmeter.sources.tables import MESSAGE_ID
@@ -31,13 +31,11 @@ BUCKET = "10 minutes"
 
 
 def raw_event_times(messages: DataFrame) -> DataFrame:
-    """Distinct valid raw events of a message stream: ``lab`` and ``event_time``."""
+    """Distinct valid raw events of a message stream: ``lab`` and ``timestamp`` (epoch milliseconds)."""
     decoded = decode_raw_events(
         messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text")), "text", [*MESSAGE_ID, "msg_time"]
     ).where("valid").drop("valid", "unparsable")
-    return drop_redeliveries(decoded).select(
-        F.col("lab_id").alias("lab"), timestamp_of("timestamp").alias("event_time")
-    )
+    return drop_redeliveries(decoded).select(F.col("lab_id").alias("lab"), "timestamp")
 
 
 def distinct_jobs(messages: DataFrame) -> DataFrame:
@@ -99,11 +97,13 @@ def current_view(spark: SparkSession, folder: str, keys: list[str], schema: str
 
 
 def production_counts(messages: DataFrame) -> DataFrame:
-    """Streaming count of distinct raw events per lab per 10-minute event-time bucket."""
-    events = raw_event_times(messages)
-    return events.groupBy(F.window("event_time", BUCKET), "lab").agg(F.count(F.lit(1)).alias("count")).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "lab", "count"
-    )
+    """Streaming count of distinct raw events per lab per 10-minute event-time bucket.
+
+    Events timed outside the years 1 to 9999 count in a bucket without a start.
+    """
+    start = bucket_start("timestamp", 10 * MS_PER_MINUTE).alias("window_start")
+    counts = raw_event_times(messages).groupBy(start, "lab").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {BUCKET}")).alias("window_end"), "lab", "count")
 
 
 def run_stream_production(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:

@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from lensmeter.functions.job_text_sql import MESSAGE_JOBS_SQL, enriched_raw_events_sql
+from lensmeter.functions.job_text_sql import (
+    DISTINCT_MESSAGES_SQL,
+    MESSAGE_JOBS_SQL,
+    decoded_raw_events_sql,
+    enriched_raw_events_sql,
+)
 from lensmeter.operators.monitoring import ENRICH_RAW_EVENTS_SQL, PRODUCTION_SHARE_SQL
 from lensmeter.plans.system_jobs import open_store
 from lensmeter.storage import new_run_dir
@@ -35,6 +40,13 @@ def raw_event_etl(spark: SparkSession, root: str) -> DataFrame:
     return etl.enriched_jobs(spark, folder)
 
 
+def stream_lab_metric_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every raw event with a time and a lab into a metric line tagged by lab only."""
+    folder = new_run_dir(spark, "stream_lab_metric_lines")
+    etl.start_lab_metric_lines(table_stream(spark, root, "raw_messages"), folder).awaitTermination()
+    return etl.lab_metric_lines(spark, folder)
+
+
 def raw_message_log(spark: SparkSession, root: str) -> DataFrame:
     """Consume the raw topic from the earliest offset, keeping each message once as text."""
     folder = new_run_dir(spark, "raw_message_log")
@@ -110,6 +122,11 @@ def stream_restart_recovery(
 
 
 # The same results stated in SQL (DuckDB), for the streams whose final result is fixed.
+STREAM_LAB_METRIC_LINES_SQL = f"""SELECT topic, "partition", "offset",
+  'total_production,lab_id=' || regexp_replace(lab_id, '([,= ])', '\\\\\\1', 'g')
+  || ' value=1 ' || CAST(CAST("timestamp" AS HUGEINT) * 1000000 AS VARCHAR) AS line
+FROM {decoded_raw_events_sql(DISTINCT_MESSAGES_SQL.format(table="raw_messages"), "text", 'topic, "partition", "offset"')}
+WHERE NOT unparsable AND "timestamp" IS NOT NULL AND lab_id IS NOT NULL"""
 RAW_EVENT_ETL_SQL = ENRICH_RAW_EVENTS_SQL
 STREAM_RESTART_RECOVERY_SQL = f"""SELECT meridian, "index" AS n_index, lab_id AS lab, count(*)::BIGINT AS count
 FROM {MESSAGE_JOBS_SQL} GROUP BY ALL"""

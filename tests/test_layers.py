@@ -4,7 +4,7 @@ import time
 from pyspark.sql import functions as F
 
 from lensmeter.operators.views import power_counts
-from lensmeter.plans import layers
+from lensmeter.plans import layers, system_jobs
 from lensmeter.plans.count_store import CountStore
 from lensmeter.plans.layers import LayerStore
 from lensmeter.sources import jobs as job_sources
@@ -29,7 +29,7 @@ def test_compaction_moves_every_part_file_once(spark, scratch):
     _, store = base_store(spark, scratch)
     # A folder left by a compaction that crashed before its commit must be ignored.
     spark.createDataFrame([("left over",)], "line string").write.parquet(f"{store.history_dir}/_tmp-crashed")
-    label = layers.compact(store, reserved_labels={"20260101_000000"})
+    label = layers.compact(store)
     assert label and label != "20260101_000000"
     assert layers.compact(store) is None
     got = rows(store.history_lines(), "segment", "line")
@@ -45,6 +45,14 @@ def test_refresh_publishes_snapshot_and_is_repeatable(spark, scratch):
     assert first == second
     assert sum(r[3] for r in first) == 1 + 12
     assert store.current()["version"] == 2
+    assert store.current()["covered_through"] is None and store.current()["base_covered_through"] == 2
+
+
+def copied_tables(spark, root, folder):
+    """Copies the history and the staging area of ``root`` beside the topic in ``folder``."""
+    for name in ("master_lines", "staged_lines"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    return folder
 
 
 def write_message_files(spark, folder, parts):
@@ -241,3 +249,18 @@ def test_consolidating_segments_keeps_counts_exact(spark, scratch):
     assert rows(layers.refresh(store), "meridian", "n_index", "lab", "count") == expected
     assert layers.consolidate_segments(store) is None
     assert store.absorbed() == (set(), {1, 2})
+
+
+def test_batch_counts_and_index_total_of_a_running_system(spark, scratch):
+    values = [job_line(5000 + i, "L%d" % (i % 2), 2.0, -0.25, "1.6") for i in range(6)]
+    msgs = messages("jobs", values)
+    root = write_tables(spark, scratch + "/tables", master=HIST, staged=STAGED)
+    folder = scratch + "/topic"
+    write_message_files(spark, folder + "/job_messages.parquet", [msgs[:1], msgs[1:3], msgs[3:]])
+    counts = system_jobs.stream_batch_counts(spark, copied_tables(spark, root, folder))
+    per_batch = counts.groupBy("batch_id", "view").agg(F.sum("count").alias("jobs"))
+    assert [r[1:] for r in rows(per_batch, "batch_id", "view", "jobs")] == [
+        ("index", 1), ("power", 1), ("index", 2), ("power", 2), ("index", 3), ("power", 3)]
+    total = system_jobs.serving_index_system_run(spark, folder)
+    assert rows(total, "n_index", "lab", "count") == [
+        ("1.5", "A", 1), ("1.53", "A", 6), ("1.53", "B", 6), ("1.6", "L0", 3), ("1.6", "L1", 3)]

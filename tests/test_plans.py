@@ -32,6 +32,17 @@ def test_batch_bound_reaches_the_scan(spark, data_dir, scratch):
     assert "PartitionFilters: [isnotnull(batch_id" in p and "(batch_id" in p
 
 
+def test_cutover_bound_reaches_the_scan(spark, data_dir):
+    p = plan(merges.speed_view_cutover(spark, os.path.join(data_dir, "sf0.001")))
+    assert "GreaterThanOrEqual(msg_time,2026-02-03" in p
+
+
+def test_index_by_power_groups_once(spark, data_dir):
+    df = views.index_by_power(spark, os.path.join(data_dir, "sf0.001"))
+    logical = df._jdf.queryExecution().optimizedPlan().toString()
+    assert logical.count("Aggregate [") == 2  # the counts, and the distinct messages below them
+
+
 def test_history_scan_reads_only_needed_columns(spark, data_dir):
     p = plan(views.power_distribution(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<line:string>" in p

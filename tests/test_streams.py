@@ -43,6 +43,24 @@ def test_raw_event_etl_matches_batch_enrichment(spark, scratch):
     assert len(metrics) == 10 and all(r.value.startswith("total_production,lab_id=Lab\\ ") for r in metrics)
 
 
+def test_lab_metric_lines_need_a_time_and_a_lab_only(spark, scratch):
+    # Made-up raw events: no prescription, one of the wrong type, no lab, and text that is cut off.
+    values = ['{"timestamp": 5, "lab_id": "A, B"}', '{"timestamp": 6, "lab_id": "C", "sph": "x", "cyl": null}',
+              '{"timestamp": 7}', '{"timestamp": 8, "lab_id": "D"']
+    msgs = messages("raw", values, repeat={0})
+    stream = message_files(spark, scratch + "/topic", [msgs[:1], msgs[1:], msgs[:1]])
+    etl.start_lab_metric_lines(stream, scratch + "/lines").awaitTermination()
+    assert rows(etl.lab_metric_lines(spark, scratch + "/lines"), "offset", "line") == [
+        (0, "total_production,lab_id=A\\,\\ B value=1 5000000"), (1, "total_production,lab_id=C value=1 6000000")]
+
+
+def test_events_of_unusable_times_still_count(spark, scratch):
+    msgs = messages("raw", [raw_line(BASE, "A"), raw_line(BASE * 1_000_000, "A"), raw_line(BASE * 1_000_000, "A")])
+    stream = message_files(spark, scratch + "/topic", [msgs[:2], msgs[2:]])
+    got = live_views.run_stream_production(spark, stream, scratch + "/p").collect()
+    assert {r.window_start and r.window_start.timestamp() * 1000: r["count"] for r in got} == {BASE: 1, None: 2}
+
+
 def test_live_views_match_batch(spark, scratch):
     msgs = messages("raw", raw_values(), repeat={0, 4})
     root = write_tables(spark, scratch + "/tables", raw_messages=msgs)

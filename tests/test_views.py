@@ -108,7 +108,7 @@ def test_replayed_segments_count_once(spark, scratch):
     master = ([("20260101_000000", x) for x in lines] + [("20260101_000000_r", x) for x in lines]
               + [("20260102_000000_r", lines[0])])  # a replay label without its original stays
     root = write_tables(spark, scratch, master=master)
-    assert views.replayed_segments(spark, root) == ["20260101_000000_r"]
+    assert rows(views.replayed_segments(spark, root), "segment") == [("20260101_000000_r",)]
     assert rows(views.power_distribution_without_replays(spark, root), "lab", "count") == [("A", 3)]
     assert rows(views.power_distribution(spark, root), "lab", "count") == [("A", 5)]
 
