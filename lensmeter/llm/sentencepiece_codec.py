@@ -215,7 +215,9 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Ids of every document, and whether decoding them gives its text back.
 
     The ids are written before they are decoded, so a task never holds an encoder and a decoder at once.
+    Texts are compared by their SHA-256 digests, which take their place in what is written.
     """
     docs = table(spark, tables, "documents").select("doc_id", "text")
-    both = decode(written(encode(docs, default_model()), "encoded-documents"), default_model())
-    return both.select("doc_id", F.size("ids").alias("n_tokens"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    encoded = encode(docs, default_model()).select("doc_id", "ids", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    both = decode(written(encoded, "encoded-documents"), default_model())
+    return both.select("doc_id", F.size("ids").alias("n_tokens"), "ids", (F.sha2("decoded", 256) == F.col("digest")).alias("restored"))
