@@ -7,20 +7,22 @@ neighbouring strings mostly share one; equal strings have equal keys wherever th
 1. Runs of strings with a common key form short pieces.  Two filters of bounded size mark the keys that
    occur in two documents, and those that come with different pieces.  They may mark too many keys but never miss one.
    Where a repeated key always has the same piece, the least document of the key settles it.
-2. Every task sorts the other repeated pieces into Burrows-Wheeler transforms (shards), one for each range of keys.
-3. For each range, the transforms of all tasks are merged by refining their interleaving: each round sorts
+2. The other repeated pieces go to ranges of keys.  Each range sorts its distinct pieces into
+   Burrows-Wheeler transforms (shards) of bounded size.
+3. The shards of a range are merged by refining their interleaving: each round sorts
    it by one more character, without sorting suffixes again.  Rows that still lie
    in one interval after ``length`` rounds share a prefix of that length: a repeated string.
-4. The least document of every interval goes back to the pieces, and from there to the documents.
+4. Which strings of a piece stand in an earlier document goes back to the task's places of the piece.
 
-Equal pieces of a task are sent once, so a passage that stands in a third of all documents adds no more
-than one piece per task to its range.  Null and empty texts and those under ``length`` bytes stay as they are.  Rows
+Of equal pieces in one task only those of the least document wait for an answer; the others are removed at
+once.  A passage that stands in a third of all documents thus adds a few pieces per task to its range.  Null and empty texts and those under ``length`` bytes stay as they are.  Rows
 that repeat an id count as the same document.  Documents without an id stay as they are and count for no other.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,9 +37,12 @@ LENGTH = 50
 #: A key is the least hash of the 24-byte parts of a string.
 PART = 24
 PARTS = LENGTH - PART + 1
-#: Bytes that are hashed at a time, and pieces that a task sorts at a time.
+#: Bytes that are hashed at a time, pieces that a task gathers at a time, and pieces of a shard.
 STEP = 1 << 20
 POOL = 400_000
+SHARD = 1024
+#: Bytes of a piece's digest that are compared.
+DIGEST = 6
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -183,12 +188,16 @@ def _key_filters(docs: DataFrame, range_bits: int, filter_bits: int) -> bytes:
             key, digest = key[chosen], digest[chosen]
             part = (key >> (np.uint64(64) - low)).astype(np.int64)
             short = (key << low >> np.uint64(32)).astype("<u4")
-            cuts = np.searchsorted(part, np.arange((1 << range_bits) + 1))
-            rows = [(i, short[a:b].tobytes(), digest[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            digest = digest.view(np.uint8).reshape(-1, 8)[:, :DIGEST]
+            present, cuts = np.unique(part, return_index=True)
+            rows = [(i, short[a:b].tobytes(), digest[a:b].tobytes()) for i, a, b in zip(present.tolist(), cuts, np.append(cuts[1:], len(part)))]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "keys", "digests"])
 
     def marked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys, digests = np.frombuffer(b"".join(rows["keys"]), "<u4"), np.frombuffer(b"".join(rows["digests"]), "<u8")
+        keys = np.frombuffer(b"".join(rows["keys"]), "<u4")
+        digests = np.zeros((len(keys), 8), np.uint8)
+        digests[:, :DIGEST] = np.frombuffer(b"".join(rows["digests"]), np.uint8).reshape(-1, DIGEST)
+        digests = digests.view("<u8").ravel()
         order = np.argsort(keys)
         keys, digests = keys[order], digests[order]
         bits = np.zeros((1 << (filter_bits - range_bits), 2), bool)
@@ -205,6 +214,43 @@ def _key_filters(docs: DataFrame, range_bits: int, filter_bits: int) -> bytes:
     return bytes(out)
 
 
+def waiting_uses(uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Splits uses (rows: piece, document, start, size) into those of each piece's least document, by piece, and the others."""
+    uses = uses[:, np.lexsort((uses[1], uses[0].view(np.uint64)))]
+    fresh = np.append(True, uses[0, 1:] != uses[0, :-1])[: uses.shape[1]]
+    own = uses[1] == uses[1, fresh][np.cumsum(fresh) - 1]
+    return uses[:, own], uses[:, ~own]
+
+
+def answers(texts: list[bytes], documents: np.ndarray) -> np.ndarray:
+    """For each piece and its document: the nearest and the farthest string, counted back from the last one of the
+    piece, that stands in a smaller document; the first exceeds the second where there is none."""
+    number: dict[bytes, int] = {}
+    numbers = np.array([number.setdefault(t, len(number)) for t in texts])
+    distinct = list(number)
+    least = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(least, numbers, documents)
+    lots = range(0, len(distinct), SHARD)
+    shards = [transform(distinct[at : at + SHARD]) for at in lots]
+    found = least_documents([(symbols, least[at + order]) for at, (symbols, order) in zip(lots, shards)])
+    steps = np.empty((PARTS, len(distinct)), np.int64)
+    for at, (_, order), rows in zip(lots, shards, found):
+        steps[:, at + order] = rows
+    hit = steps[:, numbers] < documents
+    return np.where(hit.any(axis=0), [hit.argmax(axis=0), PARTS - 1 - hit[::-1].argmax(axis=0)], [[1], [0]]).astype(np.uint8)
+
+
+def joined_ranges(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    """One row for each document, with its ranges joined where they meet."""
+    order = np.lexsort((start, doc))
+    doc, start, end = doc[order], start[order], end[order]
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])))
+    bounds = np.stack([start[first], np.maximum.reduceat(end, first)], axis=1)
+    own = np.flatnonzero(np.append(True, doc[first][1:] != doc[first][:-1]))
+    lists = pa.ListArray.from_arrays(np.append(own * 2, bounds.size).astype(np.int32), pa.array(bounds.ravel().astype(np.int32)))
+    return pa.RecordBatch.from_arrays([pa.array(doc[first][own]), lists], ["doc_id", "ranges"])
+
+
 def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter_bits: int = 29) -> DataFrame:
     """``doc_id`` and ``ranges`` (starts and ends in bytes, in turn) of what repeats from documents with smaller ids.
 
@@ -216,36 +262,32 @@ def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter
     filter_bits = max(range_bits + 3, min(most_filter_bits, (total // 4).bit_length()))
     sent = docs.sparkSession.sparkContext.broadcast(_key_filters(docs, range_bits, filter_bits))
 
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.frombuffer(sent.value, np.uint8)
-        held: dict[int, dict[bytes, list]] = {}
-        plain: list[np.ndarray] = []
-        count = 0
+        texts: dict[bytes, int] = {}
+        plain, mixed = [np.zeros((4, 0), np.int64)], [np.zeros((4, 0), np.int64)]
 
         def flush() -> Iterator[pa.RecordBatch]:
-            nonlocal count
-            settled = np.concatenate(plain, axis=1) if plain else np.zeros((4, 0), np.int64)
-            settled = settled[:, np.argsort(settled[0].view(np.uint64))]
-            cuts = np.searchsorted(settled[0].view(np.uint64) >> np.uint64(64 - range_bits), np.arange((1 << range_bits) + 1))
-            for part in range(1 << range_bits):
-                key, *use = settled[:, cuts[part] : cuts[part + 1]]
-                pieces = held.get(part, {})
-                if not len(key) and not pieces:
-                    continue
-                first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
-                key_documents = np.minimum.reduceat(use[0], first) if len(key) else key
-                symbols, order = transform(texts := list(pieces)) if pieces else (np.zeros(0, np.uint8), [])
-                uses = [pieces[texts[i]] for i in order]
-                documents = np.array([min(d for d, _ in u) for u in uses], "<i8")
-                numbers = np.repeat(np.arange(len(uses)), [len(u) for u in uses]).astype("<i4")
-                flat = np.array([x for u in uses for x in u], "<i8")
-                sizes = np.array([len(texts[i]) for i in order], "<i4")
-                key_numbers = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(key)))).astype("<i4")
-                row = [x.tobytes() for x in (symbols, documents, key[first], key_documents, sizes, numbers, flat, key_numbers, np.stack(use))]
-                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (hashlib.md5(b"".join(row)).hexdigest(), part, *row)], names)
-            held.clear()
-            plain.clear()
-            count = 0
+            (keyed, rest), (lettered, more) = (waiting_uses(np.concatenate(uses, axis=1)) for uses in (plain, mixed))
+            _, doc, start, size = np.concatenate([rest, more], axis=1)
+            if len(doc):
+                yield row(None, documents=doc, starts=start.astype("<i4"), ends=(start + size).astype("<i4"))
+            parts = [(keyed[0].view(np.uint64) >> np.uint64(64 - range_bits)).astype(np.int64), lettered[0] >> 32]
+            distinct = list(texts)
+            for part in np.union1d(*parts).tolist():
+                (a, b), (c, d) = (np.searchsorted(p, [part, part + 1]) for p in parts)
+                piece, doc, start, size = np.concatenate([keyed[:, a:b], lettered[:, c:d]], axis=1)
+                first = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]) | (np.arange(len(piece)) == b - a))
+                keys = piece[first[first < b - a]]
+                letters = b"".join(distinct[i] for i in (piece[first[first >= b - a]] & 0xFFFFFFFF).tolist())
+                counts = np.diff(np.append(first, len(piece))).astype("<i4")
+                yield row(part, keys=keys, letters=letters, documents=doc[first], sizes=size[first].astype(np.uint8), counts=counts, starts=start.astype("<i4"))
+            texts.clear()
+            del plain[1:], mixed[1:]
+
+        def row(part: int | None, **values) -> pa.RecordBatch:
+            filled = [bytes(values[n]) if n in values else None for n in names]
+            return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().bytes]), pa.array([part], pa.int64()), *(pa.array([v], pa.binary()) for v in filled)], ["name", "part", *names])
 
         for batch in batches:
             ids, data, ends = _texts(batch)
@@ -254,62 +296,62 @@ def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter
                 slot = key >> np.uint64(64 - filter_bits)
                 marks = seen[slot >> np.uint64(2)] >> (slot << np.uint64(1) & np.uint64(7)).astype(np.uint8) & 3
                 doc = np.searchsorted(ends, start, "right")
-                at, alone = start - begins[doc], marks == 1
-                plain.append(np.stack([key[alone].view(np.int64), ids[doc[alone]], at[alone], (end - start)[alone]]))
-                mixed = marks > 1
-                part = (key[mixed] >> np.uint64(64 - range_bits)).astype(np.int64)
-                for p, a, b, d, s in zip(part.tolist(), start[mixed].tolist(), end[mixed].tolist(), ids[doc[mixed]].tolist(), at[mixed].tolist()):
-                    held.setdefault(p, {}).setdefault(octets[a:b], []).append((d, s))
-                count += int((marks > 0).sum())
-                if count >= POOL:
+                uses = np.stack([key.view(np.int64), ids[doc], start - begins[doc], end - start])
+                plain.append(uses[:, marks == 1])
+                varied = marks > 1
+                numbers = [texts.setdefault(octets[a:b], len(texts)) for a, b in zip(start[varied].tolist(), end[varied].tolist())]
+                uses = uses[:, varied]
+                uses[0] = (key[varied] >> np.uint64(64 - range_bits)).astype(np.int64) << 32 | np.array(numbers, np.int64)
+                mixed.append(uses)
+                if sum(u.shape[1] for u in plain) + sum(u.shape[1] for u in mixed) >= POOL:
                     yield from flush()
         yield from flush()
 
-    names = ["name", "part", "symbols", "documents", "keys", "key_documents", "sizes", "numbers", "uses", "key_numbers", "key_uses"]
-    schema = "name string, part bigint, " + ", ".join(f"{n} binary" for n in names[2:])
-    built = written(docs.mapInArrow(shards, schema), "passage-shards")
+    names = ["keys", "letters", "documents", "sizes", "counts", "starts", "ends"]
+    built = written(docs.mapInArrow(gathered, "name binary, part bigint, " + ", ".join(f"{n} binary" for n in names)), "passage-pieces")
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("name")
-        with_text = rows[rows["symbols"].str.len() > 0]
-        found = least_documents([(np.frombuffer(s, np.uint8), np.frombuffer(d, "<i8")) for s, d in zip(with_text["symbols"], with_text["documents"])]) if len(with_text) else []
-        steps = dict(zip(with_text["name"], (np.stack(s).astype("<i8").tobytes() for s in found)))
-        keys, documents = (np.frombuffer(b"".join(rows[c]), "<i8") for c in ("keys", "key_documents"))
-        _, number = np.unique(keys, return_inverse=True)
-        least = np.full(len(keys), np.iinfo(np.int64).max)
-        np.minimum.at(least, number, documents)
-        ends = np.cumsum(rows["keys"].str.len().to_numpy() // 8)
-        key_least = [x.tobytes() for x in np.split(least[number], ends[:-1])]
-        return pd.DataFrame({"name": rows["name"], "least": [steps.get(n, b"") for n in rows["name"]], "key_least": key_least})
-
-    least = built.select("name", "part", "symbols", "documents", "keys", "key_documents").groupBy("part").applyInPandas(merge, "name string, least binary, key_least binary")
-
-    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, documents = ([np.frombuffer(v, "<i8") for v in rows[c]] for c in ("keys", "documents"))
+        sizes = [np.frombuffer(v, np.uint8) for v in rows["sizes"]]
+        _, number = np.unique(np.concatenate(keys), return_inverse=True)
+        key_documents = np.concatenate([d[: len(k)] for k, d in zip(keys, documents)])
+        least = np.full(len(number), np.iinfo(np.int64).max)
+        np.minimum.at(least, number, key_documents)
+        farthest = np.concatenate([s[: len(k)] for k, s in zip(keys, sizes)]) - np.uint8(LENGTH)
+        by_key = np.where(least[number] < key_documents, [np.zeros_like(farthest), farthest], [[1], [0]]).astype(np.uint8)
+        texts = []
+        for letters, k, s in zip(rows["letters"], keys, sizes):
+            ends = np.cumsum(s[len(k) :], dtype=np.int64).tolist()
+            texts += [letters[a:b] for a, b in zip([0, *ends], ends)]
+        by_text = answers(texts, np.concatenate([d[len(k) :] for k, d in zip(keys, documents)])) if texts else np.zeros((2, 0), np.uint8)
+        found, a, c = [], 0, 0
+        for k, d in zip(keys, documents):
+            b, e = a + len(k), c + len(d) - len(k)
+            found.append(np.concatenate([by_key[:, a:b], by_text[:, c:e]], axis=1).tobytes())
+            a, c = b, e
+        return pd.DataFrame({"name": rows["name"], "found": found})
+
+    ranged = built.where("part is not null")
+    found = ranged.select("name", "part", *names[:4]).groupBy("part").applyInPandas(merge, "name binary, found binary")
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for sizes, numbers, uses, key_numbers, key_uses, least, key_least in zip(*(c.to_pylist() for c in batch.columns)):
-                sizes, numbers = np.frombuffer(sizes, "<i4"), np.frombuffer(numbers, "<i4")
-                doc, start = np.frombuffer(uses, "<i8").reshape(-1, 2).T
-                least = np.frombuffer(least, "<i8").reshape(PARTS, -1) if least else None
-                key_doc, key_start, key_size = np.frombuffer(key_uses, "<i8").reshape(3, -1)
-                hit = np.frombuffer(key_least, "<i8")[np.frombuffer(key_numbers, "<i4")] < key_doc
-                found = [(key_doc[hit], key_start[hit], key_start[hit] + key_size[hit])]
-                for step in range(PARTS if len(sizes) else 0):
-                    hit = np.flatnonzero(least[step][numbers] < doc)
-                    begin = start[hit] + sizes[numbers[hit]] - LENGTH - step
-                    found.append((doc[hit], begin, begin + LENGTH))
-                doc, start, end = (np.concatenate(x) for x in zip(*found))
-                if not len(doc):
-                    continue
-                order = np.lexsort((start, doc))
-                doc, start, end = doc[order], start[order], end[order]
-                first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])))
-                bounds = np.stack([start[first], np.maximum.reduceat(end, first)], axis=1)
-                own = np.flatnonzero(np.append(True, doc[first][1:] != doc[first][:-1]))
-                lists = pa.ListArray.from_arrays(np.append(own * 2, bounds.size).astype(np.int32), pa.array(bounds.ravel().astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([pa.array(doc[first][own]), lists], ["doc_id", "ranges"])
-
-    uses = built.select("name", *names[6:]).dropDuplicates(["name"])
-    parts = uses.join(least, "name").select(*names[6:], "least", "key_least").mapInArrow(ranges, "doc_id bigint, ranges array<int>")
+            for documents, sizes, counts, starts, found in zip(*(c.to_pylist() for c in batch.columns)):
+                use = np.repeat(np.arange(len(sizes)), np.frombuffer(counts, "<i4"))
+                near, far = np.frombuffer(found, np.uint8).reshape(2, -1).astype(np.int64)[:, use]
+                last = np.frombuffer(starts, "<i4") + np.frombuffer(sizes, np.uint8).astype(np.int64)[use]
+                hit = near <= far
+                if hit.any():
+                    yield joined_ranges(np.frombuffer(documents, "<i8")[use][hit], (last - LENGTH - far)[hit], (last - near)[hit])
+
+    def at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for documents, starts, ends in zip(*(c.to_pylist() for c in batch.columns)):
+                yield joined_ranges(np.frombuffer(documents, "<i8"), np.frombuffer(starts, "<i4"), np.frombuffer(ends, "<i4"))
+
+    schema = "doc_id bigint, ranges array<int>"
+    waited = ranged.select("name", *names[2:6]).join(found, "name").drop("name").mapInArrow(answered, schema)
+    parts = waited.unionByName(built.where("part is null").select("documents", "starts", "ends").mapInArrow(at_once, schema))
     return parts.groupBy("doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
 
 
