@@ -28,6 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,8 @@ PARTS = LENGTH - PART + 1
 STEP = 1 << 20
 POOL = 400_000
 SHARD = 1024
-#: Bytes of a piece's digest that are compared.
+#: Bytes that tell apart the keys of a range (equal ones only mark a key too many) and the pieces of a key.
+KEY = 3
 DIGEST = 6
 
 
@@ -166,6 +168,15 @@ def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return batch.column(0).to_numpy(zero_copy_only=False), data, offsets[1:] - offsets[0]
 
 
+def _packed(values: np.ndarray, size: int) -> np.ndarray:
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size]
+
+
+def _unpacked(rows: pd.Series, size: int) -> np.ndarray:
+    data = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, size)
+    return np.pad(data, ((0, 0), (0, 8 - size))).view("<u8").ravel()
+
+
 def _key_filters(docs: DataFrame, range_bits: int, filter_bits: int) -> bytes:
     """Two bits for each group of keys (by their first ``filter_bits`` bits): whether one of them is in two documents, and with different pieces."""
     low = np.uint64(range_bits)
@@ -187,21 +198,17 @@ def _key_filters(docs: DataFrame, range_bits: int, filter_bits: int) -> bytes:
             chosen = np.sort(np.concatenate([first, twice, varied]))
             key, digest = key[chosen], digest[chosen]
             part = (key >> (np.uint64(64) - low)).astype(np.int64)
-            short = (key << low >> np.uint64(32)).astype("<u4")
-            digest = digest.view(np.uint8).reshape(-1, 8)[:, :DIGEST]
+            short, digest = _packed(key << low >> np.uint64(64 - 8 * KEY), KEY), _packed(digest, DIGEST)
             present, cuts = np.unique(part, return_index=True)
             rows = [(i, short[a:b].tobytes(), digest[a:b].tobytes()) for i, a, b in zip(present.tolist(), cuts, np.append(cuts[1:], len(part)))]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "keys", "digests"])
 
     def marked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.frombuffer(b"".join(rows["keys"]), "<u4")
-        digests = np.zeros((len(keys), 8), np.uint8)
-        digests[:, :DIGEST] = np.frombuffer(b"".join(rows["digests"]), np.uint8).reshape(-1, DIGEST)
-        digests = digests.view("<u8").ravel()
+        keys, digests = _unpacked(rows["keys"], KEY), _unpacked(rows["digests"], DIGEST)
         order = np.argsort(keys)
         keys, digests = keys[order], digests[order]
         bits = np.zeros((1 << (filter_bits - range_bits), 2), bool)
-        slots, same = keys[1:] >> np.uint32(32 - filter_bits + range_bits), keys[1:] == keys[:-1]
+        slots, same = (keys[1:] >> np.uint64(8 * KEY - filter_bits + range_bits)).astype(np.int64), keys[1:] == keys[:-1]
         bits[slots[same], 0] = True
         bits[slots[same & (digests[1:] != digests[:-1])], 1] = True
         return pd.DataFrame({"part": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
@@ -259,7 +266,7 @@ def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter
     docs = docs.select(F.col("doc_id").cast("long"), F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8").alias("text")).where("doc_id is not null")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     range_bits = max(3, (total // bytes_per_range).bit_length())
-    filter_bits = max(range_bits + 3, min(most_filter_bits, (total // 4).bit_length()))
+    filter_bits = max(range_bits + 3, min(most_filter_bits, range_bits + 8 * KEY, (total // 4).bit_length()))
     sent = docs.sparkSession.sparkContext.broadcast(_key_filters(docs, range_bits, filter_bits))
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -308,7 +315,7 @@ def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter
         yield from flush()
 
     names = ["keys", "letters", "documents", "sizes", "counts", "starts", "ends"]
-    built = written(docs.mapInArrow(gathered, "name binary, part bigint, " + ", ".join(f"{n} binary" for n in names)), "passage-pieces")
+    built = written(docs.mapInArrow(gathered, "name binary, part bigint, " + ", ".join(f"{n} binary" for n in names)), "passage-pieces", compression="zstd")
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         keys, documents = ([np.frombuffer(v, "<i8") for v in rows[c]] for c in ("keys", "documents"))
@@ -366,8 +373,38 @@ def without_ranges(text: bytes, ranges: np.ndarray | None) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 
 
+def with_filter(docs: DataFrame, ids: DataFrame, most_bits: int = 28) -> DataFrame:
+    """``docs`` with ``listed``: false only where ``doc_id`` isn't in ``ids``.
+
+    The filter has ``2 ** most_bits`` bits at most, whatever the input; a fuller one is true more often.
+    """
+    bits = max(16, min(most_bits, (8 * ids.count()).bit_length()))
+    slot = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long")), 64 - bits)
+
+    def block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        marks = np.zeros(1 << 16, bool)
+        marks[rows["slot"].to_numpy() & 0xFFFF] = True
+        return pd.DataFrame({"block": [key[0]], "marks": [np.packbits(marks).tobytes()]})
+
+    blocks = ids.select(slot.alias("slot")).withColumn("block", F.shiftright("slot", 16)).groupBy("block").applyInPandas(block, "block bigint, marks binary")
+    out = bytearray(1 << (bits - 3))
+    for at, marks in blocks.toLocalIterator():
+        out[at << 13 : (at + 1) << 13] = marks
+    sent = docs.sparkSession.sparkContext.broadcast(bytes(out))
+
+    @F.arrow_udf("boolean")
+    def listed(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy(zero_copy_only=False)
+        return pa.array((np.frombuffer(sent.value, np.uint8)[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool))
+
+    return docs.withColumn("listed", listed(slot))
+
+
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    """Size of every document, what is removed from it, and the digest of the rest."""
+    """Size of every document, what is removed from it, and the digest of the rest.
+
+    Only texts that may lose something are moved, compressed, to meet their ranges.
+    """
     docs = table(spark, tables, "documents").select("doc_id", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -380,6 +417,20 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     found = written(repeated_ranges(docs), "passage-ranges")
-    return docs.join(found, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        codec = zstandard.ZstdCompressor()
+        return pa.array((codec.compress((t.as_py() or "").encode("utf-8")) for t in texts), pa.binary())
+
+    @F.arrow_udf("string")
+    def unpacked(texts: pa.Array) -> pa.Array:
+        codec = zstandard.ZstdDecompressor()
+        return pa.array((codec.decompress(t.as_py()).decode("utf-8") for t in texts), pa.string())
+
+    marked = with_filter(docs, found)
+    losing = marked.where("listed").select("doc_id", packed("text").alias("packed")).join(found, "doc_id", "left").withColumn("text", unpacked("packed"))
+    whole = marked.where("not listed").withColumn("ranges", F.lit(None).cast("array<int>"))
+    columns = ["doc_id", "text", "ranges"]
+    return losing.select(columns).unionByName(whole.select(columns)).mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     )

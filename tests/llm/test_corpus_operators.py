@@ -133,3 +133,14 @@ def test_repeated_passages_equal_brute_force(spark):
     for i, t in texts.items():
         gone = {b for a in range(len(t) - 49) if first[t[a : a + 50]] < i for b in range(a, a + 50)}
         assert repeated_passages.without_ranges(t, ranges.get(i))[0] == bytes(c for b, c in enumerate(t) if b not in gone)
+
+
+def test_documents_lose_what_stands_in_earlier_ones(spark, scratch):
+    passage = "a passage of well over fifty bytes that stands in several of the documents é"
+    rows = [*ODD, (20, passage), (21, f"new {passage} end"), (22, passage), (22, passage)]
+    docs(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    found = sorted((r.doc_id or 0, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeated_passages.documents_without_repeats(spark, scratch).collect())
+    size, kept = len(passage.encode()), {21: b"new  end", 22: b""}
+    assert found == sorted(
+        (i or 0, len((t or "").encode()), size * (i in kept), int(i in kept), hashlib.sha256(kept.get(i, (t or "").encode())).hexdigest()) for i, t in rows
+    )
