@@ -8,7 +8,8 @@ neighbouring strings mostly share one; equal strings have equal keys wherever th
    occur in two documents, and those that come with different pieces.  They may mark too many keys but never miss one.
    Where a repeated key always has the same piece, the least document of the key settles it.
 2. The other repeated pieces go to ranges of keys.  Each range sorts its distinct pieces into
-   Burrows-Wheeler transforms (shards) of bounded size.
+   Burrows-Wheeler transforms (shards) of bounded size.  Where a common passage ends, each document goes on with
+   another piece of the same key; ranges with too many pieces are dealt out again, string by string.
 3. The shards of a range are merged by refining their interleaving: each round sorts
    it by one more character, without sorting suffixes again.  Rows that still lie
    in one interval after ``length`` rounds share a prefix of that length: a repeated string.
@@ -28,6 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +47,11 @@ SHARD = 1024
 #: Bytes that tell apart the keys of a range (equal ones only mark a key too many) and the pieces of a key.
 KEY = 3
 DIGEST = 6
+#: Uses of pieces whose strings are taken apart at a time.
+LOT = 1 << 14
+#: Columns of a row of gathered pieces, all binary.
+NAMES = ("keys", "letters", "documents", "sizes", "counts", "starts", "ends")
+GATHERED = "name binary, part bigint, " + ", ".join(f"{n} binary" for n in NAMES)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -258,10 +265,75 @@ def joined_ranges(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Rec
     return pa.RecordBatch.from_arrays([pa.array(doc[first][own]), lists], ["doc_id", "ranges"])
 
 
-def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter_bits: int = 29) -> DataFrame:
+def _row(part: int | None, **values) -> pa.RecordBatch:
+    filled = [bytes(values[n]) if n in values else None for n in NAMES]
+    return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().bytes]), pa.array([part], pa.int64()), *(pa.array([v], pa.binary()) for v in filled)], ["name", "part", *NAMES])
+
+
+def strings_apart(letters: bytes, documents: np.ndarray, sizes: np.ndarray, counts: np.ndarray, starts: np.ndarray, first_part: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Rows with the strings of some pieces as pieces of their own, dealt over ``parts`` parts by a hash of the whole string.
+
+    Of equal strings only those of the least document wait for an answer, as with pieces.
+    """
+    ends = np.cumsum(sizes, dtype=np.int64)
+    begins, strings = ends - sizes, sizes.astype(np.int64) - (LENGTH - 1)
+    piece = np.repeat(np.arange(len(sizes)), counts)
+    for at in range(0, len(piece), LOT):
+        used, start = piece[at : at + LOT], starts[at : at + LOT].astype(np.int64)
+        low, high = used[0], used[-1] + 1
+        number: dict[bytes, int] = {}
+        numbers = np.array([number.setdefault(letters[i : i + LENGTH], len(number)) for a, b in zip(begins[low:high].tolist(), ends[low:high].tolist()) for i in range(a, b - LENGTH + 1)])
+        distinct = list(number)
+        part = np.fromiter((xxhash.xxh64_intdigest(t) % parts for t in distinct), np.int64, len(distinct))
+        order = np.argsort(part, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        each, first = strings[used], np.cumsum(strings[low:high]) - strings[low:high]
+        step = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+        string = place[numbers[np.repeat(first[used - low], each) + step]]
+        uses = np.stack([string, np.repeat(documents[used], each), np.repeat(start, each) + step, np.full(len(step), LENGTH)])
+        own, rest = waiting_uses(uses)
+        if rest.shape[1]:
+            ids, lists = joined_ranges(rest[1], rest[2], rest[2] + LENGTH).columns
+            bounds = lists.values.to_numpy()
+            yield _row(None, documents=np.repeat(ids.to_numpy(), np.diff(lists.offsets.to_numpy()) // 2), starts=bounds[0::2], ends=bounds[1::2])
+        present, cuts = np.unique(part[order][own[0]], return_index=True)
+        for i, a, b in zip(present.tolist(), cuts, np.append(cuts[1:], own.shape[1])):
+            string, doc, start, size = own[:, a:b]
+            first = np.flatnonzero(np.append(True, string[1:] != string[:-1]))
+            texts = b"".join(distinct[j] for j in order[string[first]].tolist())
+            yield _row(first_part + i, keys=b"", letters=texts, documents=doc[first], sizes=size[first].astype(np.uint8), counts=np.diff(np.append(first, b - a)).astype("<i4"), starts=start.astype("<i4"))
+
+
+def without_full_parts(built: DataFrame, first_part: int, most_pieces: int, bytes_per_part: int) -> DataFrame:
+    """Gathered pieces with every part of over ``most_pieces`` differing ones dealt out again, string by string, from ``first_part`` on."""
+    pieces = F.octet_length("sizes") - F.octet_length("keys") / 8
+    full = written(built.where("part is not null").groupBy("part").agg(F.sum(pieces).cast("long").alias("pieces")).where(F.col("pieces") > most_pieces), "passage-full-parts")
+    total = full.agg(F.sum("pieces")).first()[0]
+    if not total:
+        return built
+    parts = total * PARTS * LENGTH // bytes_per_part + 1
+
+    def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, *values in zip(*batch.columns):
+                keys, letters, documents, sizes, counts, starts = (v.as_py() for v in values)
+                n, documents, sizes = len(keys) // 8, np.frombuffer(documents, "<i8"), np.frombuffer(sizes, np.uint8)
+                counts, starts = np.frombuffer(counts, "<i4"), np.frombuffer(starts, "<i4")
+                uses = int(counts[:n].sum())
+                if n:
+                    yield _row(part.as_py(), keys=keys, letters=b"", documents=documents[:n], sizes=sizes[:n], counts=counts[:n], starts=starts[:uses])
+                yield from strings_apart(letters, documents[n:], sizes[n:], counts[n:], starts[uses:], first_part, parts)
+
+    dealt = built.join(full, "part", "left_semi").select("part", *NAMES[:6]).mapInArrow(apart, GATHERED)
+    return built.join(full, "part", "left_anti").select("name", "part", *NAMES).unionByName(written(dealt, "passage-strings", compression="zstd"))
+
+
+def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter_bits: int = 29, most_pieces: int = 100_000) -> DataFrame:
     """``doc_id`` and ``ranges`` (starts and ends in bytes, in turn) of what repeats from documents with smaller ids.
 
     ``doc_id`` is an integer.  Each filter takes ``2 ** most_filter_bits`` bits at most, whatever the input; fuller ones mean more work, not other results.
+    Ranges of keys with more than ``most_pieces`` differing pieces are dealt out again, with the same results.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8").alias("text")).where("doc_id is not null")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -278,7 +350,7 @@ def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter
             (keyed, rest), (lettered, more) = (waiting_uses(np.concatenate(uses, axis=1)) for uses in (plain, mixed))
             _, doc, start, size = np.concatenate([rest, more], axis=1)
             if len(doc):
-                yield row(None, documents=doc, starts=start.astype("<i4"), ends=(start + size).astype("<i4"))
+                yield _row(None, documents=doc, starts=start.astype("<i4"), ends=(start + size).astype("<i4"))
             parts = [(keyed[0].view(np.uint64) >> np.uint64(64 - range_bits)).astype(np.int64), lettered[0] >> 32]
             distinct = list(texts)
             for part in np.union1d(*parts).tolist():
@@ -288,14 +360,10 @@ def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter
                 keys = piece[first[first < b - a]]
                 letters = b"".join(distinct[i] for i in (piece[first[first >= b - a]] & 0xFFFFFFFF).tolist())
                 counts = np.diff(np.append(first, len(piece))).astype("<i4")
-                yield row(part, keys=keys, letters=letters, documents=doc[first], sizes=size[first].astype(np.uint8), counts=counts, starts=start.astype("<i4"))
+                yield _row(part, keys=keys, letters=letters, documents=doc[first], sizes=size[first].astype(np.uint8), counts=counts, starts=start.astype("<i4"))
             texts.clear()
             del plain[1:], mixed[1:]
 
-        def row(part: int | None, **values) -> pa.RecordBatch:
-            filled = [bytes(values[n]) if n in values else None for n in names]
-            return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().bytes]), pa.array([part], pa.int64()), *(pa.array([v], pa.binary()) for v in filled)], ["name", "part", *names])
-
         for batch in batches:
             ids, data, ends = _texts(batch)
             begins, octets = np.append(0, ends[:-1]), data.tobytes()
@@ -314,8 +382,8 @@ def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter
                     yield from flush()
         yield from flush()
 
-    names = ["keys", "letters", "documents", "sizes", "counts", "starts", "ends"]
-    built = written(docs.mapInArrow(gathered, "name binary, part bigint, " + ", ".join(f"{n} binary" for n in names)), "passage-pieces", compression="zstd")
+    built = written(docs.mapInArrow(gathered, GATHERED), "passage-pieces", compression="zstd")
+    built = without_full_parts(built, 1 << range_bits, most_pieces, bytes_per_range)
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         keys, documents = ([np.frombuffer(v, "<i8") for v in rows[c]] for c in ("keys", "documents"))
@@ -339,7 +407,7 @@ def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter
         return pd.DataFrame({"name": rows["name"], "found": found})
 
     ranged = built.where("part is not null")
-    found = ranged.select("name", "part", *names[:4]).groupBy("part").applyInPandas(merge, "name binary, found binary")
+    found = ranged.select("name", "part", *NAMES[:4]).groupBy("part").applyInPandas(merge, "name binary, found binary")
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -357,7 +425,7 @@ def repeated_ranges(docs: DataFrame, bytes_per_range: int = 1 << 20, most_filter
                 yield joined_ranges(np.frombuffer(documents, "<i8"), np.frombuffer(starts, "<i4"), np.frombuffer(ends, "<i4"))
 
     schema = "doc_id bigint, ranges array<int>"
-    waited = ranged.select("name", *names[2:6]).join(found, "name").drop("name").mapInArrow(answered, schema)
+    waited = ranged.select("name", *NAMES[2:6]).join(found, "name").drop("name").mapInArrow(answered, schema)
     parts = waited.unionByName(built.where("part is null").select("documents", "starts", "ends").mapInArrow(at_once, schema))
     return parts.groupBy("doc_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
 

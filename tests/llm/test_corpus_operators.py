@@ -9,6 +9,7 @@ import random
 import numpy as np
 import sentencepiece
 import tokenizers
+from pyspark.sql import functions as F
 
 from lensmeter.llm import decontamination, packing, quality, repeated_passages, secret_scan, sentencepiece_codec, simhash, token_counts, url_filter, warc
 
@@ -120,21 +121,44 @@ def test_cascade_is_exact(spark):
     assert url_filter.with_listing(rows, "address", listed, most_bytes=0).where("is_listed").count() == 300
 
 
-def test_repeated_passages_equal_brute_force(spark):
-    random.seed(4)
-    word = lambda: "".join(random.choice("abcde") for _ in range(5))
-    shared = [" ".join(word() for _ in range(30)) for _ in range(4)] + ["in " * 60, "na" * 70]
-    rows = [(i, " ".join(random.choice(shared)[random.randrange(20) :] if random.random() < 0.5 else word() for _ in range(8))) for i in range(40)]
+def check_repeats(rows, found):
+    """Compare ``found`` with the strings of 50 bytes of ``rows`` that start in an earlier document."""
     first, texts = {}, {i: t.encode() for i, t in rows}
     for i, t in sorted(texts.items()):
         for a in range(len(t) - 49):
             first.setdefault(t[a : a + 50], i)
-    ranges = {r.doc_id: np.array(r.ranges) for r in repeated_passages.repeated_ranges(docs(spark, [*rows, (None, shared[0]), (99, None)])).collect()}
+    ranges = {r.doc_id: np.array(r.ranges) for r in found.collect()}
     for i, t in texts.items():
         gone = {b for a in range(len(t) - 49) if first[t[a : a + 50]] < i for b in range(a, a + 50)}
         assert repeated_passages.without_ranges(t, ranges.get(i))[0] == bytes(c for b, c in enumerate(t) if b not in gone)
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    random.seed(4)
+    word = lambda: "".join(random.choice("abcde") for _ in range(5))
+    shared = [" ".join(word() for _ in range(30)) for _ in range(4)] + ["in " * 60, "na" * 70]
+    rows = [(i, " ".join(random.choice(shared)[random.randrange(20) :] if random.random() < 0.5 else word() for _ in range(8))) for i in range(40)]
+    docs_ = docs(spark, [*rows, (None, shared[0]), (99, None)])
+    check_repeats(rows, repeated_passages.repeated_ranges(docs_))
+    check_repeats(rows, repeated_passages.repeated_ranges(docs_, most_pieces=5))
+
+
+def test_many_endings_of_one_passage_are_spread(spark, monkeypatch):
+    random.seed(6)
+    licence = "this text may be copied and changed by anyone who keeps this line as it is "
+    rows = [(i, licence + "".join(random.choice("abcdefgh ") for _ in range(60))) for i in range(400)]
+    seen, deal = [], repeated_passages.without_full_parts
+
+    def watched(*args):
+        seen.append(deal(*args))
+        return seen[-1]
+
+    monkeypatch.setattr(repeated_passages, "without_full_parts", watched)
+    check_repeats(rows, repeated_passages.repeated_ranges(docs(spark, rows), bytes_per_range=1 << 14, most_pieces=200))
+    sizes = seen[0].where("letters <> X''").groupBy("part").agg(F.sum(F.octet_length("letters")).alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] < 50 * 400
+
+
 def test_documents_lose_what_stands_in_earlier_ones(spark, scratch):
     passage = "a passage of well over fifty bytes that stands in several of the documents é"
     rows = [*ODD, (20, passage), (21, f"new {passage} end"), (22, passage), (22, passage)]
