@@ -221,12 +221,17 @@ def near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
-    """``docs`` with one document of each component: the one with the least id."""
-    found = written(near_duplicates(docs, shingle, distance), "simhash-found")
-    gone = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    repeated = found.groupBy(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    """``docs`` with one document of each component: the one with the least id, or one without an id where none has any.
+
+    Documents are told apart by id and text, so others that share an id or have none stay.
+    """
+    digest = F.unhex(F.md5(F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")))
+    docs_by_key = docs.withColumn("document_key", F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), digest.alias("digest")))
+    found = written(near_duplicates(docs_by_key.select(F.col("document_key").alias("doc_id"), "text"), shingle, distance), "simhash-found")
+    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("document_key")).distinct()
+    kept = docs_by_key.join(gone, "document_key", "left_anti")
+    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
+    return (kept if repeated.isEmpty() else kept.dropDuplicates(["document_key"])).select(docs.columns)
 
 
 def simhash_components(spark: SparkSession, tables: str) -> DataFrame:

@@ -76,6 +76,14 @@ def test_simhash_links_equal_brute_force(spark):
     assert simhash.near_duplicates(docs(spark, []), 3, 2).count() == 0
 
 
+def test_different_texts_without_or_with_one_id_stay(spark):
+    texts = ["the quick brown fox jumps over it", "a slow green turtle sleeps under that", "many small birds sing in old trees", "no ship leaves this harbour before noon"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[3]), (7, texts[2]), (None, texts[0])]
+    kept = simhash.without_near_duplicates(docs(spark, rows), 3, 2)
+    assert kept.columns == docs(spark).columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted((i or 0, t) for i, t in rows[:4])
+
+
 def test_changed_benchmark_items_are_found(spark):
     item = "which of these seven rivers flows north through the old capital before it meets the sea"
     changed = item.upper().replace("SEVEN", "eight").replace("OLD ", "") + "!"
