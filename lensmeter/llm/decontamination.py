@@ -92,10 +92,10 @@ class ItemIndex:
             word = bisect_left(starts, last - length + 2)
             for k, offset in found:
                 _, bits, m, errors = self.items[k]
-                low = max(0, word - offset - errors)
-                if (k, low) in tried:
+                if (k, word - offset) in tried:
                     continue
-                tried.add((k, low))
+                tried.add((k, word - offset))
+                low = max(0, word - offset - errors)
                 distance, end = best_match(bits, m, words[low : word - offset + m + errors])
                 if distance <= errors and (k not in best or distance < best[k][0]):
                     best[k] = (distance, max(0, low + end - m), low + end)

@@ -93,6 +93,12 @@ def test_changed_benchmark_items_are_found(spark):
     assert [(r.doc_id, r.item_id, r.distance) for r in found] == [(10, 1, 2)]
 
 
+def test_an_item_after_a_heading_from_its_end_is_found():
+    words = [f"w{i}" for i in range(30)]
+    index = decontamination.ItemIndex([(1, " ".join(words))], 0.2, 5)
+    assert index.matches(" ".join(words[21:25] + words)) == [(1, 0, 4, 34)]
+
+
 def test_secrets_and_guess_costs(spark):
     text = 'login: "xK9#mQ2!vL" é token = "0123456789abcdef01234567" pwd=changeme secret: token: abcdefgh'
     kinds = [(text[a:b], k) for a, b, k in secret_scan.find_secrets(text, 9.0)]
