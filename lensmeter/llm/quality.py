@@ -11,8 +11,9 @@ chi-square quantile.
 
 Null and empty texts count as texts without words and fail the word limit.
 Null languages and sources form groups of their own.  Repeated rows are
-judged one by one, each with the same result.  Groups with fewer than
-``min_rows`` documents are too small for an estimate; their documents are kept.
+judged one by one, each with the same result.  Documents of groups with too few
+regular documents for an estimate (``min_rows`` times ``core``) are judged by the estimate of their whole language, or
+of all documents where the language is small too.  Only a corpus that is smaller itself goes without.
 """
 
 from __future__ import annotations
@@ -139,34 +140,48 @@ def _with_inverse(moments: DataFrame, scale: float) -> DataFrame:
         for j in range(i + 1):
             back = sum((F.col(f"l_{i}{k}") * F.col(f"m_{k}{j}") for k in range(j, i)), F.lit(0.0))
             out = out.withColumn(f"m_{i}{j}", (F.lit(1.0) if i == j else -back) / F.col(f"l_{i}{i}"))
-    return out.select("g_lang", "g_source", "rows", *[f"a_{i}" for i in range(D)], *[f"m_{i}{j}" for i, j in LOWER])
+    return out.select("group", "rows", *[f"a_{i}" for i in range(D)], *[f"m_{i}{j}" for i, j in LOWER])
 
 
 def _scored(measured: DataFrame, estimate: DataFrame) -> DataFrame:
     """Adds ``distance``, the squared Mahalanobis distance from the centre of the document's group."""
-    at = (measured["lang_"].eqNullSafe(estimate["g_lang"])) & (measured["source_"].eqNullSafe(estimate["g_source"]))
     parts = [sum((F.col(f"m_{i}{j}") * (F.col("v")[j] - F.col(f"a_{j}")) for j in range(i + 1)), F.lit(0.0)) for i in range(D)]
-    return measured.join(estimate, at, "left").withColumn("distance", sum((p * p for p in parts), F.lit(0.0)))
+    return measured.join(estimate, "group", "left").withColumn("distance", sum((p * p for p in parts), F.lit(0.0)))
 
 
 def _moments(scored: DataFrame) -> DataFrame:
     v = F.col("v")
-    return scored.groupBy(F.col("lang_").alias("g_lang"), F.col("source_").alias("g_source")).agg(
+    return scored.groupBy("group").agg(
         F.count("*").alias("rows"),
         *[F.avg(v[i]).alias(f"a_{i}") for i in range(D)],
         *[F.covar_pop(v[i], v[j]).alias(f"c_{i}{j}") for i, j in LOWER],
     )
 
 
+def _group(level: Column) -> Column:
+    """The group of a document: its language and source (level 0), its language (1) or all documents (2)."""
+    return F.struct(level.alias("level"), F.when(level < 2, F.col("lang_")).alias("lang"), F.when(level < 1, F.col("source_")).alias("source"))
+
+
+def nearest_estimates(estimate: DataFrame, least: float) -> DataFrame:
+    """For each language and source the estimate of the smallest group around it that rests on ``least`` rows or more."""
+    values = F.struct(*[name for name in estimate.columns if name != "group"])
+    enough = F.col("rows") >= least
+    own = estimate.where("group.level = 0").select("group", F.when(enough, values).alias("own"))
+    by_lang = estimate.where(enough & (F.col("group.level") == 1)).select(F.col("group.lang").alias("lang"), values.alias("by_lang"))
+    overall = estimate.where(enough & (F.col("group.level") == 2)).select(values.alias("overall"))
+    found = own.join(by_lang, F.col("group.lang").eqNullSafe(F.col("lang")), "left").join(F.broadcast(overall), F.lit(True), "left")
+    return written(found.select("group", F.coalesce("own", "by_lang", "overall").alias("e")).select("group", "e.*"), "quality-nearest")
+
+
 def covariance_estimates(measured: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Centre and inverse factor of the covariance per group of ``lang_``, ``source_``, from the vectors ``v``."""
-    keys = [F.col("lang_").alias("g_lang"), F.col("source_").alias("g_source")]
+    """Centre and inverse factor of the covariance per ``group``, from the vectors ``v``."""
     v = F.col("v")
-    median = measured.groupBy(*keys).agg(
+    median = measured.groupBy("group").agg(
         F.count("*").alias("rows"), *[F.percentile_approx(v[i], [0.25, 0.5, 0.75]).alias(f"q_{i}") for i in range(D)]
     )
     start = median.select(
-        "g_lang", "g_source", "rows",
+        "group", "rows",
         *[F.col(f"q_{i}")[1].alias(f"a_{i}") for i in range(D)],
         *[(F.pow((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, 2) if i == j else F.lit(0.0)).alias(f"c_{i}{j}") for i, j in LOWER],
     )
@@ -177,12 +192,8 @@ def covariance_estimates(measured: DataFrame, limits: QualityLimits) -> DataFram
         cut = chi_square_quantile(share, D)
         scored = _scored(measured, estimate)
         if step < limits.steps:
-            bounds = scored.groupBy(*[k.alias(f"b{i}") for i, k in enumerate((F.col("lang_"), F.col("source_")))]).agg(
-                F.percentile_approx("distance", share).alias("bound")
-            )
-            bounds = written(bounds, "quality-bounds")
-            scored = scored.join(bounds, scored["lang_"].eqNullSafe(bounds["b0"]) & scored["source_"].eqNullSafe(bounds["b1"]))
-            inner = scored.where(F.col("distance") <= F.col("bound"))
+            bounds = written(scored.groupBy("group").agg(F.percentile_approx("distance", share).alias("bound")), "quality-bounds")
+            inner = scored.join(bounds, "group").where(F.col("distance") <= F.col("bound"))
         else:
             inner = scored.where(F.col("distance") <= cut)
         estimate = written(_with_inverse(_moments(inner), share / chi_square_cdf(cut, D + 2)), "quality-estimate")
@@ -203,10 +214,12 @@ def judge(docs: DataFrame, limits: QualityLimits = QualityLimits(), keep: tuple[
         ((c["n_words"] < limits.min_words) | (100 * c["n_repeat_words"] > limits.max_repeat_percent * c["n_words"])).alias("base_failed"),
         F.array(*_vector(c)).alias("v"),
     )
-    estimate = covariance_estimates(measured.where(~F.col("base_failed")).select("lang_", "source_", "v"), limits)
+    groups = F.explode(F.transform(F.array(F.lit(0), F.lit(1), F.lit(2)), _group)).alias("group")
+    estimate = covariance_estimates(measured.where(~F.col("base_failed")).select(groups, "v"), limits)
+    estimate = nearest_estimates(estimate, limits.min_rows * limits.core)
     far = chi_square_quantile(1 - limits.tail, D)
-    regular = F.coalesce((F.col("rows") < limits.min_rows * limits.core) | (F.col("distance") <= far), F.lit(True))
-    return _scored(measured, estimate).select("doc", "c", "base_failed", "distance", (~F.col("base_failed") & regular).alias("kept"))
+    regular = F.coalesce(F.col("distance") <= far, F.lit(True))
+    return _scored(measured.withColumn("group", _group(F.lit(0))), estimate).select("doc", "c", "base_failed", "distance", (~F.col("base_failed") & regular).alias("kept"))
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -117,6 +117,15 @@ def test_quality_counts_and_outliers(spark):
     assert (found[5].c.n_words, found[5].c.n_repeat_words, found[5].base_failed) == (2700, 2700, True)
 
 
+def test_documents_of_small_sources_are_judged(spark):
+    random.seed(2)
+    prose = lambda: " ".join(random.choice(["alpha", "be", "gamma", "delta", "of"]) + str(random.randrange(99)) for _ in range(random.randint(60, 200)))
+    junk = " ".join(f"w{i}###$$$" for i in range(100))
+    rows = [(i, prose(), "en", f"s{i % 40}") for i in range(120)] + [(500, junk, "en", "s1"), (501, junk, "xx", None), (502, prose(), "xx", None), (503, junk, None, "s2")]
+    found = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc.doc_id for r in found.where("not kept").collect()} == {500, 501, 503}
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(5, "u", "x\r\n\r\ny\nWARC/1.1\r\n" * 300), (2, None, "x\r\n\r\ny\nWARC/1.1\r\n" * 300), (3, "a\nb", None), (4, "", ""), (9, "é", "é\r")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch, chunk=100)
