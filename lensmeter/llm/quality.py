@@ -2,7 +2,7 @@
 
 Everything here is built from DataFrame functions.  Each document gets five
 counts from its whole text.  Documents that break a fixed limit fail outright.
-For the rest, the transformed counts form a vector, and every (lang, source)
+For the rest, word length and the rates per word form a vector (length is no fault, so a whole book can stay), and every (lang, source)
 group gets a minimum-covariance-determinant estimate of its centre and spread:
 starting from medians, concentration steps keep the share of documents
 closest to the current centre and estimate again.  A document is rejected when its
@@ -94,10 +94,9 @@ def text_counts(text: Column) -> Column:
 
 
 def _vector(c: Column) -> list[Column]:
-    """Transformed counts: length, word length, and rates per word on a log scale."""
+    """Transformed counts: word length and rates per word on a log scale."""
     words = F.greatest(c["n_words"], F.lit(1))
     return [
-        F.log1p(c["n_words"]),
         F.log1p(c["word_chars"] / words),
         F.log1p(20 * c["n_symbols"] / words),
         F.log1p(20 * c["n_dup_lines"] / words),
@@ -106,7 +105,7 @@ def _vector(c: Column) -> list[Column]:
 
 
 #: Least standard deviation of each part of the vector: counts that are zero nearly everywhere keep some spread.
-SPREAD = (0.3, 0.1, 0.2, 0.2, 0.1)
+SPREAD = (0.1, 0.2, 0.2, 0.1)
 D = len(SPREAD)
 LOWER = [(i, j) for i in range(D) for j in range(i + 1)]
 

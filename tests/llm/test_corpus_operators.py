@@ -117,6 +117,13 @@ def test_quality_counts_and_outliers(spark):
     assert (found[5].c.n_words, found[5].c.n_repeat_words, found[5].base_failed) == (2700, 2700, True)
 
 
+def test_a_long_clean_document_is_kept(spark):
+    random.seed(3)
+    prose = lambda n: " ".join(random.choice(["alpha", "be", "gamma", "delta", "of"]) + str(random.randrange(99)) for _ in range(n))
+    rows = [(i, prose(random.randint(60, 200))) for i in range(100)] + [(500, prose(200_000))]
+    assert quality.judge(docs(spark, rows)).where("kept").count() == len(rows)
+
+
 def test_documents_of_small_sources_are_judged(spark):
     random.seed(2)
     prose = lambda: " ".join(random.choice(["alpha", "be", "gamma", "delta", "of"]) + str(random.randrange(99)) for _ in range(random.randint(60, 200)))
