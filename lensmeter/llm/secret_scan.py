@@ -6,6 +6,9 @@ a guess cost: the cheapest way to split it into dictionary words, dates, repeats
 keyboard walks and characters tried one by one, found by dynamic programming.  Values
 that cost at least ``min_cost`` (a power of ten) are secrets too; plain words and placeholders are not.
 
+The dictionary holds the words that guessers try first and the ``MOST_WORDS`` words that stand in most documents of the
+corpus, in any language.  Credential values don't count for it, nor do words of a single document.
+
 A null text has no secrets.  Positions count code points; ends are exclusive.
 """
 
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +44,9 @@ baseball superman michael jordan jennifer hunter trustno batman soccer hello cha
 autumn flower computer internet pepper ginger cookie cheese orange banana purple silver golden tiger lion eagle
 killer freedom whatever changeme default example test user guest root system server access token value null none
 true false your my the key pass word here insert enter name xxx redacted placeholder sample demo temp""".split()
-RANK = {word: i + 1 for i, word in enumerate(WORDS)}
-LONGEST = max(map(len, WORDS))
+#: Words of the corpus that go to every task, and characters of the longest.
+MOST_WORDS = 200_000
+LONGEST = 40
 #: Keys that lie side by side.
 ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "qwertzuiop", "azertyuiop", "1qaz2wsx3edc4rfv5tgb6yhn")
 BESIDE = {pair for row in ROWS for x, y in zip(row, row[1:]) for pair in (x + y, y + x)}
@@ -49,19 +54,47 @@ LEET = str.maketrans("013457@$", "oleastas")
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0?[1-9]|[12]\d|3[01])([-/.])(?:0?[1-9]|1[0-2])\2(?:19|20)\d\d")
 
 
+class Dictionary:
+    """The rank of each word: its place among those that guessers try first or in ``common``, whichever is less."""
+
+    def __init__(self, common: list[str] = ()):
+        self.rank = {word: i for i, word in enumerate(common, 1)}
+        for i, word in enumerate(WORDS, 1):
+            self.rank[word] = min(i, self.rank.get(word, i))
+        self.longest = max(map(len, self.rank))
+
+
+GUESSED = Dictionary()
+
+
+def common_words(docs: DataFrame, most: int = MOST_WORDS) -> list[str]:
+    """The words that stand in most documents, most common first."""
+    text = F.regexp_replace(F.col("text").cast("string"), f"(?i){CONTEXT.pattern}", " ")
+    # Letters beside digits or signs are no words but parts of keys, addresses and the like.
+    words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}+/_=@#$%&*]+"))
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    whole = counts.where((F.col("n") > 1) & F.col("word").rlike(rf"^[\p{{L}}\p{{M}}]{{2,{LONGEST}}}$"))
+    return [r.word for r in whole.orderBy(F.desc("n"), "word").limit(most).collect()]
+
+
+def _sent_dictionary(docs: DataFrame) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast(Dictionary(common_words(docs)))
+
+
 @lru_cache(maxsize=100_000)
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, words: Dictionary = GUESSED) -> float:
     """Guesses that the cheapest segmentation of ``value`` takes, as a power of ten."""
     n, low = len(value), value.lower()
     plain = low.translate(LEET) if len(low) == n else low
     low = low if len(low) == n else value
     spans = [(m.start(), m.end(), math.log10(365 * 150 if m.end() - m.start() > 4 else 150)) for m in DATE.finditer(value)]
-    for word_text, extra in ((low, 0.0), (plain, 0.5)):
+    rank = words.rank
+    for word_text, extra in ((low, 0.0), (plain, 0.5))[: 1 + (plain != low)]:
         for i in range(n):
-            for j in range(i + 2, min(n, i + LONGEST) + 1):
-                if word_text[i:j] in RANK:
+            for j in range(i + 2, min(n, i + words.longest) + 1):
+                if word_text[i:j] in rank:
                     capital = 0.0 if value[i:j] == low[i:j] else 0.5
-                    spans.append((i, j, math.log10(RANK[word_text[i:j]] + 1) + extra + capital))
+                    spans.append((i, j, math.log10(rank[word_text[i:j]] + 1) + extra + capital))
     i = 0
     while i < n - 1:  # keyboard walks: long runs of neighbouring keys
         j = i + 1
@@ -84,7 +117,7 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None, min_cost: float) -> list[tuple[int, int, str]]:
+def find_secrets(text: str | None, min_cost: float, words: Dictionary = GUESSED) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every secret, by start and then in the order of ``KINDS``."""
     text = text or ""
     found = [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
@@ -98,25 +131,26 @@ def find_secrets(text: str | None, min_cost: float) -> list[tuple[int, int, str]
             start, end = m.span(m.lastindex)
             end = start + len(text[start:end].rstrip(".,;:!?)]}>"))
             inside = any(a <= start and end <= b for a, b, _ in known)
-            if not inside and guess_cost(text[start:end]) >= min_cost:
+            if not inside and guess_cost(text[start:end], words) >= min_cost:
                 found.append((start, end, 3))
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda x: (x[0], x[2], x[1]))]
 
 
 def with_secrets(docs: DataFrame, min_cost: float = 9.0) -> DataFrame:
     """``docs`` with ``secrets``: start, end and kind of every secret in ``text``."""
+    sent = _sent_dictionary(docs)
 
     @F.pandas_udf("array<struct<start:int,end:int,kind:string>>")
     def scan(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"start": a, "end": b, "kind": k} for a, b, k in find_secrets(t, min_cost)] for t in texts])
+        return pd.Series([[{"start": a, "end": b, "kind": k} for a, b, k in find_secrets(t, min_cost, sent.value)] for t in texts])
 
     return docs.withColumn("secrets", scan(F.col("text").cast("string")))
 
 
-def redact(text: str | None, min_cost: float) -> str | None:
+def redact(text: str | None, min_cost: float, words: Dictionary = GUESSED) -> str | None:
     """``text`` with each secret replaced by ``[secret]``; overlapping secrets are replaced as one."""
     out, at = [], 0
-    for start, end, _ in find_secrets(text, min_cost) if text else []:
+    for start, end, _ in find_secrets(text, min_cost, words) if text else []:
         if start >= at:
             out += [text[at:start], "[secret]"]
         at = max(at, end)
@@ -125,27 +159,29 @@ def redact(text: str | None, min_cost: float) -> str | None:
 
 def without_secrets(docs: DataFrame, min_cost: float = 9.0) -> DataFrame:
     """``docs`` with the secrets in ``text`` replaced."""
+    sent = _sent_dictionary(docs)
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: redact(t, min_cost))
+        return texts.map(lambda t: redact(t, min_cost, sent.value))
 
     return docs.withColumn("text", clean(F.col("text").cast("string")))
 
 
 def secret_spans(spark: SparkSession, tables: str, min_cost: float = 9.0) -> DataFrame:
     """Counts and spans of the secrets of every document."""
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    sent = _sent_dictionary(docs)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                spans = find_secrets(text, min_cost)
+                spans = find_secrets(text, min_cost, sent.value)
                 join = lambda x: ",".join(f"{k}:{a}:{b}" for a, b, k in x)
                 base = [x for x in spans if x[2] != "guess"]
                 counts = [sum(k == kind for _, _, k in base) for kind in KINDS[:3]]
                 rows.append((doc, *counts, hashlib.sha256(join(base).encode()).hexdigest(), join(spans)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
-    docs = table(spark, tables, "documents").select("doc_id", "text")
     return docs.mapInPandas(run, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")

@@ -108,6 +108,16 @@ def test_secrets_and_guess_costs(spark):
     assert clean.count() == len(ODD) + 1 and "0123" not in clean.where("doc_id = 12").first().text
 
 
+def test_words_of_the_corpus_are_no_secrets(spark):
+    words = ["documentation", "Benutzerverwaltung", "administración", "développement", "документация"]
+    prose = [(i, f"Some {word}, and more.") for i, word in enumerate(words * 2)]
+    plain = " ".join(f"login: {word} pwd: {word.lower()}" for word in words)
+    # The last value is made up for the test.
+    rows = [*prose, (50, plain), (51, "pwd: qzkvjwptmx"), (52, "pwd: qzkvjwptmx")]
+    clean = {r.doc_id: r.text for r in secret_scan.without_secrets(docs(spark, rows)).collect()}
+    assert clean == {**dict(rows), 51: "pwd: [secret]", 52: "pwd: [secret]"}
+
+
 def test_quality_counts_and_outliers(spark):
     random.seed(1)
     prose = [(i, " ".join(random.choice(["alpha", "be", "gamma", "delta", "of"]) + str(random.randrange(99)) for _ in range(random.randint(60, 200)))) for i in range(20, 140)]
