@@ -1,8 +1,8 @@
 """WARC archives: pages written as records, and a streaming reader.
 
-Pages travel as a chunk table, one row per record and chunk number.  A payload longer than a chunk
-becomes a segmented record (a response and its continuations), so neither side
-ever holds a whole oversized record.  Both sides carry the SHA-1 digest from chunk to chunk.  Of pages with equal
+A payload longer than a chunk becomes a segmented record (a response and its continuations).
+The writer holds the whole payload of a page while it cuts it and takes its SHA-1 digest in one go.  The reader goes
+line by line and carries the digest along, so it never puts a whole payload together.  Of pages with equal
 payloads of at least ``revisit_bytes`` bytes, the one with the least id is stored; the others refer to it.
 
 Archives are gzip files of WARC 1.1 records, written by Spark.  A null payload counts as empty.  Null URLs
