@@ -41,8 +41,8 @@ LENGTH = 50
 PART = 24
 PARTS = LENGTH - PART + 1
 #: Bytes that are hashed at a time, pieces that a task gathers at a time, and pieces of a shard.
-STEP = 1 << 20
-POOL = 400_000
+STEP = 1 << 17
+POOL = 200_000
 SHARD = 1024
 #: Bytes that tell apart the keys of a range (equal ones only mark a key too many) and the pieces of a key.
 KEY = 3
