@@ -1,8 +1,7 @@
 """Continuous ETL of the raw event topic.
 
-Raw events are read as a stream with the message envelope schema.  A
-streaming ``dropDuplicates`` on the message id (state kept in the
-checkpoint) lets each message through once, even when it is redelivered in
+Raw events are read as a stream with the message envelope schema.  Each
+message is let through once, even when it is redelivered in
 a later micro-batch or after a restart.  Each micro-batch then writes, under
 its batch id:
 
@@ -28,8 +27,8 @@ from lensmeter.operators.messages import job_json, metric_line
 from lensmeter.plans.exports import send_in_chunks
 from lensmeter.sources.tables import MESSAGE_ID
 from lensmeter.storage import Files
+from lensmeter.streaming.redeliveries import first_deliveries, start_stream
 from lensmeter.streaming.replays import is_complete, stream_id
-from lensmeter.streaming.speed_layer import drop_redeliveries
 
 ENRICHED_SCHEMA = (
     "topic string, partition int, offset bigint, timestamp bigint, lab_id string, sph double, cyl double, "
@@ -63,7 +62,7 @@ def start_raw_event_etl(
     # Decoded first, so that only invalid messages carry their text through the de-duplication.
     texts = messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text"))
     events = decode_raw_events(texts, "text").withColumn("text", F.when(~F.col("valid"), F.col("text")))
-    distinct = drop_redeliveries(events)
+    distinct = first_deliveries(events)
 
     def write(df: DataFrame, epoch_id: int) -> None:
         b = int(epoch_id)
@@ -92,11 +91,10 @@ def start_raw_event_etl(
         finally:
             decoded.unpersist()
 
-    return (
+    return start_stream(
         distinct.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
 
 
@@ -117,7 +115,7 @@ def start_lab_metric_lines(
     events = decode_raw_events(texts, "text", [*MESSAGE_ID, "msg_time"]).where(
         ~F.col("unparsable") & F.col("timestamp").isNotNull() & F.col("lab_id").isNotNull()
     )
-    lines = drop_redeliveries(events.select(*MESSAGE_ID, "msg_time", metric_line(index=None).alias("line")))
+    lines = first_deliveries(events.select(*MESSAGE_ID, "msg_time", metric_line(index=None).alias("line")))
 
     def write(df: DataFrame, epoch_id: int) -> None:
         b = int(epoch_id)
@@ -128,11 +126,10 @@ def start_lab_metric_lines(
             send_in_chunks(df.sparkSession.read.parquet(f"{folder}/lines/batch_id={b}").select("line"), metric_sender, chunk_size)
         files.write_json(f"{folder}/batches/{b}.json", {"epoch": b, "query": stream_id(df)})
 
-    return (
+    return start_stream(
         lines.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
 
 
@@ -156,7 +153,7 @@ def quarantined(spark: SparkSession, folder: str) -> DataFrame:
 def start_message_log(messages: DataFrame, folder: str, trigger: dict | None = None):
     """Keep each message of a topic once, as text, committing consumed positions in the checkpoint."""
     files = Files(messages.sparkSession)
-    log = drop_redeliveries(messages).select(
+    log = first_deliveries(messages).select(
         *MESSAGE_ID,
         "msg_time",
         F.when(F.col("key").isNotNull(), utf8_text("key")).alias("key_text"),
@@ -169,11 +166,10 @@ def start_message_log(messages: DataFrame, folder: str, trigger: dict | None = N
         df.write.mode("overwrite").parquet(f"{folder}/log/batch_id={int(epoch_id)}")
         files.write_json(f"{folder}/batches/{int(epoch_id)}.json", {"epoch": int(epoch_id), "query": stream_id(df)})
 
-    return (
+    return start_stream(
         log.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
 
 

@@ -8,15 +8,15 @@ watermark every bucket stays open.  The *watermarked* production view uses
 append mode instead: a bucket is emitted once, when the watermark passes its
 end, and events later than the allowance are dropped.
 
-Redelivered messages are removed before any counting, by a streaming
-``dropDuplicates`` on the message id after copies sharing an input
-partition have been folded (:func:`lensmeter.streaming.speed_layer.drop_redeliveries`).
+Redelivered messages are removed before any counting
+(:mod:`lensmeter.streaming.redeliveries`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lensmeter.functions.job_text import decode_raw_events, utf8_text
 from lensmeter.functions.times import MS_PER_MINUTE, bucket_start, timestamp_of
@@ -24,8 +24,9 @@ from lensmeter.operators.monitoring import SHARE_THRESHOLD, fold_small_shares
 from lensmeter.operators.views import ranked_within
 from lensmeter.sources.tables import MESSAGE_ID
 from lensmeter.storage import Files
+from lensmeter.streaming.redeliveries import first_deliveries, start_stream
 from lensmeter.streaming.replays import is_complete, stream_id
-from lensmeter.streaming.speed_layer import distinct_valid_jobs, drop_redeliveries, partition_copy_folder
+from lensmeter.streaming.speed_layer import distinct_valid_jobs
 
 BUCKET = "10 minutes"
 
@@ -35,7 +36,7 @@ def raw_event_times(messages: DataFrame) -> DataFrame:
     decoded = decode_raw_events(
         messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text")), "text", [*MESSAGE_ID, "msg_time"]
     ).where("valid").drop("valid", "unparsable")
-    return drop_redeliveries(decoded).select(F.col("lab_id").alias("lab"), "timestamp")
+    return first_deliveries(decoded).select(F.col("lab_id").alias("lab"), "timestamp")
 
 
 def distinct_jobs(messages: DataFrame) -> DataFrame:
@@ -66,12 +67,11 @@ def start_update_view(
             current.write.mode("overwrite").parquet(f"{folder}/base/through={b}")
             files.write_json(f"{folder}/base/_pointer/{b:020d}.json", {"through": b})
 
-    return (
+    return start_stream(
         agg.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
 
 
@@ -115,27 +115,48 @@ def run_stream_production(spark: SparkSession, messages: DataFrame, folder: str)
     )
 
 
+def dated_ahead(tolerance_ms: int) -> Column:
+    """Whether an event is dated more than ``tolerance_ms`` after the broker received it, or outside the calendar."""
+    latest = F.unix_millis("msg_time") + F.lit(int(tolerance_ms))
+    return F.coalesce((F.col("timestamp") > latest) | timestamp_of("timestamp").isNull(), F.lit(False))
+
+
+def start_ahead_table(events: DataFrame, folder: str, tolerance_ms: int, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the events that :func:`dated_ahead` finds under ``folder/ahead``, to follow up the clocks of their labs."""
+    return (
+        events.where(dated_ahead(tolerance_ms))
+        .writeStream.format("parquet")
+        .option("path", f"{folder}/ahead")
+        .option("checkpointLocation", f"{folder}/ahead_checkpoint")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def run_stream_production_watermarked(
-    spark: SparkSession, messages: DataFrame, folder: str, lateness_ms: int = 30 * MS_PER_MINUTE
+    spark: SparkSession,
+    messages: DataFrame,
+    folder: str,
+    lateness_ms: int = 30 * MS_PER_MINUTE,
+    tolerance_ms: int = 10 * MS_PER_MINUTE,
 ) -> DataFrame:
     """Production per lab and bucket, each bucket emitted once its lateness allowance has passed.
 
     Events whose time is behind the watermark (latest event time seen minus
     the allowance) are dropped; buckets still open when the stream is caught
-    up are not emitted yet.  As in every Structured Streaming query with
-    chained stateful operators, an event is judged late against the
-    watermark of the previous micro-batch, so the batch right after the
-    watermark moves still accepts events it has just overtaken.
+    up are not emitted yet.  An event dated more than ``tolerance_ms`` after its arrival
+    would move the watermark and close buckets early; such events go to ``folder/ahead`` instead
+    (a redelivered one as often as it arrives).
     """
     files = Files(spark)
     decoded = decode_raw_events(
-        messages.select(*MESSAGE_ID, utf8_text("value").alias("text")), "text", list(MESSAGE_ID)
-    ).where("valid").drop("valid", "unparsable")
-    decoded = decoded.mapInArrow(partition_copy_folder(MESSAGE_ID), decoded.schema)
+        messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text")), "text", [*MESSAGE_ID, "msg_time"]
+    ).where("valid").select(*MESSAGE_ID, "msg_time", F.col("lab_id").alias("lab"), "timestamp")
+    ahead = start_ahead_table(decoded, folder, tolerance_ms)
     events = (
-        decoded.select(*MESSAGE_ID, F.col("lab_id").alias("lab"), timestamp_of("timestamp").alias("event_time"))
+        first_deliveries(decoded.where(~dated_ahead(tolerance_ms)))
+        .select("lab", timestamp_of("timestamp").alias("event_time"))
         .withWatermark("event_time", f"{int(lateness_ms)} milliseconds")
-        .dropDuplicatesWithinWatermark(MESSAGE_ID)
     )
     counts = events.groupBy(F.window("event_time", BUCKET), "lab").agg(F.count(F.lit(1)).alias("count")).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "lab", "count"
@@ -147,14 +168,13 @@ def run_stream_production_watermarked(
         df.write.mode("overwrite").parquet(f"{folder}/closed/batch_id={int(epoch_id)}")
         files.write_json(f"{folder}/batches/{int(epoch_id)}.json", {"epoch": int(epoch_id), "query": stream_id(df)})
 
-    (
+    start_stream(
         counts.writeStream.outputMode("append")
         .foreachBatch(write)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    ).awaitTermination()
+    ahead.awaitTermination()
     if not files.exists(f"{folder}/closed"):
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, lab string, count bigint")
     return spark.read.parquet(f"{folder}/closed").drop("batch_id")

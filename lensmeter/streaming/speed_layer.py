@@ -7,10 +7,8 @@ A replayed micro-batch (after a crash, or a restart from the checkpoint)
 overwrites its own folders, so it never adds to the counts; an empty
 micro-batch writes nothing.
 
-Redelivered messages are removed with a streaming ``dropDuplicates`` on the
-message id, whose state lives in the checkpoint; a copy that arrives in a
-later micro-batch, or after a restart, is still dropped.  Copies that share
-an input partition are folded before the state shuffle.
+Redelivered messages are dropped however late they come, also after a restart
+(:mod:`lensmeter.streaming.redeliveries`).
 """
 
 from __future__ import annotations
@@ -25,6 +23,7 @@ from lensmeter.functions.job_text import utf8_text, valid_jobs
 from lensmeter.operators.views import INDEX_KEY, POWER_KEY, index_counts, power_counts
 from lensmeter.plans.layers import LayerStore
 from lensmeter.sources.tables import MESSAGE_ID
+from lensmeter.streaming.redeliveries import first_deliveries, start_stream
 from lensmeter.streaming.replays import is_complete, stream_id
 
 STAGED_JOB_SCHEMA = (
@@ -38,67 +37,10 @@ STAGED_ROWS_SCHEMA = (
 SPEED_CHECKPOINT = "speed_layer"
 
 
-def partition_copy_folder(id_columns: list[str]):
-    """A ``mapInArrow`` function dropping repeated ids within one input partition.
-
-    Within each Arrow batch the first row of every id is kept (a group-by on
-    the row index); copies in other batches are left to the de-duplication
-    that follows.  Time grows with the rows, memory with one batch.  The function is a
-    closure, so it is shipped to the executors by value and needs no package
-    installed there.
-    """
-    ids = list(id_columns)
-
-    def fold(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            table = pa.Table.from_batches([batch])
-            table = table.append_column("_row", pa.array(range(batch.num_rows), pa.int64()))
-            first = table.group_by(ids).aggregate([("_row", "min")])
-            table = table.filter(pc.is_in(table["_row"], value_set=first["_row_min"])).drop_columns(["_row"])
-            yield from table.to_batches()
-
-    return fold
-
-
-def drop_redeliveries(
-    messages: DataFrame, dedup_horizon: str | None = None, fold_partition_copies: bool = True
-) -> DataFrame:
-    """Each message id of a stream once, across micro-batches and restarts.
-
-    Without ``dedup_horizon`` every message id seen stays in the state
-    store, so a copy is dropped however late it comes.  With a horizon such
-    as ``"1 day"`` the state is bounded: ids are kept until the broker
-    append time (``msg_time``, which copies share) falls that far behind the
-    newest one seen, and a message whose append time is already beyond the
-    horizon is treated as late and dropped.  Choose a horizon longer than any
-    consumer lag or redelivery delay.
-
-    The state store needs every row of an id in one task and cannot combine
-    copies before that shuffle, so a storm of redeliveries of one message
-    would land in one task.  ``fold_partition_copies`` (on by default) first
-    folds the copies that share an Arrow batch on the executors, so each batch sends at
-    most one copy to the shuffle.
-    """
-    if fold_partition_copies:
-        messages = messages.mapInArrow(partition_copy_folder(MESSAGE_ID), messages.schema)
-    if dedup_horizon:
-        return messages.withWatermark("msg_time", dedup_horizon).dropDuplicatesWithinWatermark(MESSAGE_ID)
-    return messages.dropDuplicates(MESSAGE_ID)
-
-
-def distinct_valid_jobs(
-    messages: DataFrame, dedup_horizon: str | None = None, fold_partition_copies: bool = True
-) -> DataFrame:
-    """Valid jobs of a (streaming) message stream, each message id once (see :func:`drop_redeliveries`)."""
-    decoded = valid_jobs(
-        messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text")), "text", [*MESSAGE_ID, "msg_time"]
-    )
-    return drop_redeliveries(decoded, dedup_horizon, fold_partition_copies)
+def distinct_valid_jobs(messages: DataFrame) -> DataFrame:
+    """Valid jobs of a message stream, each message id once (see :func:`first_deliveries`)."""
+    texts = messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text"))
+    return first_deliveries(valid_jobs(texts, "text", [*MESSAGE_ID, "msg_time"]))
 
 
 def staged_line(jobs: DataFrame) -> F.Column:
@@ -169,24 +111,19 @@ def start_speed_layer(
     messages: DataFrame,
     trigger: dict | None = None,
     on_progress: Callable[[int, str], None] | None = None,
-    dedup_horizon: str | None = None,
-    fold_partition_copies: bool = True,
 ) -> StreamingQuery:
     """Start the speed layer over a message stream; checkpoint and outputs share ``store.root``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available now, then stop; a running service uses
-    ``{"processingTime": "120 seconds"}``).  ``dedup_horizon`` bounds the
-    de-duplication state and ``fold_partition_copies`` folds redelivery
-    storms before the state shuffle (see :func:`drop_redeliveries`).
+    ``{"processingTime": "120 seconds"}``).
     """
     offset = batch_offset(store)
-    return (
-        distinct_valid_jobs(messages, dedup_horizon, fold_partition_copies)
+    return start_stream(
+        distinct_valid_jobs(messages)
         .writeStream.foreachBatch(batch_writer(store, offset, on_progress))
         .option("checkpointLocation", store.checkpoint_dir(SPEED_CHECKPOINT))
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
 
 

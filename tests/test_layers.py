@@ -156,18 +156,6 @@ def test_history_as_json_lines_text(spark, scratch):
     assert sum(r[3] for r in rows(layers.refresh(store), "meridian", "n_index", "lab", "count")) == 2
 
 
-def test_bounded_dedup_state_drops_copies_within_horizon(spark, scratch):
-    _, store = base_store(spark, scratch)
-    values = [job_line(7000 + i, "H", 1.0, 0.0, "1.5") for i in range(6)]
-    folder = scratch + "/topic"
-    msgs = messages("jobs", values, repeat={0, 3})
-    write_message_files(spark, folder, [msgs[:4], msgs[4:] + [msgs[0]]])
-    stream = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(folder)
-    stream = stream.select("topic", "partition", "offset", "key", "value", "msg_time")
-    speed_layer.start_speed_layer(store, stream, dedup_horizon="1 hour").awaitTermination()
-    assert rows(speed_layer.speed_counts(store), "lab", "count") == [("H", 6)]
-
-
 def test_run_system_stops_on_request_and_serves_everything(spark, scratch):
     from lensmeter.plans.system_jobs import run_system
 
@@ -208,33 +196,6 @@ def test_versions_skip_folders_left_by_a_crash(spark, scratch):
     assert rows(counts.read(), "lab", "count") == [("A", 3)]
 
 
-def test_folding_partition_copies_keeps_counts_exact(spark, scratch):
-    import pyarrow as pa
-
-    from lensmeter.streaming.speed_layer import partition_copy_folder
-
-    batch1 = pa.RecordBatch.from_pydict({"topic": ["t"] * 4, "partition": [0] * 4, "offset": [1, 1, 2, 1],
-                                         "v": [10, 10, 20, 10]})
-    batch2 = pa.RecordBatch.from_pydict({"topic": ["t"] * 3, "partition": [0, 1, 0], "offset": [2, 2, 3],
-                                         "v": [20, 21, 30]})
-    fold = partition_copy_folder(["topic", "partition", "offset"])
-    out = pa.Table.from_batches(list(fold([batch1, batch2])))
-    # The copy of offset 2 in the second batch is left to the de-duplication that follows.
-    assert sorted(zip(out["partition"].to_pylist(), out["offset"].to_pylist())) == [(0, 1), (0, 2), (0, 2), (0, 3), (1, 2)]
-
-    _, store = base_store(spark, scratch)
-    values = [job_line(8000 + i, "F", 1.0, 0.0, "1.5") for i in range(4)]
-    # A redelivery storm: offset 0 delivered twenty times (made-up input for the test).
-    msgs = messages("jobs", values)
-    storm = msgs + [msgs[0]] * 19
-    folder = scratch + "/topic"
-    write_message_files(spark, folder, [storm[:10], storm[10:]])
-    stream = spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", 1).parquet(folder)
-    stream = stream.select("topic", "partition", "offset", "key", "value", "msg_time")
-    speed_layer.start_speed_layer(store, stream, fold_partition_copies=True).awaitTermination()
-    assert rows(speed_layer.speed_counts(store), "lab", "count") == [("F", 4)]
-
-
 def test_consolidating_segments_keeps_counts_exact(spark, scratch):
     _, store = base_store(spark, scratch)
     layers.compact(store, through_batch=1)

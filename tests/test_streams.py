@@ -75,15 +75,29 @@ def test_live_views_match_batch(spark, scratch):
 
 
 def test_watermark_drops_late_events(spark, scratch):
-    values = [raw_line(BASE, "A"), raw_line(BASE + 3 * HOUR, "A"), raw_line(BASE + 3 * HOUR + 60_000, "A"),
-              raw_line(BASE + 60_000, "A"), raw_line(BASE + 6 * HOUR, "A")]
+    # All dated before their arrival.
+    first = BASE - 72 * HOUR
+    values = [raw_line(first, "A"), raw_line(first + 3 * HOUR, "A"), raw_line(first + 3 * HOUR + 60_000, "A"),
+              raw_line(first + 60_000, "A"), raw_line(first + 6 * HOUR, "A")]
     msgs = messages("raw", values)
     parts = [msgs[:2], msgs[2:3], msgs[3:4], msgs[4:]]
     closed = live_views.run_stream_production_watermarked(
         spark, message_files(spark, scratch + "/t", parts), scratch + "/w", HOUR)
     got = {r.window_start.timestamp() * 1000: r["count"] for r in closed.collect()}
     # The event one minute into the first bucket arrives after the watermark passed it: dropped.
-    assert got[BASE] == 1 and got[BASE + 3 * HOUR] == 2 and BASE + 6 * HOUR not in got
+    assert got[first] == 1 and got[first + 3 * HOUR] == 2 and first + 6 * HOUR not in got
+
+
+def test_events_dated_ahead_close_no_buckets(spark, scratch):
+    arrival = 1770076800000  # msg_time of offset 0
+    year = 366 * 24 * HOUR
+    values = [raw_line(arrival, "A"), raw_line(arrival + year, "B"), raw_line(arrival, "A"), raw_line(arrival - 1, "A"), raw_line(1 << 62, "C")]
+    msgs = messages("raw", values)
+    stream = message_files(spark, scratch + "/t", [msgs[:2], msgs[2:3], msgs[3:]])
+    closed = live_views.run_stream_production_watermarked(spark, stream, scratch + "/w")
+    # Nothing is old enough to be closed: the event of next year did not move the watermark.
+    assert closed.count() == 0
+    assert rows(spark.read.parquet(scratch + "/w/ahead"), "offset", "lab") == [(1, "B"), (4, "C")]
 
 
 def test_stream_leaderboard_matches_batch(spark, scratch):
