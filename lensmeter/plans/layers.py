@@ -28,8 +28,8 @@ Exactly-once rules:
   it, so a crash at any point leaves either nothing or a whole segment, and
   a rerun absorbs only what no committed segment lists.
 * Staged batches are released by the segment manifests: readers of the
-  staging area skip every batch a committed segment lists.  Staged files
-  are not deleted, so a crash can never lose rows.
+  staging area skip every batch a committed segment lists.  Their files are
+  removed later, once a published view covers them (:mod:`lensmeter.plans.retention`).
 * Small segments already covered by the published snapshot can be merged
   (:func:`consolidate_segments`); the merged segment's manifest names the
   segments it replaces, and readers then skip those.
@@ -54,8 +54,8 @@ from lensmeter.operators.views import INDEX_KEY, POWER_KEY, power_counts
 from lensmeter.sources.tables import history_text
 from lensmeter.storage import Files
 
-# Serialises publications of the served total from the stream thread and the refresh loop.
-_SERVE_LOCK = threading.Lock()
+# Held while a served total is computed and published, and while superfluous storage is removed.
+SERVE_LOCK = threading.Lock()
 # Target size of a history segment file written by compaction.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 POWER_VIEW_SCHEMA = "meridian double, n_index string, lab string, count bigint"
@@ -266,8 +266,8 @@ def compact(store: LayerStore, through_batch: int | None = None) -> str | None:
     return label
 
 
-def refresh(store: LayerStore, incremental: bool = False) -> DataFrame:
-    """Absorb staged batches, count the history and publish new batch views.
+def refresh(store: LayerStore, incremental: bool = False, through_batch: int | None = None) -> DataFrame:
+    """Absorb staged batches (up to ``through_batch``), count the history and publish new batch views.
 
     By default the whole history is recounted.  With ``incremental`` the
     new snapshot is the previous one plus the counts of the segments it
@@ -277,7 +277,7 @@ def refresh(store: LayerStore, incremental: bool = False) -> DataFrame:
     own micro-batch and base staged batch it covers; the speed layer serves only completed batches
     above it.
     """
-    compact(store)
+    compact(store, through_batch)
     manifests = store.manifests()
     labels = store.segments(manifests)
     covered_segments = sorted(set().union(set(), *(LayerStore.originals(label, manifests) for label in labels)))
@@ -374,7 +374,7 @@ def publish_served(store: LayerStore, view: str = "power") -> int:
     Called after each micro-batch and after each refresh; readers of
     :func:`served` always see one complete version.
     """
-    with _SERVE_LOCK:
+    with SERVE_LOCK:
         folder = f"{store.root}/served/{view}"
         version = store.files.next_version(folder, folder)
         tmp = f"{folder}/_tmp-{uuid.uuid4().hex}"

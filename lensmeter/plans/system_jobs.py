@@ -12,19 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lensmeter.functions.job_text import valid_jobs
 from lensmeter.functions.job_text_sql import HISTORY_JOBS_SQL, MESSAGE_JOBS_SQL, STAGED_JOBS_SQL
 from lensmeter.operators.views import POWER_KEY, power_counts
-from lensmeter.plans import layers
+from lensmeter.plans import layers, retention
 from lensmeter.plans.count_store import CountStore
 from lensmeter.operators import audits, messages
 from lensmeter.plans.exports import DocumentCollection, export_metric_lines, replace_table, write_quarantine
 from lensmeter.plans.layers import LayerStore
 from lensmeter.sources import jobs as job_sources
-from lensmeter.sources.tables import table_path
+from lensmeter.sources.tables import table_path, topic_log
 from lensmeter.storage import new_run_dir, work_root
 from lensmeter.streaming import speed_layer
 from lensmeter.streaming.preview import run_preview
-from lensmeter.streaming.sources import table_stream
+from lensmeter.streaming.sources import message_stream, table_stream
 
 
 def open_store(spark: SparkSession, root: str, name: str) -> LayerStore:
@@ -151,6 +152,7 @@ def run_system(
             layers.publish_served(store, view)
             if len(store.segments()) > consolidate_over:
                 layers.consolidate_segments(store)
+            retention.release(store)
             query.awaitTermination(refresh_every_s)
     finally:
         if query.isActive:
@@ -159,9 +161,37 @@ def run_system(
         raise query.exception()
     layers.refresh(store)
     layers.publish_served(store, view)
+    retention.release(store)
     return layers.served(store, view)
 
 
+def covered_storage_release(spark: SparkSession, root: str, cutover: str = "2026-02-03 00:00:00") -> DataFrame:
+    """Remove what a published batch view covers; return the jobs that history, staging and speed counts hold afterwards.
+
+    The job topic arrives in two parts, before and from ``cutover`` (UTC).  The batch view covers the first part and the
+    stored history and staging area.  The first release is cut short, as by a crash, and the second finishes it.
+    """
+    store = open_store(spark, root, "covered_storage_release")
+    topic, at = f"{store.root}/topic", F.lit(f"{cutover}+00:00").cast("timestamp")
+    covered = None
+    for part in (F.col("msg_time") < at, F.col("msg_time") >= at):
+        topic_log(spark, root, "job_messages").where(part).write.mode("append").parquet(topic)
+        speed_layer.start_speed_layer(store, message_stream(spark, topic)).awaitTermination()
+        covered = max(store.completed_batches(), default=speed_layer.batch_offset(store) - 1) if covered is None else covered
+    layers.refresh(store, through_batch=covered)
+    first = next(iter(retention.superfluous(store, keep=1)), None)
+    if first is not None:
+        store.files.remove_own(first)
+    retention.release(store, keep=1)
+    held = {
+        "history": valid_jobs(store.history_lines(), "line", []).groupBy("lab_id").agg(F.count("*").alias("jobs")),
+        "staging": speed_layer.staged_jobs(store).groupBy("lab_id").agg(F.count("*").alias("jobs")),
+        "speed": store.deltas("power", None).groupBy(F.col("lab").alias("lab_id")).agg(F.sum("count").alias("jobs")),
+    }
+    parts = [jobs.select(F.lit(name).alias("store"), F.col("lab_id").alias("lab"), "jobs") for name, jobs in held.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def serving_system_run(spark: SparkSession, root: str, refresh_every_s: float = 5.0) -> DataFrame:
     """Run speed, batch and serving layers together over the stored tables; return the served total.
 
@@ -253,3 +283,8 @@ EXPORT_POWER_VIEW_TABLE_SQL = f"""SELECT meridian, "index" AS n_index, lab_id AS
 FROM {HISTORY_JOBS_SQL} GROUP BY ALL"""
 EXPORT_POWER_VIEW_DOCUMENTS_SQL = f"""SELECT meridian, "index", lab_id AS lab, count(*)::BIGINT AS count
 FROM {HISTORY_JOBS_SQL} GROUP BY ALL"""
+_EARLY_JOBS_SQL = f"SELECT lab_id, msg_time < TIMESTAMP '2026-02-03 00:00:00' AS early FROM {MESSAGE_JOBS_SQL}"
+COVERED_STORAGE_RELEASE_SQL = f"""SELECT store, lab_id AS lab, count(*)::BIGINT AS jobs FROM (
+  SELECT 'history' AS store, lab_id FROM {_BATCH_SIDE}
+  UNION ALL SELECT 'history', lab_id FROM ({_EARLY_JOBS_SQL}) WHERE early
+  UNION ALL SELECT unnest(['staging', 'speed']), lab_id FROM ({_EARLY_JOBS_SQL}) WHERE NOT early) GROUP BY ALL"""

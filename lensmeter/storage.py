@@ -42,6 +42,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._own: set[str] = set()
 
     def _path(self, path: str):
         return self._jvm.org.apache.hadoop.fs.Path(path)
@@ -121,6 +122,24 @@ class Files:
         """Rename a fully written folder into place; fail if the target exists."""
         if not self.rename(tmp, dst):
             raise RuntimeError(f"{dst} already exists")
+        self.note_own(dst)
+
+    def note_own(self, folder: str) -> None:
+        """Remember that this object's user has just written ``folder``."""
+        self._own.add(folder)
+
+    def remove_own(self, folder: str) -> bool:
+        """Remove a folder written through this object; others stay, and the result is False."""
+        if folder not in self._own:
+            return False
+        self._fs(folder).delete(self._path(folder), True)
+        self._own.discard(folder)
+        return True
+
+    def pointers(self, folder: str) -> list[dict]:
+        """Every published version of the pointer under ``folder``, oldest first."""
+        names = sorted(n for n in self.children(f"{folder}/_pointer") if n.endswith(".json"))
+        return [self.read_json(f"{folder}/_pointer/{n}") for n in names]
 
     def latest_pointer(self, folder: str) -> dict | None:
         """The highest published version of the pointer under ``folder``, or None."""

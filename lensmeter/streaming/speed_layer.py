@@ -90,13 +90,15 @@ def batch_writer(store: LayerStore, offset: int, on_progress: Callable[[int, str
         try:
             if df.isEmpty():
                 return
-            df.select(staged_line(df).alias("value")).write.mode("overwrite").text(
-                f"{store.staging_dir}/batch_id={b}"
-            )
+            staged, power, index = (f"{d}/batch_id={b}" for d in (store.staging_dir, store.delta_dir("power"), store.delta_dir("index")))
+            df.select(staged_line(df).alias("value")).write.mode("overwrite").text(staged)
+            store.files.note_own(staged)
             note(b, "staged")
-            power_counts(df).write.mode("overwrite").parquet(f"{store.delta_dir('power')}/batch_id={b}")
+            power_counts(df).write.mode("overwrite").parquet(power)
+            store.files.note_own(power)
             note(b, "power")
-            index_counts(df).write.mode("overwrite").parquet(f"{store.delta_dir('index')}/batch_id={b}")
+            index_counts(df).write.mode("overwrite").parquet(index)
+            store.files.note_own(index)
             note(b, "index")
             store.mark_complete(b, {"epoch": int(epoch_id), "query": stream_id(df)})
             note(b, "complete")
@@ -128,8 +130,9 @@ def start_speed_layer(
 
 
 def staged_jobs(store: LayerStore) -> DataFrame:
-    """Staged rows of completed micro-batches read back as typed jobs with ``batch_id``."""
-    done = store.completed_batches()
+    """Staged rows of completed micro-batches still in storage, read back as typed jobs with ``batch_id``."""
+    present = set(store.files.children(store.staging_dir))
+    done = [b for b in store.completed_batches() if f"batch_id={b}" in present]
     if not done:
         return store.spark.createDataFrame([], STAGED_ROWS_SCHEMA)
     paths = [f"{store.staging_dir}/batch_id={b}" for b in done]
