@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lensmeter.functions.prescriptions import index_band, max_meridian
+from lensmeter.functions.times import iso_millis
 
 _CORRUPT = "_corrupt_record"
 _PARSE_OPTIONS = {
@@ -41,6 +42,7 @@ JOB_PARSE_SCHEMA = (
     "timestamp variant, lab_id variant, index variant, prescription variant, "
     f"{_CORRUPT} string"
 )
+EITHER_SHAPE_SCHEMA = f"labid variant, {JOB_PARSE_SCHEMA}"
 RAW_EVENT_PARSE_SCHEMA = (
     "timestamp variant, lab_id variant, sph variant, cyl variant, axis variant, "
     f"add variant, {_CORRUPT} string"
@@ -158,6 +160,37 @@ def decode_jobs(df: DataFrame, text: str, keep: list[str] | None = None) -> Data
     return out.withColumn("valid", valid)
 
 
+def _shortest_number(v: Column) -> Column:
+    """A variant number as text without needless digits: 1.50 gives ``1.5``."""
+    plain = F.try_variant_get(v, "$", "decimal(38,18)")
+    return F.when(plain == 0, F.lit("0")).otherwise(F.regexp_replace(plain.cast("string"), r"\.?0+$", ""))
+
+
+def decode_either_shape(df: DataFrame, text: str) -> DataFrame:
+    """Add the job fields of both record shapes plus ``valid`` and ``unparsable`` flags.
+
+    Records of the older shape have their time as ISO text in UTC with milliseconds, the lab under ``labid``, a numeric index and ``Add`` for ``add``.
+    """
+    parsed = _parse_once(df, df.columns, text, EITHER_SHAPE_SCHEMA)
+    j = F.col("_j")
+    p = j["prescription"]
+    fields = _typed_fields(j["timestamp"], j["lab_id"], _field(p, "$.sph"), _field(p, "$.cyl"), _field(p, "$.axis"), _field(p, "$.add"))
+    fields["index"] = F.when(_is_string(j["index"]), F.try_variant_get(j["index"], "$", "string"))
+    old_add = _field(p, "$.Add")
+    fields |= {
+        "old_time": F.when(_is_string(j["timestamp"]), iso_millis(F.try_variant_get(j["timestamp"], "$", "string"))),
+        "old_lab": F.when(_is_string(j["labid"]), F.try_variant_get(j["labid"], "$", "string")),
+        "old_index": F.when(_is_number(j["index"]), _shortest_number(j["index"])),
+        "old_add": F.when(_is_number(old_add), F.try_variant_get(old_add, "$", "double")),
+    }
+    out = _typed_once(parsed, df.columns, fields, _unparsable(j))
+    present = lambda *names: F.forall(F.array(*[F.col(n).isNotNull() for n in names]), lambda x: x)
+    current = ~F.col("unparsable") & present("timestamp", "lab_id", "index", "sph", "cyl")
+    older = ~F.col("unparsable") & present("old_time", "old_lab", "old_index", "sph", "cyl")
+    pairs = {"timestamp": "old_time", "lab_id": "old_lab", "index": "old_index", "add": "old_add"}
+    return out.withColumns({"valid": current | older, **{new: F.when(current, F.col(new)).otherwise(F.col(old)) for new, old in pairs.items()}}).drop(*pairs.values())
+
+
 def valid_jobs(df: DataFrame, text: str, keep: list[str] | None = None) -> DataFrame:
     """Only the valid jobs of ``df[text]``, with the typed job columns."""
     keep = [c for c in (list(df.columns) if keep is None else keep) if c != text]

@@ -67,3 +67,9 @@ def epoch_ms(ts: Column | str) -> Column:
 def epoch_ns(ms: Column | str) -> Column:
     """Exact epoch nanoseconds of epoch milliseconds, as a decimal integer."""
     return _col(ms).cast("decimal(38,0)") * F.lit(NS_PER_MS).cast("decimal(38,0)")
+
+
+def iso_millis(text: Column | str) -> Column:
+    """Epoch milliseconds of UTC text like ``2026-01-05T11:00:47.562Z``; NULL for any other text."""
+    exact = _col(text).rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$")
+    return F.when(exact, F.unix_millis(F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))))

@@ -115,18 +115,6 @@ def view_lookup(view: DataFrame, key: dict) -> DataFrame:
     return view.where(cond)
 
 
-def power_count_lookup(spark: SparkSession, root: str, meridian: float, index: str, lab: str) -> DataFrame:
-    """History count of one ``(meridian, n_index, lab)`` key; zero or one row.
-
-    The lab and index equalities are applied to the decoded jobs before the
-    aggregation, so only that key's jobs are counted.
-    """
-    jobs = job_sources.history_jobs(spark, root)
-    keyed = power_keys(jobs)
-    hit = view_lookup(keyed, {"meridian": float(meridian), "n_index": index, "lab": lab})
-    return hit.groupBy(*POWER_KEY).agg(F.count(F.lit(1)).alias("count"))
-
-
 def with_count_rank(view: DataFrame) -> DataFrame:
     """Add ``rank`` = 1 + number of groups with a strictly larger count.
 

@@ -296,7 +296,9 @@ def refresh(store: LayerStore, incremental: bool = False, through_batch: int | N
     # The history is decoded once: the index view is the written power view summed over meridian.
     power_dir = f"{store.root}/views/power/v={version}"
     tmp = f"{store.root}/views/power/_tmp-{uuid.uuid4().hex}"
-    counts.write.mode("errorifexists").parquet(tmp)
+    # Sorted by key and with a Bloom filter on the lab, so that looking up a key reads few row groups.
+    ordered = counts.sortWithinPartitions("lab", "n_index", "meridian").write.option("parquet.bloom.filter.enabled#lab", "true")
+    ordered.mode("errorifexists").parquet(tmp)
     store.files.commit_folder(tmp, power_dir)
     index_view = (
         store.spark.read.parquet(power_dir).groupBy(*INDEX_KEY).agg(F.sum("count").cast("bigint").alias("count"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lensmeter.functions.job_text import valid_jobs
 from lensmeter.functions.job_text_sql import HISTORY_JOBS_SQL, MESSAGE_JOBS_SQL, STAGED_JOBS_SQL
-from lensmeter.operators.views import POWER_KEY, power_counts
+from lensmeter.operators.views import POWER_KEY, power_counts, view_lookup
 from lensmeter.plans import layers, retention
 from lensmeter.plans.count_store import CountStore
 from lensmeter.operators import audits, messages
@@ -38,6 +38,21 @@ def open_store(spark: SparkSession, root: str, name: str) -> LayerStore:
     )
 
 
+def published_history(spark: SparkSession, root: str, name: str) -> LayerStore:
+    """A fresh system root whose batch view covers the stored history, without the staging area."""
+    store = LayerStore(spark, new_run_dir(spark, name), base_history=table_path(root, "master_lines"))
+    layers.refresh(store)
+    return store
+
+
+def power_count_lookup(store: LayerStore, meridian: float, index: str, lab: str) -> DataFrame:
+    """Published count of one ``(meridian, n_index, lab)`` key, read from the view as stored; zero or one row.
+
+    Adding zero turns -0.0, which Parquet tells from 0.0, into the zero that views hold.
+    """
+    return view_lookup(store.snapshot("power"), {"lab": lab, "n_index": index, "meridian": float(meridian) + 0.0})
+
+
 def compact_staged_batches(spark: SparkSession, root: str) -> DataFrame:
     """Move all staged lines into one new history segment; return the history read back.
 

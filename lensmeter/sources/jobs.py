@@ -48,9 +48,10 @@ def raw_events(spark: SparkSession, root: str, name: str = "raw_messages") -> Da
     return enrich(tables.distinct_messages(valid_raw_events(log, "text", [*MESSAGE_ID, "msg_time"])))
 
 
-def power_keys(jobs: DataFrame) -> DataFrame:
-    """Project jobs onto the power-view key ``(meridian, n_index, lab)``."""
+def power_keys(jobs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Project jobs onto the power-view key ``(meridian, n_index, lab)``, after the columns ``keep``."""
     return jobs.select(
+        *(keep or []),
         max_meridian("sph", "cyl").alias("meridian"),
         F.col("index").alias("n_index"),
         F.col("lab_id").alias("lab"),

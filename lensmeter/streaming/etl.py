@@ -39,7 +39,8 @@ MESSAGE_LOG_SCHEMA = (
 )
 
 
-def _read_batches(spark: SparkSession, folder: str, name: str, schema: str, fmt: str = "parquet") -> DataFrame:
+def read_batches(spark: SparkSession, folder: str, name: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """Output ``name`` of the completed micro-batches under ``folder``."""
     files = Files(spark)
     done = sorted(int(n.split(".")[0]) for n in files.children(f"{folder}/batches") if n.endswith(".json"))
     present = set(files.children(f"{folder}/{name}"))
@@ -135,17 +136,17 @@ def start_lab_metric_lines(
 
 def lab_metric_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lab metric lines of the completed micro-batches, by message id."""
-    return _read_batches(spark, folder, "lines", "topic string, partition int, offset bigint, line string")
+    return read_batches(spark, folder, "lines", "topic string, partition int, offset bigint, line string")
 
 
 def enriched_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched jobs of the completed ETL micro-batches."""
-    return _read_batches(spark, folder, "enriched", ENRICHED_SCHEMA)
+    return read_batches(spark, folder, "enriched", ENRICHED_SCHEMA)
 
 
 def quarantined(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid raw messages set aside by the completed ETL micro-batches."""
-    return _read_batches(
+    return read_batches(
         spark, folder, "quarantine", "topic string, partition int, offset bigint, line string, reason string"
     )
 
@@ -174,4 +175,4 @@ def start_message_log(messages: DataFrame, folder: str, trigger: dict | None = N
 
 
 def message_log(spark: SparkSession, folder: str) -> DataFrame:
-    return _read_batches(spark, folder, "log", MESSAGE_LOG_SCHEMA)
+    return read_batches(spark, folder, "log", MESSAGE_LOG_SCHEMA)

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lensmeter.functions.job_text_sql import (
     DISTINCT_MESSAGES_SQL,
+    HISTORY_JOBS_SQL,
     MESSAGE_JOBS_SQL,
     decoded_raw_events_sql,
     enriched_raw_events_sql,
 )
 from lensmeter.operators.monitoring import ENRICH_RAW_EVENTS_SQL, PRODUCTION_SHARE_SQL
-from lensmeter.plans.system_jobs import open_store
+from lensmeter.plans.system_jobs import open_store, published_history
 from lensmeter.storage import new_run_dir
-from lensmeter.streaming import etl, live_views, speed_layer
+from lensmeter.streaming import etl, history_lookup, live_views, speed_layer
 from lensmeter.streaming.sources import table_stream
 
 # Points where the restart drill stops the speed layer: after the staging files of the
@@ -82,6 +83,14 @@ def stream_lab_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_history_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Look up every distinct job of the job stream in the published view of the stored history."""
+    store = published_history(spark, root, "stream_history_lookup")
+    folder = f"{store.root}/lookup"
+    history_lookup.start_history_lookup(store, table_stream(spark, root, "job_messages"), folder).awaitTermination()
+    return history_lookup.lookups(spark, folder)
+
+
 def run_with_stops(start, stops: tuple[str, ...]) -> int:
     """Run a stream to the end, stopping it at each step of ``stops`` in turn and restarting.
 
@@ -140,3 +149,7 @@ STREAM_PRODUCTION_SQL = f"""SELECT make_timestamp(b * 1000) AS window_start, mak
   lab_id AS lab, count(*)::BIGINT AS count
 FROM (SELECT "timestamp" - (("timestamp" % 600000) + 600000) % 600000 AS b, lab_id
       FROM {enriched_raw_events_sql("raw_messages")}) GROUP BY ALL"""
+STREAM_HISTORY_LOOKUP_SQL = f"""SELECT topic, "partition", "offset", m.meridian, m."index" AS n_index, m.lab_id AS lab,
+  coalesce(jobs, 0)::BIGINT AS history_count
+FROM {MESSAGE_JOBS_SQL} m LEFT JOIN (SELECT meridian, "index", lab_id, count(*) AS jobs FROM {HISTORY_JOBS_SQL} GROUP BY ALL) h
+  ON m.meridian = h.meridian AND m."index" = h."index" AND m.lab_id = h.lab_id"""

@@ -62,15 +62,6 @@ def test_rank_with_ties_and_top_k(spark):
     assert sorted(r["count"] for r in views.top_k(view, 3).collect()) == [3, 5, 5]
 
 
-def test_lookup_is_exact(spark, scratch):
-    lines = [job_line(1, "A.B", 0.0, -0.0, "1.5"), job_line(2, "AxB", 0.0, 0.0, "1.5"),
-             job_line(3, "A.B ", 0.0, 0.0, "1.5")]
-    root = write_tables(spark, scratch, master=[("s", x) for x in lines])
-    got = rows(views.power_count_lookup(spark, root, -0.0, "1.5", "A.B"), "meridian", "lab", "count")
-    assert got == [(0.0, "A.B", 1)]
-    assert views.power_count_lookup(spark, root, 0.0, "1.5", "A%").count() == 0
-
-
 def test_merge_counts(spark):
     schema = "k string, count bigint"
     batch = spark.createDataFrame([("a", 3), ("b", 2)], schema)
