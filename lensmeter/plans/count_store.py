@@ -1,62 +1,40 @@
 """A stored count view that takes additive deltas exactly once.
 
-The view is kept as numbered Parquet versions under one folder, and a
-write-once pointer file per version names the live version together with
-the ids of every delta it already holds.  Applying a delta writes the next
-version aside, then publishes its pointer; a delta whose id is already
-listed is ignored, so replaying it changes nothing, and a crash before the
-pointer is published leaves the old version live.
+The view is kept in hash buckets (:mod:`lensmeter.plans.keyed_view`), so a delta rewrites
+only the buckets that hold its keys.  The published version names every delta it
+already holds: a delta whose id is listed is ignored, so replaying it changes
+nothing, and a crash before publication leaves the old version live.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lensmeter.operators.merges import merge_counts
-from lensmeter.storage import Files
+from lensmeter.plans.keyed_view import KeyedView
 
 
 class CountStore:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 16):
         self.keys = list(keys)
-        self.files = Files(spark)
-
-    def state(self) -> dict:
-        return self.files.latest_pointer(self.root) or {"version": None, "applied": []}
-
-    def _write_version(self, df: DataFrame) -> int:
-        version = self.files.next_version(self.root, self.root)
-        tmp = f"{self.root}/_tmp-{uuid.uuid4().hex}"
-        df.select(*self.keys, F.col("count").cast("bigint")).write.mode("errorifexists").parquet(tmp)
-        self.files.commit_folder(tmp, f"{self.root}/v={version}")
-        return version
+        self.view = KeyedView(spark, root, keys, buckets)
 
     def publish(self, view: DataFrame, view_id: str) -> None:
         """Replace the whole view (for instance with a fresh recount)."""
-        version = self._write_version(view)
-        self.files.publish_pointer(self.root, version, {"applied": [view_id]})
+        self.view.replace(view.select(*self.keys, F.col("count").cast("bigint")), {"applied": [view_id]})
 
     def read(self) -> DataFrame:
-        st = self.state()
-        if st["version"] is None:
-            raise RuntimeError("the count view has not been published yet")
-        return self.spark.read.parquet(f"{self.root}/v={st['version']}")
+        return self.view.read()
 
     def apply(self, delta: DataFrame, delta_id: str) -> bool:
         """Add ``delta`` (``keys..., count``) into the view; False when already applied.
 
         Matching keys are incremented and new keys inserted: one aggregation
-        over the union of view and delta.
+        over the union of the delta and the buckets it falls into.
         """
-        st = self.state()
-        if delta_id in st["applied"]:
+        applied = (self.view.pointer() or {}).get("applied", [])
+        if delta_id in applied:
             return False
-        merged = merge_counts(self.read(), delta, self.keys, "full").select(*self.keys, "count")
-        version = self._write_version(merged)
-        self.files.publish_pointer(self.root, version, {"applied": [*st["applied"], delta_id]})
+        self.view.update(delta, lambda rows, added: merge_counts(rows, added, self.keys, "full"), {"applied": [*applied, delta_id]})
         return True

@@ -5,12 +5,14 @@ One *system root* folder holds everything a running system writes::
     history/segment=<label>/        history segments written here (Parquet, column ``line``),
                                     each with an ``_absorbed.json`` manifest of the staged
                                     batches it holds
+    absorbed/<name>/                ids of the base staged batches that a segment holds; its manifest names the folder
     staging/batch_id=<n>/           JSON-lines files of micro-batch ``n`` (from the speed layer)
     deltas/power/batch_id=<n>/      power counts of micro-batch ``n``
     deltas/index/batch_id=<n>/      index counts of micro-batch ``n``
     batches/<n>.json                completion marker of micro-batch ``n``, written last
     views/power/v=<k>/, views/index/v=<k>/   published batch-view snapshots
     views/_pointer/<version>.json   the published version, its segments and the batches it covers
+    served/power/, served/index/    served totals in hash buckets (:mod:`lensmeter.plans.keyed_view`)
     checkpoints/                    Structured Streaming checkpoints
 
 A system may also start from an existing history table (``segment, line``
@@ -51,6 +53,7 @@ from pyspark.sql import functions as F
 from lensmeter.functions.job_text import valid_jobs
 from lensmeter.operators.merges import merge_counts
 from lensmeter.operators.views import INDEX_KEY, POWER_KEY, power_counts
+from lensmeter.plans.keyed_view import KeyedView
 from lensmeter.sources.tables import history_text
 from lensmeter.storage import Files
 
@@ -137,16 +140,18 @@ class LayerStore:
 
     def absorbed(
         self, labels: list[str] | None = None, manifests: dict[str, dict] | None = None
-    ) -> tuple[set[int], set[int]]:
-        """Batch ids held by committed segments (all, or ``labels``): (own batches, base batches)."""
+    ) -> set[int]:
+        """Ids of this system's micro-batches held by committed segments (all, or ``labels``)."""
         manifests = self.manifests() if manifests is None else manifests
-        own: set[int] = set()
-        base: set[int] = set()
-        for label in manifests if labels is None else labels:
-            manifest = manifests.get(label, {})
-            own.update(manifest.get("batches", []))
-            base.update(manifest.get("base_batches", []))
-        return own, base
+        return {b for label in (manifests if labels is None else labels) for b in manifests.get(label, {}).get("batches", [])}
+
+    def absorbed_base(self, manifests: dict[str, dict] | None = None) -> DataFrame:
+        """Ids of the base staged batches held by committed segments: ``batch_id``."""
+        manifests = self.manifests() if manifests is None else manifests
+        names = sorted({name for manifest in manifests.values() for name in manifest.get("base_tables", [])})
+        if not names:
+            return self.spark.createDataFrame([], "batch_id bigint")
+        return self.spark.read.schema("batch_id bigint").parquet(*[f"{self.root}/absorbed/{name}" for name in names])
 
     # ---- readers ---------------------------------------------------------
     def segment_lines(self, labels: list[str]) -> DataFrame:
@@ -188,24 +193,24 @@ class LayerStore:
         df = self.spark.read.option("basePath", self.staging_dir).text(paths)
         return df.select(F.col("batch_id").cast("bigint"), F.col("value").alias("line"))
 
-    def base_staged_lines(self, batches: list[int] | None = None) -> DataFrame:
-        """Rows of the base staging table, optionally only ``batches``."""
-        df = self.spark.read.parquet(self.base_staging).select("batch_id", "file_name", "line_no", "line")
-        if batches is not None:
-            df = df.where(F.col("batch_id").isin([int(b) for b in batches]))
-        return df
+    def waiting_base_batches(self, through_batch: int | None = None) -> DataFrame:
+        """Ids of the base staged batches (up to ``through_batch``) that no committed segment holds: ``batch_id``."""
+        staged = self.spark.read.parquet(self.base_staging).select(F.col("batch_id").cast("bigint"))
+        if through_batch is not None:
+            staged = staged.where(F.col("batch_id") <= F.lit(int(through_batch)))
+        return staged.distinct().join(self.absorbed_base(), "batch_id", "left_anti")
 
-    def base_batches(self) -> list[int]:
-        """Distinct batch ids of the base staging table (one value per batch, not per row)."""
+    def last_base_batch(self) -> int | None:
+        """The highest batch id of the base staging table."""
         if not self.base_staging:
-            return []
-        rows = self.spark.read.parquet(self.base_staging).select("batch_id").distinct().collect()
-        return sorted(int(r.batch_id) for r in rows)
+            return None
+        return self.spark.read.parquet(self.base_staging).agg(F.max("batch_id")).first()[0]
 
-    def deltas(self, view: str, after_batch: int | None) -> DataFrame:
-        """Count deltas of completed micro-batches above ``after_batch``."""
+    def deltas(self, view: str, after_batch: int | None, through_batch: int | None = None) -> DataFrame:
+        """Count deltas of completed micro-batches above ``after_batch`` and up to ``through_batch``."""
         schema = POWER_VIEW_SCHEMA if view == "power" else INDEX_VIEW_SCHEMA
         done = [b for b in self.completed_batches() if after_batch is None or b > after_batch]
+        done = [b for b in done if through_batch is None or b <= through_batch]
         present = set(self.files.children(self.delta_dir(view)))
         paths = [f"{self.delta_dir(view)}/batch_id={b}" for b in done if f"batch_id={b}" in present]
         if not paths:
@@ -240,27 +245,34 @@ def compact(store: LayerStore, through_batch: int | None = None) -> str | None:
 
     Returns the new segment label, or None when there was nothing to move.
     """
-    own_absorbed, base_absorbed = store.absorbed()
+    own_absorbed = store.absorbed()
     own = [b for b in store.completed_batches() if b not in own_absorbed]
-    base = [b for b in store.base_batches() if b not in base_absorbed]
     if through_batch is not None:
         own = [b for b in own if b <= through_batch]
-        base = [b for b in base if b <= through_batch]
-    if not own and not base:
+    base, base_table, base_through = None, uuid.uuid4().hex, None
+    if store.base_staging:
+        # The ids are written once: the segment holds exactly the batches listed there, whatever arrives meanwhile.
+        listed = f"{store.root}/absorbed/{base_table}"
+        store.waiting_base_batches(through_batch).write.mode("errorifexists").parquet(listed)
+        ids = store.spark.read.schema("batch_id bigint").parquet(listed)
+        base_through = ids.agg(F.max("batch_id")).first()[0]
+        base = store.spark.read.parquet(store.base_staging).join(ids, "batch_id", "left_semi").select("line")
+    if not own and base_through is None:
         return None
     parts = []
     if own:
         parts.append(store.own_staged_lines(own).select("line"))
-    if base:
-        parts.append(store.base_staged_lines(base).select("line"))
+    if base_through is not None:
+        parts.append(base)
     lines = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     in_bytes = sum(store.files.size(f"{store.staging_dir}/batch_id={b}") for b in own)
-    if base:
+    if base_through is not None:
         in_bytes += store.files.size(store.base_staging)
     n_files = max(1, math.ceil(in_bytes / TARGET_FILE_BYTES))
     tmp = f"{store.history_dir}/_tmp-{uuid.uuid4().hex}"
     lines.repartition(n_files).write.mode("errorifexists").parquet(tmp)
-    store.files.write_json(f"{tmp}/_absorbed.json", {"batches": own, "base_batches": base})
+    held = {"base_tables": [base_table], "base_through": int(base_through)} if base_through is not None else {}
+    store.files.write_json(f"{tmp}/_absorbed.json", {"batches": own, **held})
     label = _segment_label(store)
     store.files.commit_folder(tmp, f"{store.history_dir}/segment={label}")
     return label
@@ -281,7 +293,8 @@ def refresh(store: LayerStore, incremental: bool = False, through_batch: int | N
     manifests = store.manifests()
     labels = store.segments(manifests)
     covered_segments = sorted(set().union(set(), *(LayerStore.originals(label, manifests) for label in labels)))
-    own_absorbed, base_absorbed = store.absorbed(labels, manifests)
+    own_absorbed = store.absorbed(labels, manifests)
+    base_through = [manifests[label]["base_through"] for label in labels if "base_through" in manifests[label]]
     cur = store.current()
     previous = set(cur.get("segments") or []) if cur and cur.get("segments") is not None else None
     if incremental and previous is not None:
@@ -308,7 +321,7 @@ def refresh(store: LayerStore, incremental: bool = False, through_batch: int | N
     store.files.commit_folder(tmp, f"{store.root}/views/index/v={version}")
     covered = {
         "covered_through": max(own_absorbed, default=None),
-        "base_covered_through": max(base_absorbed, default=None),
+        "base_covered_through": max(base_through, default=None),
         "segments": covered_segments,
     }
     store.files.publish_pointer(store.views_dir, version, covered)
@@ -346,49 +359,70 @@ def consolidate_segments(
         "errorifexists"
     ).parquet(tmp)
     batches = {b for label in small for b in manifests[label].get("batches", [])}
-    base = {b for label in small for b in manifests[label].get("base_batches", [])}
-    store.files.write_json(
-        f"{tmp}/_absorbed.json", {"batches": sorted(batches), "base_batches": sorted(base), "replaces": small}
-    )
+    held = {"batches": sorted(batches), "replaces": small}
+    tables = {name for label in small for name in manifests[label].get("base_tables", [])}
+    if tables:
+        through = max(manifests[label]["base_through"] for label in small if "base_through" in manifests[label])
+        held |= {"base_tables": sorted(tables), "base_through": through}
+    store.files.write_json(f"{tmp}/_absorbed.json", held)
     label = _segment_label(store)
     store.files.commit_folder(tmp, f"{store.history_dir}/segment={label}")
     return label
 
 
-def serve_total(store: LayerStore, view: str = "power") -> DataFrame:
-    """Published batch view plus the speed deltas it does not cover, key by key.
+def view_keys(view: str) -> list[str]:
+    return POWER_KEY if view == "power" else INDEX_KEY
+
+
+def serve_total(store: LayerStore, view: str = "power", current: dict | None = None, through_batch: int | None = None) -> DataFrame:
+    """Published batch view (of ``current``, default the live one) plus the speed deltas it does not cover, key by key.
 
     Keys seen by either side are kept; a missing side reads as zeros.
     """
     # The pointer is read once, so the snapshot and the cutover always belong together even
     # while a refresh publishes a newer version.
-    cur = store.current() or {}
-    keys = POWER_KEY if view == "power" else INDEX_KEY
-    speed = store.deltas(view, cur.get("covered_through")).groupBy(*keys).agg(
+    cur = (store.current() or {}) if current is None else current
+    keys = view_keys(view)
+    speed = store.deltas(view, cur.get("covered_through"), through_batch).groupBy(*keys).agg(
         F.sum("count").cast("bigint").alias("count")
     )
     return merge_counts(store.snapshot(view, cur), speed, keys, "full")
 
 
+def served_view(store: LayerStore, view: str = "power") -> KeyedView:
+    """The stored versions of the served total."""
+    return KeyedView(store.spark, f"{store.root}/served/{view}", view_keys(view), files=store.files)
+
+
 def publish_served(store: LayerStore, view: str = "power") -> int:
-    """Write the current total as a new served version and point readers at it.
+    """Publish the current total as a new served version; return its number.
 
     Called after each micro-batch and after each refresh; readers of
-    :func:`served` always see one complete version.
+    :func:`served` always see one complete version.  While the batch view stays the same, only
+    the buckets that new micro-batches count into are written; after a refresh, all are.
     """
     with SERVE_LOCK:
-        folder = f"{store.root}/served/{view}"
-        version = store.files.next_version(folder, folder)
-        tmp = f"{folder}/_tmp-{uuid.uuid4().hex}"
-        serve_total(store, view).write.mode("errorifexists").parquet(tmp)
-        store.files.commit_folder(tmp, f"{folder}/v={version}")
-        store.files.publish_pointer(folder, version, {})
-        return version
+        total, cur = served_view(store, view), store.current() or {}
+        last, through = total.pointer(), max(store.completed_batches(), default=-1)
+        notes = {"batch_view": cur.get("version"), "through": through}
+        if last is None or last["batch_view"] != cur.get("version"):
+            return total.replace(serve_total(store, view, cur, through), notes)
+        # A refresh up to an earlier batch can have covered more than the last version counted.
+        after = max(last["through"], cur["covered_through"] if cur.get("covered_through") is not None else -1)
+        return total.update(store.deltas(view, after, through), lambda rows, added: _counted_in(rows, added, view_keys(view)), notes)
+
+
+def _counted_in(total: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
+    """``total`` with the speed counts ``added``."""
+    new = added.select(*keys, F.lit(0).cast("bigint").alias("batch_count"), F.col("count").alias("speed_count"))
+    sums = total.select(new.columns).unionByName(new).groupBy(*keys).agg(
+        F.sum("batch_count").alias("batch_count"), F.sum("speed_count").alias("speed_count")
+    )
+    return sums.withColumn("count", F.col("batch_count") + F.col("speed_count"))
 
 
 def served(store: LayerStore, view: str = "power") -> DataFrame:
     """The latest published served total."""
-    cur = store.files.latest_pointer(f"{store.root}/served/{view}")
-    if not cur:
-        return serve_total(store, view)
-    return store.spark.read.parquet(f"{store.root}/served/{view}/v={cur['version']}")
+    total = served_view(store, view)
+    pointer = total.pointer()
+    return total.read(pointer) if pointer else serve_total(store, view)

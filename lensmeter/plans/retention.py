@@ -12,6 +12,7 @@ deltas are read no more, nor are view versions that later ones replaced.  :func:
 
 from __future__ import annotations
 
+from lensmeter.plans import layers
 from lensmeter.plans.layers import SERVE_LOCK, LayerStore
 
 
@@ -24,14 +25,13 @@ def superfluous(store: LayerStore, keep: int = 2) -> list[str]:
     bounds = [pointer.get("covered_through") for pointer in kept]
     if None not in bounds:
         segments = {label for pointer in kept for label in pointer["segments"]}
-        held, _ = store.absorbed(sorted(segments))
+        held = store.absorbed(sorted(segments))
         covered = {f"batch_id={b}" for b in held if b <= min(bounds)}
         for folder in (store.staging_dir, store.delta_dir("power"), store.delta_dir("index")):
             out += [f"{folder}/{name}" for name in store.files.children(folder) if name in covered]
     versions = [(f"{store.views_dir}/{view}", kept[0]["version"]) for view in ("power", "index")]
     for view in ("power", "index"):
-        served = store.files.pointers(f"{store.root}/served/{view}")[-max(1, int(keep)) :]
-        versions += [(f"{store.root}/served/{view}", served[0]["version"])] if served else []
+        out += layers.served_view(store, view).unused(keep)
     for folder, oldest in versions:
         names = [name for name in store.files.children(folder) if name.startswith("v=") and int(name[2:]) < oldest]
         out += [f"{folder}/{name}" for name in names]

@@ -129,8 +129,8 @@ class Files:
         self._own.add(folder)
 
     def remove_own(self, folder: str) -> bool:
-        """Remove a folder written through this object; others stay, and the result is False."""
-        if folder not in self._own:
+        """Remove a folder written through this object, or a part of one; others stay, and the result is False."""
+        if folder not in self._own and folder.rsplit("/", 1)[0] not in self._own:
             return False
         self._fs(folder).delete(self._path(folder), True)
         self._own.discard(folder)

@@ -121,11 +121,10 @@ def dated_ahead(tolerance_ms: int) -> Column:
     return F.coalesce((F.col("timestamp") > latest) | timestamp_of("timestamp").isNull(), F.lit(False))
 
 
-def start_ahead_table(events: DataFrame, folder: str, tolerance_ms: int, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the events that :func:`dated_ahead` finds under ``folder/ahead``, to follow up the clocks of their labs."""
+def start_ahead_table(events: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep events dated ahead under ``folder/ahead``, to follow up the clocks of their labs."""
     return (
-        events.where(dated_ahead(tolerance_ms))
-        .writeStream.format("parquet")
+        events.writeStream.format("parquet")
         .option("path", f"{folder}/ahead")
         .option("checkpointLocation", f"{folder}/ahead_checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
@@ -152,7 +151,7 @@ def run_stream_production_watermarked(
     decoded = decode_raw_events(
         messages.select(*MESSAGE_ID, "msg_time", utf8_text("value").alias("text")), "text", [*MESSAGE_ID, "msg_time"]
     ).where("valid").select(*MESSAGE_ID, "msg_time", F.col("lab_id").alias("lab"), "timestamp")
-    ahead = start_ahead_table(decoded, folder, tolerance_ms)
+    ahead = start_ahead_table(decoded.where(dated_ahead(tolerance_ms)), folder)
     events = (
         first_deliveries(decoded.where(~dated_ahead(tolerance_ms)))
         .select("lab", timestamp_of("timestamp").alias("event_time"))

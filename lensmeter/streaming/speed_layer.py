@@ -64,8 +64,8 @@ def batch_offset(store: LayerStore) -> int:
     """
     cfg = store.files.read_json(f"{store.root}/system.json")
     if cfg is None:
-        base = store.base_batches()
-        cfg = {"batch_offset": (max(base) + 1) if base else 0}
+        last = store.last_base_batch()
+        cfg = {"batch_offset": 0 if last is None else int(last) + 1}
         store.files.write_json(f"{store.root}/system.json", cfg)
     return int(cfg["batch_offset"])
 

@@ -22,7 +22,7 @@ from lensmeter.functions.job_text_sql import (
 from lensmeter.operators.monitoring import ENRICH_RAW_EVENTS_SQL, PRODUCTION_SHARE_SQL
 from lensmeter.plans.system_jobs import open_store, published_history
 from lensmeter.storage import new_run_dir
-from lensmeter.streaming import etl, history_lookup, live_views, speed_layer
+from lensmeter.streaming import etl, history_lookup, live_views, speed_layer, stoppages
 from lensmeter.streaming.sources import table_stream
 
 # Points where the restart drill stops the speed layer: after the staging files of the
@@ -83,6 +83,14 @@ def stream_lab_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_lab_stoppages(spark: SparkSession, root: str) -> DataFrame:
+    """Log when each lab stops producing for over 30 minutes and when it resumes."""
+    folder = new_run_dir(spark, "stream_lab_stoppages")
+    for query in stoppages.start_stoppage_log(table_stream(spark, root, "raw_messages"), folder):
+        query.awaitTermination()
+    return stoppages.stoppages(spark, folder)
+
+
 def stream_history_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Look up every distinct job of the job stream in the published view of the stored history."""
     store = published_history(spark, root, "stream_history_lookup")

@@ -35,7 +35,7 @@ def test_compaction_moves_every_part_file_once(spark, scratch):
     got = rows(store.history_lines(), "segment", "line")
     assert len(got) == len(HIST) + len(STAGED)
     assert sorted(line for seg, line in got if seg == label) == sorted(s[3] for s in STAGED)
-    assert store.absorbed() == (set(), {1, 2})
+    assert store.absorbed() == set() and rows(store.absorbed_base(), "batch_id") == [(1,), (2,)]
 
 
 def test_refresh_publishes_snapshot_and_is_repeatable(spark, scratch):
@@ -209,7 +209,7 @@ def test_consolidating_segments_keeps_counts_exact(spark, scratch):
     assert rows(layers.refresh(store, incremental=True), "meridian", "n_index", "lab", "count") == expected
     assert rows(layers.refresh(store), "meridian", "n_index", "lab", "count") == expected
     assert layers.consolidate_segments(store) is None
-    assert store.absorbed() == (set(), {1, 2})
+    assert store.absorbed() == set() and rows(store.absorbed_base(), "batch_id") == [(1,), (2,)]
 
 
 def test_batch_counts_and_index_total_of_a_running_system(spark, scratch):
@@ -225,3 +225,49 @@ def test_batch_counts_and_index_total_of_a_running_system(spark, scratch):
     total = system_jobs.serving_index_system_run(spark, folder)
     assert rows(total, "n_index", "lab", "count") == [
         ("1.5", "A", 1), ("1.53", "A", 6), ("1.53", "B", 6), ("1.6", "L0", 3), ("1.6", "L1", 3)]
+
+
+def test_a_small_delta_leaves_most_files_alone(spark, scratch):
+    schema = "lab string, count bigint"
+    counts = CountStore(spark, scratch, ["lab"], buckets=16)
+    counts.publish(spark.createDataFrame([(f"L{i}", i) for i in range(200)], schema), "v")
+    before = counts.view.pointer()
+    counts.apply(spark.createDataFrame([("L7", 5), ("new", 1)], schema), "d")
+    after = counts.view.pointer()
+    changed = [b for b, v in after["parts"].items() if before["parts"].get(b) != v]
+    assert len(before["parts"]) == 16 and 1 <= len(changed) <= 2
+    expected = {**{f"L{i}": i for i in range(200)}, "L7": 12, "new": 1}
+    assert dict(rows(counts.read(), "lab", "count")) == expected
+    assert len(rows(counts.view.read(before), "lab")) == 200  # a reader of the version before sees it whole
+    assert counts.view.unused(keep=2) == []
+    gone = counts.view.unused(keep=1)
+    assert len(gone) == len(changed) and all(counts.view.files.remove_own(path) for path in gone)
+    assert dict(rows(counts.read(), "lab", "count")) == expected
+
+
+def test_served_total_counts_new_batches_into_the_last_version(spark, scratch):
+    _, store = base_store(spark, scratch)
+    layers.refresh(store)
+    layers.publish_served(store)
+    cols = ("meridian", "n_index", "lab", "batch_count", "speed_count", "count")
+    for n in range(2):
+        jobs = [job_line(10 * n + i, "S", 9.0, 0.0, "1.74") for i in range(3)]
+        spark.createDataFrame(messages("jobs", jobs, start_offset=3 * n), ENVELOPE).coalesce(1).write.mode("append").parquet(scratch + "/topic")
+        speed_layer.start_speed_layer(store, message_stream(spark, scratch + "/topic")).awaitTermination()
+        layers.publish_served(store)
+        assert rows(layers.served(store), *cols) == rows(layers.serve_total(store), *cols)
+    # The new jobs share one key, so only its bucket was written again.
+    assert sum(version != 1 for version in layers.served_view(store).pointer()["parts"].values()) == 1
+    layers.refresh(store)
+    layers.publish_served(store)
+    assert rows(layers.served(store), *cols) == rows(layers.serve_total(store), *cols)
+    assert layers.served(store).agg(F.sum("speed_count")).first()[0] == 0
+
+
+def test_compaction_takes_waiting_batches_only(spark, scratch):
+    _, store = base_store(spark, scratch)
+    layers.compact(store, through_batch=1)
+    assert rows(store.waiting_base_batches(), "batch_id") == [(2,)]
+    layers.compact(store)
+    assert rows(store.waiting_base_batches(), "batch_id") == [] and layers.compact(store) is None
+    assert store.history_lines().count() == len(HIST) + len(STAGED)
