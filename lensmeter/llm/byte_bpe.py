@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+import tokenizers
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -31,13 +32,25 @@ class ByteBpe:
         special = {t["content"]: t["id"] for t in config["added_tokens"]}
         ranks = {bytes(map(letters.__getitem__, word)): i for word, i in config["model"]["vocab"].items() if word not in special}
         self._model = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._path = path
         self.end_of_text = max(special.values())
         self.lengths = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
         for word, i in [*ranks.items(), *((s.encode(), i) for s, i in special.items())]:
             self.lengths[i] = len(word)
 
     def encode(self, text: str | None) -> np.ndarray:
-        return self._model.encode_to_numpy(text or "", allowed_special="all")
+        try:
+            return self._model.encode_to_numpy(text or "", allowed_special="all")
+        except ValueError:  # its pattern search gives up on runs of about a million blanks
+            return np.array(_library(self._path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+@lru_cache(maxsize=2)
+def _library(path: str) -> tokenizers.Tokenizer:
+    model = tokenizers.Tokenizer.from_file(path)
+    model.no_truncation()
+    model.no_padding()
+    return model
 
 
 @lru_cache(maxsize=2)

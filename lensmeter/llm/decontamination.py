@@ -1,6 +1,7 @@
 """Benchmark decontamination: texts that hold a test item, exactly or with small changes.
 
-Texts and items are compared as words: lower case, ASCII punctuation dropped.  An item
+Texts and items are compared as words: lower case, ASCII punctuation dropped; Chinese and Japanese
+characters, written without blanks, are a word each.  An item
 of m words may differ in up to ``error_share * m`` words (inserted, deleted or
 replaced).  It is cut into one piece more than that, so an occurrence must hold at least one piece
 unchanged.  One automaton finds all pieces of all items in a single pass over each text,
@@ -8,12 +9,14 @@ and Myers' bit-parallel distance checks the words around each hit.
 
 The items are a query set: they go to every task in blocks of at most
 ``block_chars`` characters, and the corpus is scanned once for each block.  Items of fewer than
-``min_words`` words cannot be told from everyday phrases and never match; null items and texts have no words.
+five words must occur unchanged; those of fewer than ``min_words`` cannot be told from everyday phrases and never match.
+Null items and texts have no words.
 Items with equal texts each get their own match; repeated documents get repeated matches.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
@@ -27,10 +30,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from lensmeter.llm.tables import table, written
 
 _PUNCTUATION = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
+#: Kana and Chinese characters.
+_UNSPACED = re.compile("[\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(_PUNCTUATION).split()
+    text = text or ""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    return text.lower().encode("utf-8", "surrogatepass").translate(_PUNCTUATION).split()
 
 
 def best_match(item: dict[bytes, int], m: int, words: list[bytes]) -> tuple[int, int]:
@@ -103,7 +111,7 @@ class ItemIndex:
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, error_share: float = 0.2, min_words: int = 5, block_chars: int = 20_000_000
+    docs: DataFrame, benchmark: DataFrame, error_share: float = 0.2, min_words: int = 3, block_chars: int = 20_000_000
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``distance`` and ``start``, ``end`` (in words) of every item found in a document."""
     items = benchmark.select("item_id", F.col("text").cast("string")).where("text is not null").distinct()

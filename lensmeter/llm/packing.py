@@ -81,6 +81,8 @@ def packed(docs: DataFrame, vocabulary: str, capacity: int = 4096, pool: int = 8
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(vocabulary)
+        if len(bpe.lengths) > 1 << 16:
+            raise ValueError(f"ids of {vocabulary} do not fit into 16 bits")
         end = np.array([bpe.end_of_text], "<u2")
         pieces: list[tuple] = []
         held = 0

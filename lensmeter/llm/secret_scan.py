@@ -17,15 +17,16 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lensmeter.llm.tables import table
+from lensmeter.llm.tables import table, written
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -68,13 +69,21 @@ GUESSED = Dictionary()
 
 
 def common_words(docs: DataFrame, most: int = MOST_WORDS) -> list[str]:
-    """The words that stand in most documents, most common first."""
+    """At most ``most`` words that stand in most documents, most common first.
+
+    If there are more, the words as frequent as the first one left out stay out too.
+    """
     text = F.regexp_replace(F.col("text").cast("string"), f"(?i){CONTEXT.pattern}", " ")
     # Letters beside digits or signs are no words but parts of keys, addresses and the like.
     words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}+/_=@#$%&*]+"))
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     whole = counts.where((F.col("n") > 1) & F.col("word").rlike(rf"^[\p{{L}}\p{{M}}]{{2,{LONGEST}}}$"))
-    return [r.word for r in whole.orderBy(F.desc("n"), "word").limit(most).collect()]
+    whole = written(whole, "common-words")
+    # One row for each frequency tells which words to send, so that no task sends more than the result holds.
+    more = F.sum("words").over(Window.orderBy(F.desc("n")))
+    least = whole.groupBy("n").agg(F.count("*").alias("words")).withColumn("more", more).where(F.col("more") <= most).agg(F.min("n")).first()[0]
+    found = [] if least is None else whole.where(F.col("n") >= least).collect()
+    return [r.word for r in sorted(found, key=lambda r: (-r.n, r.word))]
 
 
 def _sent_dictionary(docs: DataFrame) -> Broadcast:
@@ -127,10 +136,13 @@ def find_secrets(text: str | None, min_cost: float, words: Dictionary = GUESSED)
     if any(name in low for name in NAMES):
         known = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
         found += known
+        starts = [a for a, _, _ in known]
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
             end = start + len(text[start:end].rstrip(".,;:!?)]}>"))
-            inside = any(a <= start and end <= b for a, b, _ in known)
+            # Matches don't overlap, so only the last one that starts before can hold the value.
+            before = bisect_right(starts, start)
+            inside = before > 0 and end <= known[before - 1][1]
             if not inside and guess_cost(text[start:end], words) >= min_cost:
                 found.append((start, end, 3))
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda x: (x[0], x[2], x[1]))]
