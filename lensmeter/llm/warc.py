@@ -1,12 +1,16 @@
 """WARC archives: pages written as records, and a streaming reader.
 
-A payload longer than a chunk becomes a segmented record (a response and its continuations).
-The writer holds the whole payload of a page while it cuts it and takes its SHA-1 digest in one go.  The reader goes
-line by line and carries the digest along, so it never puts a whole payload together.  Of pages with equal
-payloads of at least ``revisit_bytes`` bytes, the one with the least id is stored; the others refer to it.
+Payloads are cut into chunks right after the scan: a table with one row per record and chunk number, each with the
+digest of the payload up to its end.  Only the last digest of each record meets those of other records; the chunks then go to
+their archives in order.  Of pages with equal payloads of at least ``revisit_bytes`` bytes, the one with the
+least id is stored; the others refer to it.
+
+A payload of several chunks becomes a segmented record (a response and its continuations).  Writer and reader hold a few
+chunks at a time and never put a payload together; only the scan, whose rows hold whole payloads, needs memory for the longest.
 
 Archives are gzip files of WARC 1.1 records, written by Spark.  A null payload counts as empty.  Null URLs
-leave their header out.  Repeated rows yield repeated records; of several rows with the least id and the same payload, each is a response.
+leave their header out.  Pages without an id are written and read back without one; other pages never refer to them.
+Repeated rows yield repeated records; of several rows with the least id and the same payload, each is a response.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lensmeter.llm.tables import table
+from lensmeter.llm.tables import table, written
 from lensmeter.storage import new_run_dir
 
 #: Ends every line of an archive; records end with two of them.
@@ -28,67 +32,136 @@ HTTP_STATUS = "HTTP/1.1 200 OK"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def page_name(page_id: str | None) -> str:
+    return "urn:page-without-id" if page_id is None else f"urn:page:{page_id}"
+
+
+def page_of(name: str | None) -> str | None:
+    """The page id in a record id, or None."""
+    return name[len("<urn:page:") : -1] if name and name.startswith("<urn:page:") else None
+
+
 def _header(**fields) -> str:
     lines = [f"{name.replace('_', '-')}: {value}" for name, value in fields.items() if value is not None]
     return LINE.join(["WARC/1.1", *lines, "", ""])
 
 
-def page_records(page_id: str, url: str | None, html: str, sha1: str, size: int, target: str | None, chunk: int) -> Iterator[str]:
-    """The WARC records of one page; a page with a ``target`` refers to that page instead of holding its payload."""
-    name = f"<urn:page:{page_id}>"
-    http = f"{HTTP_STATUS}{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: {size}{LINE}{LINE}"
-    count = 1 if target is not None else max(1, -(-len(html) // chunk))
-    for number in range(1, count + 1):
-        part = "" if target is not None else html[(number - 1) * chunk : number * chunk]
-        block = http + part if number == 1 else part
-        head = _header(
-            WARC_Type="continuation" if number > 1 else "response" if target is None else "revisit",
-            WARC_Record_ID=name if number == 1 else f"<urn:page:{page_id}:{number}>",
-            WARC_Date="1970-01-01T00:00:00Z",
-            WARC_Target_URI=url,
-            WARC_Profile=REVISIT_PROFILE if target is not None else None,
-            WARC_Refers_To=f"<urn:page:{target}>" if target is not None else None,
-            WARC_Payload_Digest=f"sha1:{base64.b32encode(bytes.fromhex(sha1)).decode()}" if number == 1 else None,
-            WARC_Segment_Number=number if count > 1 else None,
-            WARC_Segment_Origin_ID=name if number > 1 else None,
-            WARC_Segment_Total_Length=len(http) + size if number == count > 1 else None,
-            Content_Type="application/http; msgtype=response" if number == 1 else None,
-            Content_Length=len(block.encode("utf-8")),
-        )
-        yield f"{head}{block}{LINE}\r"  # the writer adds the last line feed
-
+def payload_chunks(pages: DataFrame, chunk: int) -> DataFrame:
+    """A row for each ``record`` and chunk ``number`` (from 1) of ``page_id``, ``url``, ``html``.
 
-def record_chunks(pages: DataFrame, revisit_bytes: int, chunk: int) -> DataFrame:
-    """``record`` (text of one WARC record) per page and chunk number, each page's in order."""
+    ``part`` holds the bytes, ``bytes`` and ``sha1`` are the size and the digest of the payload up to the end of the chunk.
+    """
     pages = pages.select(
+        F.monotonically_increasing_id().alias("record"),
         "page_id",
         F.regexp_replace(F.col("url").cast("string"), r"[\r\n]+", " ").alias("url"),
-        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
-    ).withColumns({"sha1": F.sha1(F.encode("html", "UTF-8")), "bytes": F.octet_length("html")})
-    first = pages.where(F.col("bytes") >= revisit_bytes).groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    placed = pages.join(first.where("n > 1").select("sha1", "first"), "sha1", "left").select(
-        F.col("page_id").cast("string"), "url", "html", "sha1", "bytes", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).cast("string")
+        F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8").alias("html"),
     )
+    kind = pages.schema["page_id"].dataType.simpleString()
+    names = ["record", "page_id", "url", "number", "last", "bytes", "sha1", "part"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            kinds = [*batch.schema.types[:3], pa.int32(), pa.bool_(), pa.int64(), pa.binary(), pa.binary()]
+            full = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
             out, held = [], 0
-            for values in zip(*batch.columns):
-                for record in page_records(*(v.as_py() for v in values), chunk):
-                    out.append(record)
-                    held += len(record)
+            for record, page_id, url, html in zip(*batch.columns):
+                payload, sha1 = memoryview(html.as_buffer()), hashlib.sha1()
+                fixed = record.as_py(), page_id.as_py(), url.as_py()
+                for number, at in enumerate(range(0, max(1, len(payload)), chunk), 1):
+                    part = bytes(payload[at : at + chunk])
+                    sha1.update(part)
+                    end = at + len(part)
+                    out.append((*fixed, number, end == len(payload), end, sha1.digest(), part))
+                    held += len(part)
                     if held >= 16 * chunk:
-                        yield pa.RecordBatch.from_arrays([pa.array(out)], ["record"])
+                        yield full(out)
                         out, held = [], 0
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(out)], ["record"])
+                yield full(out)
+
+    return pages.mapInArrow(run, f"record bigint, page_id {kind}, url string, number int, last boolean, bytes bigint, sha1 binary, part binary")
+
+
+def record_heads(chunks: DataFrame, revisit_bytes: int) -> DataFrame:
+    """One row per record: its page, size, digest, number of chunks and the page it refers to, if any."""
+    ends = chunks.where("last").select("record", "page_id", "url", "bytes", "sha1", F.col("number").alias("chunks"))
+    first = ends.where(F.col("bytes") >= revisit_bytes).groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    target = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first")).cast("string")
+    return ends.join(first.where("n > 1").select("sha1", "first"), "sha1", "left").select(
+        "record", F.col("page_id").cast("string"), "url", "bytes", "sha1", "chunks", target.alias("target")
+    )
+
+
+class RecordWriter:
+    """Makes the WARC records of one page after another, chunk by chunk."""
+
+    def __init__(self, page_id: str | None, url: str | None, size: int, sha1: bytes, chunks: int, target: str | None):
+        self._name, self._url, self._size, self._chunks, self.target = page_name(page_id), url, size, chunks, target
+        self._digest = f"sha1:{base64.b32encode(sha1).decode()}"
+        self._http = f"{HTTP_STATUS}{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: {size}{LINE}{LINE}".encode()
+
+    def first(self, part: bytes = b"") -> bytes:
+        """The response with the first chunk, or the revisit of a page with a target."""
+        several = self.target is None and self._chunks > 1
+        return self._record(
+            self._http + part,
+            WARC_Type="response" if self.target is None else "revisit",
+            WARC_Record_ID=f"<{self._name}>",
+            WARC_Profile=None if self.target is None else REVISIT_PROFILE,
+            WARC_Refers_To=None if self.target is None else f"<{page_name(self.target)}>",
+            WARC_Payload_Digest=self._digest,
+            WARC_Segment_Number=1 if several else None,
+            Content_Type="application/http; msgtype=response",
+        )
+
+    def continuation(self, number: int, part: bytes) -> bytes:
+        return self._record(
+            part,
+            WARC_Type="continuation",
+            WARC_Record_ID=f"<{self._name}:{number}>",
+            WARC_Segment_Number=number,
+            WARC_Segment_Origin_ID=f"<{self._name}>",
+            WARC_Segment_Total_Length=len(self._http) + self._size if number == self._chunks else None,
+        )
+
+    def _record(self, block: bytes, **fields) -> bytes:
+        head = _header(**fields, WARC_Date="1970-01-01T00:00:00Z", WARC_Target_URI=self._url, Content_Length=len(block))
+        return head.encode() + block + b"\r\n\r"  # the text writer adds the last line feed
+
+
+def archive_records(pages: DataFrame, revisit_bytes: int, chunk: int) -> DataFrame:
+    """``record``: the WARC records of all pages, those of each page one after another."""
+    chunks = written(payload_chunks(pages, chunk), "page-chunks", compression="zstd")
+    heads = record_heads(chunks, revisit_bytes).withColumn("number", F.lit(0))
+    # The head of a record sorts before its chunks, so a task knows what to write before it reads a payload.
+    ordered = heads.unionByName(chunks.select("record", "number", "part"), allowMissingColumns=True).repartition("record").sortWithinPartitions("record", "number")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        writer = None
+        for batch in batches:
+            out, held = [], 0
+            for number, part, *head in zip(*batch.columns):
+                number = number.as_py()
+                if number == 0:
+                    writer = RecordWriter(*(v.as_py() for v in head))
+                if (number == 0) != (writer.target is not None):
+                    continue  # the head of a response, or a chunk of a revisit
+                out.append(writer.first(part.as_py() or b"") if number < 2 else writer.continuation(number, part.as_py()))
+                held += len(out[-1])
+                if held >= 16 * chunk:
+                    yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
+                    out, held = [], 0
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
-    return placed.mapInArrow(run, "record string")
+    return ordered.select("number", "part", "page_id", "url", "bytes", "sha1", "chunks", "target").mapInArrow(run, "record binary")
 
 
 def write_archives(pages: DataFrame, path: str, revisit_bytes: int = 0, chunk: int = 1 << 20) -> None:
     """Write ``page_id``, ``url``, ``html`` as archives into the new folder ``path``."""
-    record_chunks(pages, revisit_bytes, chunk).write.option("lineSep", "\n").option("compression", "gzip").text(path)
+    records = archive_records(pages, revisit_bytes, chunk).select(F.col("record").cast("string"))
+    records.write.option("lineSep", "\n").option("compression", "gzip").text(path)
 
 
 class RecordReader:
@@ -106,9 +179,8 @@ class RecordReader:
         self._left = int(fields["Content-Length"])
         if fields["WARC-Type"] != "continuation":
             done, self._sha1, self._in_http = self.finish(), hashlib.sha1(), True
-            page_id = lambda name: None if name is None else name.removeprefix("<urn:page:").removesuffix(">")
             self._page = {
-                "page_id": page_id(fields["WARC-Record-ID"]), "record_type": fields["WARC-Type"], "refers_to": page_id(fields.get("WARC-Refers-To")),
+                "page_id": page_of(fields["WARC-Record-ID"]), "record_type": fields["WARC-Type"], "refers_to": page_of(fields.get("WARC-Refers-To")),
                 "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"), "payload_bytes": 0, "segments": 0,
             }
         self._page["segments"] += 1
