@@ -441,13 +441,13 @@ def without_ranges(text: bytes, ranges: np.ndarray | None) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
 
 
-def with_filter(docs: DataFrame, ids: DataFrame, most_bits: int = 28) -> DataFrame:
-    """``docs`` with ``listed``: false only where ``doc_id`` isn't in ``ids``.
+def with_filter(docs: DataFrame, ids: DataFrame, most_bits: int = 28, column: str = "doc_id") -> DataFrame:
+    """``docs`` with ``listed``: false only where ``column``, an integer in both tables, isn't in ``ids``.
 
     The filter has ``2 ** most_bits`` bits at most, whatever the input; a fuller one is true more often.
     """
     bits = max(16, min(most_bits, (8 * ids.count()).bit_length()))
-    slot = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long")), 64 - bits)
+    slot = F.shiftrightunsigned(F.xxhash64(F.col(column).cast("long")), 64 - bits)
 
     def block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         marks = np.zeros(1 << 16, bool)
