@@ -199,6 +199,26 @@ def test_many_endings_of_one_passage_are_spread(spark, monkeypatch):
     assert sizes.agg(F.max("n")).first()[0] < 50 * 400
 
 
+def test_gathered_pieces_need_few_rows_with_many_ranges(spark, monkeypatch):
+    made = random.Random(8)
+    text = "".join(made.choice("abcdefgh ") for _ in range(40_000))
+    rows, seen, deal = [(1, text), (2, "x" + text)], [], repeated_passages.without_full_parts
+    monkeypatch.setattr(repeated_passages, "without_full_parts", lambda built, *args: seen.append(built) or deal(built, *args))
+    check_repeats(rows, repeated_passages.repeated_ranges(docs(spark, rows), bytes_per_range=16))
+    assert seen[0].select("part").distinct().count() <= 1025  # of 8192 ranges
+
+
+def test_answers_do_not_depend_on_how_many_pieces_are_merged(monkeypatch):
+    made = random.Random(9)
+    passages = ["".join(made.choice("ab ") for _ in range(90)) for _ in range(30)]
+    data = "".join(made.choice(passages)[made.randrange(30) :] for _ in range(80)).encode()
+    texts = [data[a:b] for _, starts, ends, _ in repeated_passages.pieces_of(np.frombuffer(data, np.uint8), np.array([len(data)])) for a, b in zip(starts, ends)]
+    documents = np.array([made.randrange(9) for _ in texts])
+    whole = repeated_passages.answers(texts, documents)
+    monkeypatch.setattr(repeated_passages, "MERGED", 16)
+    assert (repeated_passages.answers_by_key(texts, documents) == whole).all() and (whole[0] <= whole[1]).any()
+
+
 def test_documents_lose_what_stands_in_earlier_ones(spark, scratch):
     passage = "a passage of well over fifty bytes that stands in several of the documents é"
     rows = [*ODD, (20, passage), (21, f"new {passage} end"), (22, passage), (22, passage)]
