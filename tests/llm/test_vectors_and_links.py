@@ -120,3 +120,27 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, block):
 
 def test_similar_documents_of_an_empty_table(spark):
     assert shingle_join.similar_documents(spark.createDataFrame([], "doc_id long, text string"), 4, 85).count() == 0
+
+
+def test_only_repeated_shingles_are_counted(spark):
+    made = np.random.default_rng(5).integers(-(1 << 63), 1 << 63, size=3000)
+    rare = [(1, made[:1000].tolist()), (2, made[900:2000].tolist()), (3, made[1990:].tolist()), (None, [])]
+    found, bits = shingle_join.repeated_tokens(spark.createDataFrame(rare, "shingles long, rare array<long>"), tokens_per_part=100)
+    expected = {int(t) % (1 << 64) >> (64 - bits) for t in [*made[900:1000], *made[1990:2000]]}
+    assert sorted(r.prefix for r in found.collect()) == sorted(expected)
+
+
+def test_texts_of_similar_documents_are_moved_packed(spark, monkeypatch):
+    made, sizes, write = random.Random(7), {}, shingle_join.written
+    words = [" ".join(made.choice(["stone", "water", "light", "glass"]) for _ in range(400)) for _ in range(20)]
+    docs = spark.createDataFrame([(i, words[i // 2] + " end" * (i % 2)) for i in range(40)], "doc_id long, text string")
+
+    def watched(df, name, **options):
+        out = write(df, name, **options)
+        sizes[name] = [f.dataType.simpleString() for f in out.schema if f.name in ("packed", "hashes")]
+        return out
+
+    monkeypatch.setattr(shingle_join, "written", watched)
+    found = shingle_join.similar_documents(docs, shingle=4, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(40)}
+    assert sizes["similar-members"] == ["binary"]
