@@ -61,6 +61,8 @@ from lensmeter.storage import Files
 SERVE_LOCK = threading.Lock()
 # Target size of a history segment file written by compaction.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Decoding the lines costs far more than reading them, so several tasks must be able to share a file.
+ROW_GROUP_BYTES = 4 * 1024 * 1024
 POWER_VIEW_SCHEMA = "meridian double, n_index string, lab string, count bigint"
 INDEX_VIEW_SCHEMA = "n_index string, lab string, count bigint"
 
@@ -240,6 +242,11 @@ def _segment_label(store: LayerStore) -> str:
     return candidate
 
 
+def _write_lines(lines: DataFrame, n_files: int, path: str) -> None:
+    writer = lines.repartition(n_files).write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.mode("errorifexists").parquet(path)
+
+
 def compact(store: LayerStore, through_batch: int | None = None) -> str | None:
     """Move every completed, not yet absorbed staged batch into one new history segment.
 
@@ -270,7 +277,7 @@ def compact(store: LayerStore, through_batch: int | None = None) -> str | None:
         in_bytes += store.files.size(store.base_staging)
     n_files = max(1, math.ceil(in_bytes / TARGET_FILE_BYTES))
     tmp = f"{store.history_dir}/_tmp-{uuid.uuid4().hex}"
-    lines.repartition(n_files).write.mode("errorifexists").parquet(tmp)
+    _write_lines(lines, n_files, tmp)
     held = {"base_tables": [base_table], "base_through": int(base_through)} if base_through is not None else {}
     store.files.write_json(f"{tmp}/_absorbed.json", {"batches": own, **held})
     label = _segment_label(store)
@@ -355,9 +362,7 @@ def consolidate_segments(
         return None
     in_bytes = sum(store.files.size(f"{store.history_dir}/segment={label}") for label in small)
     tmp = f"{store.history_dir}/_tmp-{uuid.uuid4().hex}"
-    store.segment_lines(small).select("line").repartition(max(1, math.ceil(in_bytes / TARGET_FILE_BYTES))).write.mode(
-        "errorifexists"
-    ).parquet(tmp)
+    _write_lines(store.segment_lines(small).select("line"), max(1, math.ceil(in_bytes / TARGET_FILE_BYTES)), tmp)
     batches = {b for label in small for b in manifests[label].get("batches", [])}
     held = {"batches": sorted(batches), "replaces": small}
     tables = {name for label in small for name in manifests[label].get("base_tables", [])}

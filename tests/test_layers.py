@@ -1,6 +1,7 @@
 """Compaction, refresh, speed layer, restarts and the served total."""
 import time
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lensmeter.operators.views import power_counts
@@ -281,3 +282,14 @@ def test_replay_takes_few_micro_batches_however_many_files(spark, scratch):
     counts = system_jobs.stream_batch_counts(spark, root).where("view = 'index'")
     assert counts.agg(F.sum("count")).first()[0] == 40
     assert 2 <= counts.select("batch_id").distinct().count() <= 4
+
+
+def test_tasks_can_share_a_file_of_a_segment(spark, scratch):
+    # Made-up lines: only their size counts here.
+    staged = spark.range(60_000).selectExpr("id % 3 AS batch_id", "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS line")
+    staged.write.parquet(scratch + "/staged_lines.parquet")
+    store = LayerStore(spark, scratch + "/system", base_staging=scratch + "/staged_lines.parquet")
+    folder = f"{store.history_dir}/segment={layers.compact(store)}"
+    files = [n for n in store.files.children(folder) if n.endswith(".parquet")]
+    assert len(files) == 1 and pq.ParquetFile(f"{folder}/{files[0]}").num_row_groups >= 3
+    assert store.history_lines().count() == 60_000
