@@ -5,8 +5,10 @@ All texts, URLs and credentials are made up for the tests.
 import base64
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
@@ -208,6 +210,53 @@ def test_gathered_pieces_need_few_rows_with_many_ranges(spark, monkeypatch):
     assert seen[0].select("part").distinct().count() <= 1025  # of 8192 ranges
 
 
+def test_ranges_of_a_document_are_joined_before_they_are_dealt(spark, monkeypatch):
+    made = random.Random(12)
+    text = "".join(made.choice("abcdefgh ") for _ in range(20_000))
+    seen, join = [], type(spark.range(0)).unionByName
+    monkeypatch.setattr(type(spark.range(0)), "unionByName", lambda self, other, **how: seen.append(self) or join(self, other, **how))
+    check_repeats(rows := [(i, text[i:]) for i in range(4)], repeated_passages.repeated_ranges(docs(spark, rows).repartitionByRange(4, "doc_id"), bytes_per_range=1 << 10))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"  # else the few rows of the test meet in one partition anyway
+    spark.conf.set(coalesce, "false")
+    try:
+        assert seen[-1].columns == ["doc_id", "ranges"] and seen[-1].count() <= 3
+    finally:
+        spark.conf.unset(coalesce)
+
+
+def test_memory_for_keys_does_not_follow_the_size_of_a_batch(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "KEYED", 1 << 14)
+    letters = np.random.default_rng(10).integers(97, 123, 12 << 20, np.uint8).tobytes()
+
+    def peak(size):
+        batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([letters[: size // 2], letters[size // 2 : size]])], ["doc_id", "text"])
+        tracemalloc.start()
+        try:
+            assert sum(len(k) for rows in repeated_passages.key_rows(iter([batch]), 3) for k in rows.column(1).to_pylist()) > size // 10
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(12 << 20) < 1.5 * peak(2 << 20)
+
+
+def test_keys_do_not_depend_on_how_many_are_sorted_at_a_time(monkeypatch):
+    made = random.Random(11)
+    passages = ["".join(made.choice("abc ") for _ in range(300)) for _ in range(40)]
+    texts = [" ".join(made.choice(passages) for _ in range(100)) for _ in range(40)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40)), pa.array(texts)], ["doc_id", "text"])
+
+    def pairs():
+        k, d = repeated_passages.KEY, repeated_passages.DIGEST
+        rows = [r for found in repeated_passages.key_rows(iter([batch]), 4) for r in found.to_pylist()]
+        return len(rows), {(r["part"], r["keys"][k * i : k * i + k], r["digests"][d * i : d * i + d]) for r in rows for i in range(len(r["keys"]) // k)}
+
+    rows, whole = pairs()
+    monkeypatch.setattr(repeated_passages, "KEYED", 1000)
+    more, apart = pairs()
+    assert apart == whole and more > rows
+
+
 def test_answers_do_not_depend_on_how_many_pieces_are_merged(monkeypatch):
     made = random.Random(9)
     passages = ["".join(made.choice("ab ") for _ in range(90)) for _ in range(30)]
